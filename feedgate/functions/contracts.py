@@ -85,20 +85,18 @@ def _checked_docs(schema_docs: DataFrame) -> DataFrame:
     )
 
 
-def compile_contracts(schema_docs: DataFrame) -> DataFrame:
-    """One row per declared property of every contract document.
+def _field_rows(schema_docs: DataFrame, outer: bool = False) -> DataFrame:
+    """Documents joined with their properties, one row per property.
 
-    ``position`` is the property's 1-based place in document order (read
-    through ``from_json`` into a map, which keeps the order; Variant objects
-    sort their keys).  ``allowed_types`` keeps the order of a type list.
-    Fails on any keyword outside ``SUPPORTED_KEYWORDS``, at document or
-    property level.
+    ``outer`` keeps a document without properties as one row with NULL
+    field columns.
     """
     docs = _checked_docs(schema_docs)
-    props = docs.select(
-        "contract", "version", "state", "required_list",
-        F.posexplode(F.from_json("schema_json", "struct<properties: map<string,string>>")
-                     .getField("properties")).alias("pos", "field_name", "_prop_text"),
+    props = F.from_json("schema_json", "struct<properties: map<string,string>>").getField("properties")
+    explode = F.posexplode_outer if outer else F.posexplode
+    rows = docs.select(
+        "contract", "version", "topic", "state", "envelope_path", "required_list",
+        explode(props).alias("pos", "field_name", "_prop_text"),
     )
     prop = J.parse("_prop_text")
     type_node = F.try_variant_get(prop, "$.type", "variant")
@@ -112,8 +110,8 @@ def compile_contracts(schema_docs: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("contract "), F.col("contract"), F.lit(" field "),
                                F.col("field_name"), F.lit(" uses unsupported keywords: "), bad)),
     ).otherwise(F.lit(True))
-    return props.filter(refuse).select(
-        "contract", "version", "state",
+    return rows.filter(refuse).select(
+        "contract", "version", "topic", "state", "envelope_path", "required_list",
         (F.col("pos") + 1).cast("int").alias("position"),
         "field_name",
         allowed.alias("allowed_types"),
@@ -123,13 +121,28 @@ def compile_contracts(schema_docs: DataFrame) -> DataFrame:
     )
 
 
+def compile_contracts(schema_docs: DataFrame) -> DataFrame:
+    """One row per declared property of every contract document.
+
+    ``position`` is the property's 1-based place in document order (read
+    through ``from_json`` into a map, which keeps the order; Variant objects
+    sort their keys).  ``allowed_types`` keeps the order of a type list.
+    Fails on any keyword outside ``SUPPORTED_KEYWORDS``, at document or
+    property level.
+    """
+    return _field_rows(schema_docs).select(
+        "contract", "version", "state", "position", "field_name", "allowed_types",
+        "nullable", "java_name", "required")
+
+
 def load_contracts(schema_docs: DataFrame, contract: str | None = None,
                    version: int | None = None, state: str | None = "active") -> list[Contract]:
     """Compile contracts and bring them to the driver as ``Contract`` objects.
 
-    With no version, the contract(s) in ``state`` are taken.  The compiled
-    rows are bounded by ``MAX_CONTRACT_FIELDS``; contracts are configuration,
-    so a larger table means something is wrong.
+    With no version, the contract(s) in ``state`` are taken.  One small job
+    compiles them; its rows are bounded by ``MAX_CONTRACT_FIELDS``, since
+    contracts are configuration and a larger table means something is
+    wrong.
     """
     docs = schema_docs
     if contract is not None:
@@ -138,26 +151,23 @@ def load_contracts(schema_docs: DataFrame, contract: str | None = None,
         docs = docs.filter(F.col("version") == version)
     elif state is not None:
         docs = docs.filter(F.col("state") == state)
-    heads = _checked_docs(docs).select(
-        "contract", "version", "topic", "state", "envelope_path", "required_list"
-    ).limit(MAX_CONTRACT_FIELDS + 1).collect()
-    fields = compile_contracts(docs).select(
-        "contract", "version", "position", "field_name", "allowed_types", "java_name"
-    ).limit(MAX_CONTRACT_FIELDS + 1).collect()
-    if len(heads) > MAX_CONTRACT_FIELDS or len(fields) > MAX_CONTRACT_FIELDS:
+    rows = _field_rows(docs, outer=True).limit(MAX_CONTRACT_FIELDS + 1).collect()
+    if len(rows) > MAX_CONTRACT_FIELDS:
         raise ValueError("schema_docs holds more contract rows than a contract table should")
     by_doc: dict[tuple[str, int], list] = {}
-    for r in fields:
+    for r in rows:
         by_doc.setdefault((r["contract"], r["version"]), []).append(r)
     out = []
-    for h in sorted(heads, key=lambda r: (r["contract"], r["version"])):
-        rows = sorted(by_doc.get((h["contract"], h["version"]), []), key=lambda r: r["position"])
+    for key in sorted(by_doc):
+        doc = by_doc[key]
+        h = doc[0]
+        fields = sorted((r for r in doc if r["field_name"] is not None), key=lambda r: r["position"])
         out.append(Contract(
             name=h["contract"], version=h["version"], topic=h["topic"], state=h["state"],
             envelope_path=tuple(h["envelope_path"] or ()),
             fields=tuple(Field(r["field_name"],
                                tuple(r["allowed_types"]) if r["allowed_types"] is not None else None,
-                               r["java_name"]) for r in rows),
+                               r["java_name"]) for r in fields),
             required=tuple(h["required_list"] or ()),
         ))
     return out

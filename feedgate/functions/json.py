@@ -28,6 +28,27 @@ _TYPE_BY_PREFIX = {
 JSON_TYPES = ("object", "array", "string", "number", "boolean", "null")
 
 
+def sql_string(s: str) -> str:
+    """A Spark SQL string literal for ``s``."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def json_type_sql(v: str) -> str:
+    """SQL text of ``json_type`` for the SQL expression ``v``.
+
+    Used where many fields are checked at once: one parsed SQL expression
+    is far cheaper to build than the same tree made call by call.
+    """
+    pairs = ", ".join(f"'{k}', '{t}'" for k, t in _TYPE_BY_PREFIX.items())
+    return (f"CASE WHEN {v} IS NULL THEN NULL ELSE coalesce(map({pairs})"
+            f"[substring(schema_of_variant({v}), 1, 2)], 'number') END")
+
+
+def field_sql(v: str, name: str, as_type: str = "variant") -> str:
+    """SQL text of ``field``: a top-level field of the object variant ``v``."""
+    return f"try_variant_get({v}, {sql_string(path_string([name]))}, '{as_type}')"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -46,39 +46,44 @@ VIOLATION_TYPE = T.ArrayType(T.StructType([
 ]))
 
 
-def _field_ok(found_type: Column, allowed: Sequence[str] | None, v: Column) -> Column:
-    """Whether a present field's JSON type is allowed by the contract."""
+def _field_ok_sql(found: str, allowed: Sequence[str] | None, v: str) -> str:
+    """SQL text: whether a present field's JSON type is allowed."""
     if allowed is None:
-        return F.lit(True)
-    tests = [found_type.isin([t for t in allowed if t != "integer"])]
+        return "true"
+    plain = [t for t in allowed if t != "integer"]
+    tests = [f"{found} IN ({', '.join(J.sql_string(t) for t in plain)})"] if plain else []
     if "integer" in allowed:
         # Draft-04 integer: a number without a fraction.
-        tests.append((found_type == "number") & (F.try_variant_get(v, "$", "decimal(38,0)")
-                                                  == F.try_variant_get(v, "$", "double")))
-    ok = tests[0]
-    for t in tests[1:]:
-        ok = ok | t
-    return ok
+        tests.append(f"({found} = 'number' AND try_variant_get({v}, '$', 'decimal(38,0)')"
+                     f" = try_variant_get({v}, '$', 'double'))")
+    return "(" + " OR ".join(tests or ["false"]) + ")"
 
 
-def violations_expr(node: Column, contract: Contract) -> Column:
-    """All violations of one node against the contract, in field order."""
+def violations_sql(node: str, contract: Contract) -> str:
+    """SQL text of all violations of ``node`` against the contract, in field order."""
+    empty = "CAST(array() AS array<struct<path:string,expected:string,found:string>>)"
     per_field = []
     for f in contract.fields:
-        v = J.field(node, f.name)
-        t = J.json_type(v)
-        per_field.append(F.when(
-            v.isNotNull() & ~_field_ok(t, f.allowed_types, v),
-            F.struct(F.lit("$." + f.name).alias("path"), F.lit(f.expected).alias("expected"),
-                     t.alias("found")),
-        ))
-    field_violations = (F.array_compact(F.array(*per_field)) if per_field
-                        else F.array().cast(VIOLATION_TYPE))
-    not_object = F.array(F.struct(F.lit("$").alias("path"), F.lit("object").alias("expected"),
-                                  J.json_type(node).alias("found")))
-    return (F.when(node.isNull(), F.array().cast(VIOLATION_TYPE))
-            .when(~J.is_object(node), not_object)
-            .otherwise(field_violations)).cast(VIOLATION_TYPE)
+        v = J.field_sql(node, f.name)
+        t = J.json_type_sql(v)
+        per_field.append(
+            f"CASE WHEN {v} IS NOT NULL AND NOT {_field_ok_sql(t, f.allowed_types, v)} "
+            f"THEN named_struct('path', {J.sql_string('$.' + f.name)}, "
+            f"'expected', {J.sql_string(f.expected)}, 'found', {t}) END")
+    fields = f"array_compact(array({', '.join(per_field)}))" if per_field else empty
+    not_object = f"array(named_struct('path', '$', 'expected', 'object', 'found', {J.json_type_sql(node)}))"
+    return (f"CASE WHEN {node} IS NULL THEN {empty} "
+            f"WHEN try_variant_get({node}, '$', 'struct<>') IS NULL THEN {not_object} "
+            f"ELSE {fields} END")
+
+
+def violations_expr(node: str, contract: Contract) -> Column:
+    """All violations of the variant column ``node`` against the contract.
+
+    Built as one SQL expression: a contract with dozens of fields would
+    otherwise cost hundreds of client round trips to assemble.
+    """
+    return F.expr(violations_sql(f"`{node}`", contract)).cast(VIOLATION_TYPE)
 
 
 def missing_required(node: Column, contract: Contract) -> Column:
@@ -127,7 +132,7 @@ def check(df: DataFrame, contract: Contract, path: Sequence[str] | None = None,
     located = parsed.select(*keep, "value_text", "_root",
                             J.at_path("_root", keys).alias("payload"))
     checked = located.select(*keep, "value_text", "_root", "payload",
-                             violations_expr(F.col("payload"), contract).alias("violations"))
+                             violations_expr("payload", contract).alias("violations"))
     out = [F.col("value_text")] if keep_text else []
     out += [status_expr(F.col("_root"), F.col("payload"), F.col("violations")).alias("status"),
             "violations", "payload"]

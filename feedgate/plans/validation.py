@@ -196,7 +196,7 @@ def contract_change_impact(spark: SparkSession, base_dir: str, table: str = "rel
     none = F.array().cast("array<string>")
     out = checked.select(
         *IDENTITY,
-        verdict(V.violations_expr(payload, old), V.missing_required(payload, old)
+        verdict(V.violations_expr("payload", old), V.missing_required(payload, old)
                 if old.required else none).alias("status_v1"),
         verdict(F.col("violations"), missing).alias("status_v2"),
         missing.alias("missing_required"))
