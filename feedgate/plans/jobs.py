@@ -50,14 +50,14 @@ class Outputs:
     metrics: str | None = None            # Parquet folder for processing metrics
 
 
-def _rejects(checked: DataFrame) -> DataFrame:
+def reject_rows(checked: DataFrame) -> DataFrame:
     bad = checked.filter(F.col("status") != V.VALID).select(
         *IDENTITY, "value_text", "status", F.explode_outer("violations").alias("_v"))
     return bad.select(*IDENTITY, "value_text", "status", "_v.path", "_v.expected", "_v.found") \
         .dropDuplicates([*IDENTITY, "path"])
 
 
-def _deliver(df: DataFrame, column: str, out: Outputs) -> None:
+def deliver(df: DataFrame, column: str, out: Outputs) -> None:
     sinks = {}
     if out.queue_url:
         sinks["queue"] = lambda d: D.send_to_queue(d, out.queue_url, out.queue, column)
@@ -81,9 +81,9 @@ def run_group_job(log: DataFrame, contract: Contract, out: Outputs) -> DataFrame
     checked = _checked(log, contract)
     try:
         if out.quarantine:
-            _rejects(checked).write.mode("append").parquet(out.quarantine)
+            reject_rows(checked).write.mode("append").parquet(out.quarantine)
         records = distinct_messages(V.valid_records(checked, contract, [*IDENTITY, "log_ts"]))
-        _deliver(records, "record_json", out)
+        deliver(records, "record_json", out)
         return records
     finally:
         checked.unpersist()
@@ -96,7 +96,7 @@ def run_item_job(log: DataFrame, contract: Contract, out: Outputs,
     checked = _checked(log, contract)
     try:
         if out.quarantine:
-            _rejects(checked).write.mode("append").parquet(out.quarantine)
+            reject_rows(checked).write.mode("append").parquet(out.quarantine)
         if out.metrics:
             msgs = checked.select(*IDENTITY, "log_ts")
             M.record_count(msgs).write.mode("overwrite").parquet(f"{out.metrics}/record_count")
@@ -106,7 +106,7 @@ def run_item_job(log: DataFrame, contract: Contract, out: Outputs,
         records = distinct_messages(recs.select(
             B.window_start("log_ts", size_seconds).alias("window_start"), *IDENTITY,
             "record_json"))
-        _deliver(records, "record_json", out)
+        deliver(records, "record_json", out)
         return records
     finally:
         checked.unpersist()
@@ -117,11 +117,11 @@ def run_related_item_job(log: DataFrame, contract: Contract, out: Outputs) -> Da
     checked = _checked(log, contract)
     try:
         if out.quarantine:
-            _rejects(checked).write.mode("append").parquet(out.quarantine)
+            reject_rows(checked).write.mode("append").parquet(out.quarantine)
         recs = distinct_messages(V.valid_records(checked, contract, [*IDENTITY, "log_ts"]))
         batches = B.window_batches(recs, "log_ts", feeds.RELATED_WINDOW_SECONDS,
                                    feeds.ARRIVAL_ORDER)
-        _deliver(batches, "body", out)
+        deliver(batches, "body", out)
         return batches
     finally:
         checked.unpersist()
