@@ -177,3 +177,33 @@ def batches_from_records(records: DataFrame, ts: str = "arrival_ts",
     """Batch an already-validated record feed (``record_json`` plus an
     arrival timestamp and order key) into one JSON array per window."""
     return B.window_batches(records, ts, size_seconds, list(order))
+
+
+# ------------------------------------------------------ message frames
+#
+# A message frame is ``seq BIGINT, arrival_ts TIMESTAMP, value STRING``:
+# messages from any source that has no Kafka identity, each its own
+# message even when its content repeats another's.
+
+def accepted_records(messages: DataFrame, contract: Contract) -> DataFrame:
+    """``seq`` and ``record_json`` of each message the contract accepts."""
+    checked = V.check(messages, contract, value="value", keep=["seq"])
+    return V.valid_records(checked, contract, ["seq"])
+
+
+def accepted_windowed_records(messages: DataFrame, contract: Contract,
+                              size_seconds: float = ITEM_WINDOW_SECONDS) -> DataFrame:
+    """Accepted records with the tumbling window of their arrival time."""
+    checked = V.check(messages, contract, value="value", keep=["seq", "arrival_ts"])
+    recs = V.valid_records(checked, contract, ["seq", "arrival_ts"])
+    return recs.select(B.window_start("arrival_ts", size_seconds).alias("window_start"),
+                       "seq", "record_json")
+
+
+def accepted_batches(messages: DataFrame, contract: Contract,
+                     size_seconds: float = RELATED_WINDOW_SECONDS) -> DataFrame:
+    """One JSON array of accepted records per window of arrival time,
+    ordered by ``seq`` (ties by record text)."""
+    checked = V.check(messages, contract, value="value", keep=["seq", "arrival_ts"])
+    recs = V.valid_records(checked, contract, ["seq", "arrival_ts"])
+    return B.window_batches(recs, "arrival_ts", size_seconds, ["seq"])

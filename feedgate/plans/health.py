@@ -145,3 +145,123 @@ def offset_range_replay(spark: SparkSession, base_dir: str, table: str = "relate
                         ) -> DataFrame:
     """A bounded backfill read of a time range by offsets."""
     return O.replay_range(C.log(spark, base_dir, table), start, end)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+#
+# What some of the jobs above return, stated in plain SQL over the same
+# tables registered as views under their names.  Tests run them with
+# DuckDB and compare.  Only jobs whose results do not depend on JSON
+# parsing have one: DuckDB's JSON reader accepts and rejects different
+# texts than the strict parser the validator uses.
+
+RECORD_COUNT_SQL = """
+SELECT topic, count(*) AS n_processed
+FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM item_log)
+GROUP BY topic
+"""
+
+ARRIVAL_HISTOGRAM_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, log_ts FROM item_log),
+latest AS (
+  SELECT epoch_us(log_ts) // 1000 AS ms FROM m
+  ORDER BY log_ts DESC, kafka_partition DESC, kafka_offset DESC
+  LIMIT 50000)
+SELECT count(*) AS n, min(ms) AS min_ms, max(ms) AS max_ms,
+       avg(ms) AS mean_ms, stddev_samp(ms - (SELECT min(ms) FROM latest)) AS stddev_ms,
+       quantile_cont(ms, 0.5) AS p50_ms, quantile_cont(ms, 0.75) AS p75_ms,
+       quantile_cont(ms, 0.95) AS p95_ms, quantile_cont(ms, 0.98) AS p98_ms,
+       quantile_cont(ms, 0.99) AS p99_ms, quantile_cont(ms, 0.999) AS p999_ms
+FROM latest
+"""
+
+THROUGHPUT_METER_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, log_ts FROM item_log),
+t AS (SELECT CAST(floor(epoch_us(log_ts) / 5000000) AS BIGINT) AS tick, count(*) AS n_events
+      FROM m GROUP BY 1),
+w AS (SELECT tick, n_events,
+             CASE WHEN tick = (SELECT min(tick) FROM t) THEN 1.0 ELSE 1 - exp(-5.0 / 60) END
+             * n_events / 5.0 AS wt
+      FROM t)
+SELECT to_timestamp(a.tick * 5) AS tick_start, a.n_events,
+       sum(b.wt * exp(-(a.tick - b.tick) * 5.0 / 60)) AS rate_1m
+FROM w a JOIN w b ON b.tick <= a.tick
+GROUP BY a.tick, a.n_events
+"""
+
+LATENESS_PROFILE_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, log_ts FROM (
+    SELECT topic, kafka_partition, kafka_offset, log_ts FROM related_log
+    UNION ALL SELECT topic, kafka_partition, kafka_offset, log_ts FROM group_log
+    UNION ALL SELECT topic, kafka_partition, kafka_offset, log_ts FROM item_log)),
+p AS (
+  SELECT topic, epoch_us(log_ts) AS us,
+         max(epoch_us(log_ts)) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM m),
+l AS (SELECT topic, greatest(coalesce(prev - us, 0), 0) AS late FROM p)
+SELECT topic,
+       CASE WHEN late = 0 THEN 'on_time' WHEN late <= 2000000 THEN '0-2s'
+            WHEN late <= 10000000 THEN '2-10s' WHEN late <= 60000000 THEN '10-60s'
+            WHEN late <= 3600000000 THEN '1-60min' ELSE 'over_1h' END AS bucket,
+       count(*) AS n_messages, CAST(max(late) // 1000 AS BIGINT) AS max_lateness_ms
+FROM l GROUP BY ALL
+"""
+
+DELIVERY_AUDIT_SQL = """
+SELECT http_status, coalesce(http_status = 200, false) AS ok, count(*) AS n_requests
+FROM (SELECT DISTINCT * FROM post_receipts)
+GROUP BY http_status
+"""
+
+DELIVERY_LATENCY_PROFILE_SQL = """
+SELECT endpoint,
+       CASE WHEN http_status IS NULL THEN 'none'
+            ELSE CAST(http_status // 100 AS VARCHAR) || 'xx' END AS status_class,
+       count(*) AS n_requests,
+       quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.95) AS p95_ms,
+       quantile_cont(latency_ms, 0.99) AS p99_ms, max(latency_ms) AS max_ms
+FROM (SELECT DISTINCT * FROM post_receipts)
+GROUP BY ALL
+"""
+
+CONSUMER_LAG_SQL = """
+WITH latest AS (
+  SELECT group_id, topic, kafka_partition, committed_offset AS position, commit_ts AS last_commit_ts
+  FROM offset_commits
+  QUALIFY row_number() OVER (PARTITION BY group_id, topic, kafka_partition
+                             ORDER BY commit_ts DESC, committed_offset DESC) = 1),
+ends AS (
+  SELECT topic, kafka_partition, max(kafka_offset) + 1 AS end_offset FROM (
+    SELECT topic, kafka_partition, kafka_offset FROM related_log
+    UNION ALL SELECT topic, kafka_partition, kafka_offset FROM group_log
+    UNION ALL SELECT topic, kafka_partition, kafka_offset FROM item_log)
+  GROUP BY ALL)
+SELECT l.group_id, l.topic, l.kafka_partition, l.position, l.last_commit_ts, e.end_offset,
+       e.end_offset - l.position AS lag
+FROM latest l LEFT JOIN ends e USING (topic, kafka_partition)
+"""
+
+START_OFFSETS_SQL = """
+WITH pos AS (
+  SELECT topic, kafka_partition, committed_offset AS position
+  FROM offset_commits WHERE group_id = 'related-item-sync'
+  QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition
+                             ORDER BY commit_ts DESC, committed_offset DESC) = 1)
+SELECT DISTINCT l.topic, l.kafka_partition, l.kafka_offset, l.log_ts
+FROM related_log l JOIN pos USING (topic, kafka_partition)
+WHERE l.kafka_offset >= pos.position
+"""
+
+OFFSET_RANGE_REPLAY_SQL = """
+WITH b AS (
+  SELECT topic, kafka_partition,
+         min(kafka_offset) FILTER (WHERE log_ts >= TIMESTAMPTZ '2026-03-02 07:00:00+00') AS o_from,
+         coalesce(min(kafka_offset) FILTER (WHERE log_ts >= TIMESTAMPTZ '2026-03-02 08:00:00+00'),
+                  max(kafka_offset) + 1) AS o_to
+  FROM related_log GROUP BY topic, kafka_partition)
+SELECT DISTINCT l.topic, l.kafka_partition, l.kafka_offset, l.log_ts
+FROM related_log l JOIN b USING (topic, kafka_partition)
+WHERE b.o_from IS NOT NULL AND l.kafka_offset >= b.o_from AND l.kafka_offset < b.o_to
+"""

@@ -201,3 +201,11 @@ def contract_change_impact(spark: SparkSession, base_dir: str, table: str = "rel
         verdict(F.col("violations"), missing).alias("status_v2"),
         missing.alias("missing_required"))
     return distinct_messages(out.filter(F.col("status_v1") != F.col("status_v2")))
+
+
+# Reference SQL (DuckDB) for the deduplicated log: rows sharing an
+# identity are identical, so a plain DISTINCT keeps one copy of each.
+LOG_DEDUPE_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, log_ts, ts_type, msg_key, msg_value
+FROM related_log
+"""
