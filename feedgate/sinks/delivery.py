@@ -10,6 +10,7 @@ stored into DataFrames.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -37,12 +38,18 @@ def post_bodies(df: DataFrame, url: str, *, api_key_env: str | None = None,
                 receipts: str | None = None, statuses: str | None = None,
                 max_in_flight: int = 8, attempts: int = 4,
                 backoff_seconds: float = 0.5) -> None:
-    """POST each row's ``body`` (one request per row) to ``url``."""
+    """POST each row's ``body`` (one request per row) to ``url``.
+
+    The key comes from ``api_key`` or, preferably, from the environment
+    variable named by ``api_key_env``, read here on the driver.
+    """
+    if api_key is None and api_key_env:
+        api_key = os.environ.get(api_key_env)
     sources.register(df.sparkSession)
     w = df.write.format("feedgate_http").mode("append").option("url", url) \
         .option("max_in_flight", str(max_in_flight)).option("attempts", str(attempts)) \
         .option("backoff_seconds", str(backoff_seconds))
-    for k, v in {"api_key_env": api_key_env, "api_key": api_key, "record": record,
+    for k, v in {"auth_token": api_key, "record": record,
                  "receipts": receipts, "statuses": statuses}.items():
         if v is not None:
             w = w.option(k, v)

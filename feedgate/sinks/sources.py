@@ -10,9 +10,9 @@ failed attempt already sent.
 
 Options (all strings):
 
-``feedgate_http``: ``url``; ``api_key_env`` (name of an environment
-variable holding the key, sent verbatim as ``Authorization``) or
-``api_key``; ``record`` (``record:<folder>`` to record instead of send);
+``feedgate_http``: ``url``; ``auth_token`` (the key, sent verbatim as
+``Authorization``; the option name matches Spark's default redaction
+pattern, so plans and logs do not show it); ``record`` (``record:<folder>`` to record instead of send);
 ``statuses`` (comma list the recorder answers with, ``none`` for no
 response); ``receipts`` (folder for one JSON line per request);
 ``max_in_flight`` (default 8); ``attempts`` (default 4);
@@ -74,10 +74,7 @@ class _Locked:
 
 
 def _api_key(options) -> str | None:
-    env = options.get("api_key_env")
-    if env:
-        return os.environ.get(env)
-    return options.get("api_key")
+    return options.get("auth_token")
 
 
 def _statuses(options) -> list[int | None] | None:
