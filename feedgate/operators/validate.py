@@ -59,31 +59,51 @@ def _field_ok_sql(found: str, allowed: Sequence[str] | None, v: str) -> str:
     return "(" + " OR ".join(tests or ["false"]) + ")"
 
 
-def violations_sql(node: str, contract: Contract) -> str:
-    """SQL text of all violations of ``node`` against the contract, in field order."""
+def _type_columns(node: str, contract: Contract) -> list[Column]:
+    """The JSON type of each declared field (NULL when absent), one column
+    per field, so each field is looked up and typed once per message."""
+    return [F.expr(J.json_type_sql(J.field_sql(node, f.name))).alias(f"_t{i}")
+            for i, f in enumerate(contract.fields)]
+
+
+def _violations_from_types(node: str, contract: Contract) -> str:
+    """SQL text of the violations, given ``_t<i>`` type columns."""
     empty = "CAST(array() AS array<struct<path:string,expected:string,found:string>>)"
     per_field = []
-    for f in contract.fields:
-        v = J.field_sql(node, f.name)
-        t = J.json_type_sql(v)
+    for i, f in enumerate(contract.fields):
+        t = f"`_t{i}`"
+        ok = _field_ok_sql(t, f.allowed_types, J.field_sql(node, f.name))
         per_field.append(
-            f"CASE WHEN {v} IS NOT NULL AND NOT {_field_ok_sql(t, f.allowed_types, v)} "
+            f"CASE WHEN {t} IS NOT NULL AND NOT {ok} "
             f"THEN named_struct('path', {J.sql_string('$.' + f.name)}, "
             f"'expected', {J.sql_string(f.expected)}, 'found', {t}) END")
     fields = f"array_compact(array({', '.join(per_field)}))" if per_field else empty
-    not_object = f"array(named_struct('path', '$', 'expected', 'object', 'found', {J.json_type_sql(node)}))"
+    not_object = (f"array(named_struct('path', '$', 'expected', 'object', "
+                  f"'found', {J.json_type_sql(node)}))")
     return (f"CASE WHEN {node} IS NULL THEN {empty} "
-            f"WHEN try_variant_get({node}, '$', 'struct<>') IS NULL THEN {not_object} "
-            f"ELSE {fields} END")
+            f"WHEN NOT `_obj` THEN {not_object} ELSE {fields} END")
 
 
 def violations_expr(node: str, contract: Contract) -> Column:
-    """All violations of the variant column ``node`` against the contract.
-
-    Built as one SQL expression: a contract with dozens of fields would
-    otherwise cost hundreds of client round trips to assemble.
-    """
-    return F.expr(violations_sql(f"`{node}`", contract)).cast(VIOLATION_TYPE)
+    """All violations of the variant column ``node`` against the contract,
+    in contract field order, as one expression (used where the per-field
+    type columns of ``check`` are not at hand)."""
+    empty = "CAST(array() AS array<struct<path:string,expected:string,found:string>>)"
+    per_field = []
+    for f in contract.fields:
+        v = J.field_sql(f"`{node}`", f.name)
+        t = J.json_type_sql(v)
+        per_field.append(
+            f"CASE WHEN {v} IS NOT NULL AND NOT {_field_ok_sql(t, f.allowed_types, v)} "
+            f"THEN named_struct('path', {J.sql_string('$.' + f.name)}, "
+            f"'expected', {J.sql_string(f.expected)}, 'found', {t}) END")
+    fields = f"array_compact(array({', '.join(per_field)}))" if per_field else empty
+    n = f"`{node}`"
+    not_object = f"array(named_struct('path', '$', 'expected', 'object', 'found', {J.json_type_sql(n)}))"
+    sql = (f"CASE WHEN {n} IS NULL THEN {empty} "
+           f"WHEN try_variant_get({n}, '$', 'struct<>') IS NULL THEN {not_object} "
+           f"ELSE {fields} END")
+    return F.expr(sql).cast(VIOLATION_TYPE)
 
 
 def missing_required(node: Column, contract: Contract) -> Column:
@@ -99,13 +119,6 @@ def missing_required(node: Column, contract: Contract) -> Column:
     return F.when(J.is_object(node), absent).otherwise(F.array().cast("array<string>"))
 
 
-def status_expr(root: Column, node: Column, violations: Column) -> Column:
-    return (F.when(root.isNull(), F.lit(MALFORMED))
-            .when(node.isNull(), F.lit(MISSING_PATH))
-            .when(F.size(violations) > 0, F.lit(INVALID))
-            .otherwise(F.lit(VALID)))
-
-
 def check(df: DataFrame, contract: Contract, path: Sequence[str] | None = None, *,
           value: str = "msg_value", keep: Sequence[str] | None = None,
           keep_text: bool = False) -> DataFrame:
@@ -129,13 +142,20 @@ def check(df: DataFrame, contract: Contract, path: Sequence[str] | None = None,
         src = decode_text(src)
     text = df.select(*keep, src.alias("value_text"))
     parsed = text.select(*keep, "value_text", J.parse("value_text").alias("_root"))
-    located = parsed.select(*keep, "value_text", "_root",
+    located = parsed.select(*keep, "value_text", F.col("_root").isNull().alias("_bad"),
                             J.at_path("_root", keys).alias("payload"))
-    checked = located.select(*keep, "value_text", "_root", "payload",
-                             violations_expr("payload", contract).alias("violations"))
+    typed = located.select(*keep, "value_text", "_bad", "payload",
+                           J.is_object("payload").alias("_obj"),
+                           *_type_columns("payload", contract))
+    checked = typed.select(*keep, "value_text", "_bad", "payload",
+                           F.expr(_violations_from_types("payload", contract))
+                           .cast(VIOLATION_TYPE).alias("violations"))
+    status = (F.when(F.col("_bad"), F.lit(MALFORMED))
+              .when(F.col("payload").isNull(), F.lit(MISSING_PATH))
+              .when(F.size("violations") > 0, F.lit(INVALID))
+              .otherwise(F.lit(VALID)))
     out = [F.col("value_text")] if keep_text else []
-    out += [status_expr(F.col("_root"), F.col("payload"), F.col("violations")).alias("status"),
-            "violations", "payload"]
+    out += [status.alias("status"), "violations", "payload"]
     return checked.select(*keep, F.inline(F.array(F.struct(*out))))
 
 

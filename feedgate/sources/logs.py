@@ -34,9 +34,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed topic log with its declared schema (no inference)."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Read a landed topic log with its declared schema (no inference).
+
+    Parquet splits by row group, so a small log written as one row group
+    scans in a single task however many cores there are.  When the scan
+    has fewer partitions than ``min_partitions`` (default: the cluster's
+    default parallelism) its rows are spread round-robin first.  A large
+    log already has at least that many splits and is read as it is, with
+    no extra shuffle.
+    """
+    df = spark.read.schema(LOG_SCHEMA).parquet(path)
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
 
 
 def decode_text(col: Column | str) -> Column:
@@ -68,12 +80,27 @@ def decoded_log(log: DataFrame) -> DataFrame:
     )
 
 
+def _groupable(t: T.DataType) -> bool:
+    if isinstance(t, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(t, T.ArrayType):
+        return _groupable(t.elementType)
+    if isinstance(t, T.StructType):
+        return all(_groupable(f.dataType) for f in t.fields)
+    return True
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """Collapse landing copies: one row per message identity.
 
-    Rows sharing the identity are identical, so which copy survives does
-    not matter.  Spark plans this as a hash aggregate on the identity with
-    a map-side partial step; the identity is unique per message, so the
-    shuffle has no hot key.
+    Rows sharing the identity are identical, and so is anything derived
+    from them, so a plain ``distinct`` over the columns keeps one copy per
+    message.  It runs as a hash aggregate keyed by the whole row with a
+    map-side partial step (no sort); ``dropDuplicates`` on the identity,
+    whose ``first()`` over text columns needs a sort-based aggregate, is
+    used only when a column cannot be a grouping key (maps, variants).
+    The identity is unique per message, so neither shuffle has a hot key.
     """
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
     return df.dropDuplicates(IDENTITY)
