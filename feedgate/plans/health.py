@@ -265,3 +265,13 @@ SELECT DISTINCT l.topic, l.kafka_partition, l.kafka_offset, l.log_ts
 FROM related_log l JOIN b USING (topic, kafka_partition)
 WHERE b.o_from IS NOT NULL AND l.kafka_offset >= b.o_from AND l.kafka_offset < b.o_to
 """
+
+
+def landing_copy_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, messages and landing copies per topic and partition of all logs."""
+    return P.landing_copies(C.all_logs(spark, base_dir))
+
+
+def hot_key_report(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """The busiest message keys of each topic and their share of messages."""
+    return P.hot_keys(C.all_logs(spark, base_dir), top)
