@@ -25,19 +25,29 @@ def max_before(df: DataFrame, keys: Sequence[str], order: str, value: str,
     """Add ``out``: the largest ``value`` among rows with the same ``keys``
     and a smaller ``order`` (NULL when there is none).
 
-    ``order`` must be an integer column unique within ``keys``.
+    ``order`` must be an integer column unique within ``keys``.  One
+    window pass per block gives both the running maximum inside the block
+    and the block's own maximum; the carry (maximum of all earlier blocks)
+    is a window over the one-row-per-block summary, joined back on
+    ``(keys, block)``.  Both branches read the same shuffled input, which
+    Spark reuses instead of reading the log twice.
     """
     keys = list(keys)
     blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
-    per_block = blocked.groupBy(*keys, "_blk").agg(F.max(value).alias("_bmax"))
+    part = Window.partitionBy(*keys, "_blk")
+    scanned = blocked.select(
+        "*",
+        F.max(value).over(part.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_inner"),
+        F.max(value).over(part).alias("_bmax"))
+    per_block = scanned.groupBy(*keys, "_blk").agg(F.max("_bmax").alias("_bmax"))
     carry = per_block.select(
         *keys, "_blk",
         F.max("_bmax").over(Window.partitionBy(*keys).orderBy("_blk")
                             .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    inner = F.max(value).over(Window.partitionBy(*keys, "_blk").orderBy(order)
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    joined = blocked.join(carry, [*keys, "_blk"], "left").withColumn("_inner", inner)
-    return joined.withColumn(out, F.greatest("_carry", "_inner")).drop("_blk", "_carry", "_inner")
+    joined = scanned.join(carry, [*keys, "_blk"], "left")
+    return joined.withColumn(out, F.greatest("_carry", "_inner")) \
+        .drop("_blk", "_carry", "_inner", "_bmax")
 
 
 def decayed_sum(df: DataFrame, step: str, weight: Column, decay_per_step: float,
@@ -45,29 +55,28 @@ def decayed_sum(df: DataFrame, step: str, weight: Column, decay_per_step: float,
     """Add ``out`` = sum over rows with ``step' <= step`` of
     ``weight' * decay ** (step - step')``, for an integer ``step`` unique per row.
 
-    The exponent is rebased to each block's first step so no power
-    overflows (``decay ** -block`` stays finite); the previous block's total
-    is carried into the next one.  Blocks further back contribute less than
-    ``decay ** block`` of their total, below double precision for the
-    decays used here, so they are left out.
+    Rows are cut into blocks of ``block`` steps.  Each row also goes, as a
+    carry row, into the next block, so one window per block sees its own
+    rows and the previous block's: no join and no second pass.  Weights
+    are rebased to the block start, so no power overflows
+    (``decay ** -block`` stays finite).  Blocks further back contribute
+    less than ``decay ** block`` of their total, below double precision for
+    the decays used here, so they are left out.
     """
     import math
 
     ln_d = math.log(decay_per_step)
     if not (decay_per_step < 1 and -ln_d * block < 700):
         raise ValueError("block too long for this decay")
-    blocked = df.withColumn("_blk", F.floor(F.col(step) / F.lit(block)).cast("bigint"))
+    own = F.floor(F.col(step) / F.lit(block)).cast("bigint")
+    rows = df.withColumn("_w", weight).withColumn("_own", own).select(
+        "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_carry"))
+    rows = rows.withColumn("_blk", F.col("_own") + F.col("_carry"))
     base = F.col("_blk") * F.lit(block)
-    # weight * d^(base - step'), growing with step' but bounded by d^-block
-    scaled = weight * F.exp(F.lit(-ln_d) * (F.col(step) - base))
-    w = Window.partitionBy("_blk").orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
-    running = blocked.withColumn("_s", F.sum(scaled).over(w))
-    totals = running.groupBy("_blk").agg(F.max_by("_s", step).alias("_prev_s")) \
-        .select((F.col("_blk") + 1).alias("_blk"), "_prev_s")
-    joined = running.join(totals, "_blk", "left")
-    # In-block part: _s * d^(step - base).  Carry: the previous block's sum
-    # was rebased to base - block, so it decays by d^(step - base + block).
-    local = F.col("_s") * F.exp(F.lit(ln_d) * (F.col(step) - base))
-    carry = F.coalesce(F.col("_prev_s"), F.lit(0.0)) * \
-        F.exp(F.lit(ln_d) * (F.col(step) - base + F.lit(block)))
-    return joined.withColumn(out, local + carry).drop("_blk", "_s", "_prev_s")
+    # weight * d^(base - step'): at most d^-block for own rows, <= 1 for carry rows
+    rows = rows.withColumn("_scaled", F.col("_w") * F.exp(F.lit(-ln_d) * (F.col(step) - base)))
+    w = Window.partitionBy("_blk").orderBy(F.col("_carry").desc(), F.col(step)) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.withColumn("_s", F.sum("_scaled").over(w)).filter(F.col("_carry") == 0)
+    value = F.col("_s") * F.exp(F.lit(ln_d) * (F.col(step) - base))
+    return summed.withColumn(out, value).drop("_w", "_own", "_carry", "_blk", "_scaled", "_s")

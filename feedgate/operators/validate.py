@@ -59,19 +59,26 @@ def _field_ok_sql(found: str, allowed: Sequence[str] | None, v: str) -> str:
     return "(" + " OR ".join(tests or ["false"]) + ")"
 
 
-def _type_columns(node: str, contract: Contract) -> list[Column]:
+def _type_columns(node: str, contract: Contract, prefix: str = "_t",
+                  when: str | None = None) -> list[Column]:
     """The JSON type of each declared field (NULL when absent), one column
-    per field, so each field is looked up and typed once per message."""
-    return [F.expr(J.json_type_sql(J.field_sql(node, f.name))).alias(f"_t{i}")
-            for i, f in enumerate(contract.fields)]
+    per field, so each field is looked up and typed once per message.
+    ``when`` limits the work to rows of the contract's topic."""
+    cols = []
+    for i, f in enumerate(contract.fields):
+        t = J.json_type_sql(J.field_sql(node, f.name))
+        if when is not None:
+            t = f"CASE WHEN {when} THEN {t} END"
+        cols.append(F.expr(t).alias(f"{prefix}{i}"))
+    return cols
 
 
-def _violations_from_types(node: str, contract: Contract) -> str:
-    """SQL text of the violations, given ``_t<i>`` type columns."""
+def _violations_from_types(node: str, contract: Contract, prefix: str = "_t") -> str:
+    """SQL text of the violations, given the ``<prefix><i>`` type columns."""
     empty = "CAST(array() AS array<struct<path:string,expected:string,found:string>>)"
     per_field = []
     for i, f in enumerate(contract.fields):
-        t = f"`_t{i}`"
+        t = f"`{prefix}{i}`"
         ok = _field_ok_sql(t, f.allowed_types, J.field_sql(node, f.name))
         per_field.append(
             f"CASE WHEN {t} IS NOT NULL AND NOT {ok} "
@@ -134,58 +141,80 @@ def check(df: DataFrame, contract: Contract, path: Sequence[str] | None = None,
     ``status`` would parse each message twice); a predicate on the
     generator's output cannot move below it.
     """
+    return _check(df, [contract], path, value=value, keep=keep, keep_text=keep_text,
+                  by_topic=False)
+
+
+def check_by_topic(df: DataFrame, contracts: Sequence[Contract], *,
+                   keep: Sequence[str] | None = None, keep_text: bool = False) -> DataFrame:
+    """Validate a frame holding several topics, each with its topic's contract.
+
+    One pass: each message is parsed once and checked against the contract
+    whose ``topic`` it carries (the per-field work is guarded by the
+    topic, so other contracts cost nothing).  Adds ``contract``; a topic
+    without a contract gives contract NULL and status ``no_contract``.
+    """
+    return _check(df, list(contracts), None, value="msg_value", keep=keep,
+                  keep_text=keep_text, by_topic=True)
+
+
+def _check(df: DataFrame, contracts: list[Contract], path: Sequence[str] | None, *,
+           value: str, keep: Sequence[str] | None, keep_text: bool,
+           by_topic: bool) -> DataFrame:
     configure(df.sparkSession)
-    keys = list(contract.envelope_path if path is None else path)
     keep = list(df.columns if keep is None else keep)
     src = F.col(value)
     if isinstance(df.schema[value].dataType, T.BinaryType):
         src = decode_text(src)
-    text = df.select(*keep, src.alias("value_text"))
-    parsed = text.select(*keep, "value_text", J.parse("value_text").alias("_root"))
-    located = parsed.select(*keep, "value_text", F.col("_root").isNull().alias("_bad"),
-                            J.at_path("_root", keys).alias("payload"))
-    typed = located.select(*keep, "value_text", "_bad", "payload",
-                           J.is_object("payload").alias("_obj"),
-                           *_type_columns("payload", contract))
-    checked = typed.select(*keep, "value_text", "_bad", "payload",
-                           F.expr(_violations_from_types("payload", contract))
-                           .cast(VIOLATION_TYPE).alias("violations"))
-    status = (F.when(F.col("_bad"), F.lit(MALFORMED))
+    carry = [c for c in ["topic"] if by_topic and c not in keep]
+    text = df.select(*keep, *carry, src.alias("value_text"))
+    parsed = text.select(*keep, *carry, "value_text", J.parse("value_text").alias("_root"))
+
+    def topic_is(c: Contract) -> str:
+        return f"`topic` = {J.sql_string(c.topic)}"
+
+    paths = {tuple(c.envelope_path if path is None else path) for c in contracts}
+    if len(paths) == 1 or not by_topic:
+        payload = J.at_path("_root", list(next(iter(paths))))
+    else:
+        payload = F.lit(None).cast("variant")
+        for c in reversed(contracts):
+            payload = F.when(F.expr(topic_is(c)), J.at_path("_root", list(c.envelope_path))) \
+                .otherwise(payload)
+    located = parsed.select(*keep, *carry, "value_text", F.col("_root").isNull().alias("_bad"),
+                            payload.alias("payload"))
+    types = []
+    for ci, c in enumerate(contracts):
+        types += _type_columns("payload", c, f"_t{ci}_", topic_is(c) if by_topic else None)
+    typed = located.select(*keep, *carry, "value_text", "_bad", "payload",
+                           J.is_object("payload").alias("_obj"), *types)
+    empty = "CAST(array() AS array<struct<path:string,expected:string,found:string>>)"
+    if by_topic:
+        branches = " ".join(f"WHEN {topic_is(c)} THEN {_violations_from_types('payload', c, f'_t{ci}_')}"
+                            for ci, c in enumerate(contracts))
+        violations = f"CASE {branches} ELSE {empty} END" if contracts else empty
+        known = F.col("topic").isin([c.topic for c in contracts]) if contracts else F.lit(False)
+        name = F.lit(None).cast("string")
+        for c in reversed(contracts):
+            name = F.when(F.col("topic") == c.topic, F.lit(c.name)).otherwise(name)
+    else:
+        violations = _violations_from_types("payload", contracts[0], "_t0_")
+        known, name = F.lit(True), None
+    checked = typed.select(*keep, *carry, "value_text", "_bad", "payload",
+                           F.expr(violations).cast(VIOLATION_TYPE).alias("violations"),
+                           known.alias("_known"))
+    status = (F.when(~F.col("_known"), F.lit(NO_CONTRACT))
+              .when(F.col("_bad"), F.lit(MALFORMED))
               .when(F.col("payload").isNull(), F.lit(MISSING_PATH))
               .when(F.size("violations") > 0, F.lit(INVALID))
               .otherwise(F.lit(VALID)))
     out = [F.col("value_text")] if keep_text else []
     out += [status.alias("status"), "violations", "payload"]
+    if name is not None:
+        out.append(name.alias("contract"))
     return checked.select(*keep, F.inline(F.array(F.struct(*out))))
 
 
-def check_by_topic(df: DataFrame, contracts: Sequence[Contract], *,
-                   keep: Sequence[str] | None = None, keep_text: bool = False) -> DataFrame:
-    """Validate a frame holding several topics, each with its topic's contract.
-
-    Adds ``contract`` (NULL and status ``no_contract`` for a topic without
-    one).  Each branch filters on ``topic``, which reaches the Parquet scan
-    as a pushed filter, so row groups of other topics are skipped.
-    """
-    keep = list(df.columns if keep is None else keep)
-    parts = []
-    for c in contracts:
-        part = check(df.filter(F.col("topic") == c.topic), c, keep=keep, keep_text=keep_text)
-        parts.append(part.withColumn("contract", F.lit(c.name)))
-    topics = [c.topic for c in contracts]
-    rest = df.filter(~F.col("topic").isin(topics) | F.col("topic").isNull()) if topics else df
-    extra = [decode_text("msg_value").alias("value_text")] if keep_text else []
-    parts.append(rest.select(
-        *keep, *extra, F.lit(NO_CONTRACT).alias("status"),
-        F.array().cast(VIOLATION_TYPE).alias("violations"),
-        F.lit(None).cast("variant").alias("payload"),
-        F.lit(None).cast("string").alias("contract")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # ---------------------------------------------------------------- records
 
 def declared_values(payload: Column, contract: Contract) -> Column:
