@@ -36,6 +36,38 @@ def all_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def checked_logs(spark: SparkSession, base_dir: str, keep: list[str],
+                 keep_text: bool = False) -> DataFrame:
+    """All three logs checked, each message against its topic's active contract.
+
+    Each table is checked with the contract of its own topic: a small plan
+    per table, and the topic filter reaches the Parquet scan.  Rows of any
+    other topic go through the general topic-dispatching check; when a
+    table holds one topic, row-group statistics skip that branch entirely.
+    """
+    from pyspark.sql import functions as F
+
+    from feedgate.operators import validate as V
+
+    contracts = load_contracts(docs(spark, base_dir))
+    by_name = {c.name: c for c in contracts}
+    parts = []
+    for name, table in LOG_OF_CONTRACT.items():
+        df = log(spark, base_dir, table)
+        c = by_name.get(name)
+        if c is None:
+            parts.append(V.check_by_topic(df, contracts, keep=keep, keep_text=keep_text))
+            continue
+        mine = V.check(df.filter(F.col("topic") == c.topic), c, keep=keep, keep_text=keep_text)
+        parts.append(mine.withColumn("contract", F.lit(c.name)))
+        other = df.filter((F.col("topic") != c.topic) | F.col("topic").isNull())
+        parts.append(V.check_by_topic(other, contracts, keep=keep, keep_text=keep_text))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "schema_docs")
 

@@ -20,8 +20,7 @@ from feedgate.sources.logs import IDENTITY
 
 
 def _checked_all(spark: SparkSession, base_dir: str, keep=None) -> DataFrame:
-    return V.check_by_topic(C.all_logs(spark, base_dir), C.active_contracts(spark, base_dir),
-                            keep=keep or [*IDENTITY, "log_ts"])
+    return C.checked_logs(spark, base_dir, keep or [*IDENTITY, "log_ts"])
 
 
 def _per_contract(spark: SparkSession, base_dir: str, build) -> DataFrame:

@@ -61,8 +61,7 @@ def schema_validate(spark: SparkSession, base_dir: str, table: str = "related_lo
 def multi_topic_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """All three logs in one job, each message checked against the active
     contract of its topic; contracts are compiled once, before reading."""
-    checked = V.check_by_topic(C.all_logs(spark, base_dir), C.active_contracts(spark, base_dir),
-                               keep=IDENTITY)
+    checked = C.checked_logs(spark, base_dir, IDENTITY)
     return distinct_messages(checked.select(
         *IDENTITY, "contract", "status", F.size("violations").cast("int").alias("n_violations")))
 
