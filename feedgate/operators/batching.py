@@ -45,27 +45,31 @@ def json_array(records: Column) -> Column:
 
 
 def json_array_batches(records: DataFrame, group: Sequence[str], order: Sequence[str],
-                       record: str = "record_json") -> DataFrame:
+                       record: str = "record_json", collapse_copies: bool = False) -> DataFrame:
     """One row per group: ``n_records`` and ``body``, the group's records as
     one JSON array ordered by ``order`` (then by the record text).
 
-    Records with equal text from different messages each appear.
+    Records with equal text from different messages each appear.  With
+    ``collapse_copies`` (``order`` must then identify a message), identical
+    copies of a message are kept once by collecting a set, so landing
+    copies need no separate shuffle; the set also drops them in the
+    map-side partial aggregate.
     """
     keyed = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)],
                      F.col(record).alias("r"))
-    agg = records.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.sort_array(F.collect_list(keyed)).alias("_items"))
-    return agg.select(*group, "n_records",
+    collect = F.collect_set if collapse_copies else F.collect_list
+    agg = records.groupBy(*group).agg(F.sort_array(collect(keyed)).alias("_items"))
+    return agg.select(*group, F.size("_items").cast("bigint").alias("n_records"),
                       json_array(F.transform("_items", lambda x: x["r"])).alias("body"))
 
 
 def window_batches(records: DataFrame, ts: str, size_seconds: float, order: Sequence[str],
-                   record: str = "record_json", with_end: bool = False) -> DataFrame:
+                   record: str = "record_json", with_end: bool = False,
+                   collapse_copies: bool = False) -> DataFrame:
     """JSON-array batches per tumbling window of ``ts``; windows without a
     record give no row (never an empty array)."""
     keyed = records.withColumn("window_start", window_start(ts, size_seconds))
-    out = json_array_batches(keyed, ["window_start"], order, record)
+    out = json_array_batches(keyed, ["window_start"], order, record, collapse_copies)
     if with_end:
         out = out.select("window_start", window_end("window_start", size_seconds).alias("window_end"),
                          "n_records", "body")

@@ -55,10 +55,15 @@ def related_batches(log: DataFrame, contract: Contract,
                     size_seconds: float = RELATED_WINDOW_SECONDS,
                     with_end: bool = False) -> DataFrame:
     """One JSON-array batch per window holding a valid record, in arrival
-    order (log_ts, partition, offset); producer retries keep their entries."""
+    order (log_ts, partition, offset); producer retries keep their entries.
+
+    Landing copies are collapsed inside the window aggregate (the arrival
+    key identifies a message), so the records shuffle once, by window.
+    """
     keep = [*IDENTITY, "log_ts"]
-    recs = distinct_messages(V.valid_records(V.check(log, contract, keep=keep), contract, keep))
-    return B.window_batches(recs, "log_ts", size_seconds, ARRIVAL_ORDER, with_end=with_end)
+    recs = V.valid_records(V.check(log, contract, keep=keep), contract, keep)
+    return B.window_batches(recs, "log_ts", size_seconds, ARRIVAL_ORDER, with_end=with_end,
+                            collapse_copies=True)
 
 
 # ---------------------------------------------------------------- queries

@@ -118,9 +118,9 @@ def run_related_item_job(log: DataFrame, contract: Contract, out: Outputs) -> Da
     try:
         if out.quarantine:
             reject_rows(checked).write.mode("append").parquet(out.quarantine)
-        recs = distinct_messages(V.valid_records(checked, contract, [*IDENTITY, "log_ts"]))
+        recs = V.valid_records(checked, contract, [*IDENTITY, "log_ts"])
         batches = B.window_batches(recs, "log_ts", feeds.RELATED_WINDOW_SECONDS,
-                                   feeds.ARRIVAL_ORDER)
+                                   feeds.ARRIVAL_ORDER, collapse_copies=True)
         deliver(batches, "body", out)
         return batches
     finally:
