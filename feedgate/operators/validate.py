@@ -158,61 +158,77 @@ def check_by_topic(df: DataFrame, contracts: Sequence[Contract], *,
                   keep_text=keep_text, by_topic=True)
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _check(df: DataFrame, contracts: list[Contract], path: Sequence[str] | None, *,
            value: str, keep: Sequence[str] | None, keep_text: bool,
            by_topic: bool) -> DataFrame:
+    # Every stage is one ``selectExpr`` over SQL text: the plan is the same
+    # as with the Column API, but it is assembled in a few client calls
+    # instead of hundreds (contracts have dozens of fields).
     configure(df.sparkSession)
     keep = list(df.columns if keep is None else keep)
-    src = F.col(value)
+    carry = ["topic"] if by_topic and "topic" not in keep else []
+    cols = [_q(c) for c in keep + carry]
+    src = _q(value)
     if isinstance(df.schema[value].dataType, T.BinaryType):
-        src = decode_text(src)
-    carry = [c for c in ["topic"] if by_topic and c not in keep]
-    text = df.select(*keep, *carry, src.alias("value_text"))
-    parsed = text.select(*keep, *carry, "value_text", J.parse("value_text").alias("_root"))
+        src = f"make_valid_utf8(CAST({src} AS STRING))"
 
     def topic_is(c: Contract) -> str:
         return f"`topic` = {J.sql_string(c.topic)}"
 
     paths = {tuple(c.envelope_path if path is None else path) for c in contracts}
     if len(paths) == 1 or not by_topic:
-        payload = J.at_path("_root", list(next(iter(paths))))
+        keys = list(next(iter(paths)))
+        payload = f"try_variant_get(_root, {J.sql_string(J.path_string(keys))}, 'variant')" \
+            if keys else "_root"
     else:
-        payload = F.lit(None).cast("variant")
-        for c in reversed(contracts):
-            payload = F.when(F.expr(topic_is(c)), J.at_path("_root", list(c.envelope_path))) \
-                .otherwise(payload)
-    located = parsed.select(*keep, *carry, "value_text", F.col("_root").isNull().alias("_bad"),
-                            payload.alias("payload"))
+        branches = " ".join(
+            f"WHEN {topic_is(c)} THEN try_variant_get(_root, "
+            f"{J.sql_string(J.path_string(list(c.envelope_path)))}, 'variant')"
+            if c.envelope_path else f"WHEN {topic_is(c)} THEN _root" for c in contracts)
+        payload = f"CASE {branches} END"
     types = []
     for ci, c in enumerate(contracts):
-        types += _type_columns("payload", c, f"_t{ci}_", topic_is(c) if by_topic else None)
-    typed = located.select(*keep, *carry, "value_text", "_bad", "payload",
-                           J.is_object("payload").alias("_obj"), *types)
+        for i, f in enumerate(c.fields):
+            t = J.json_type_sql(J.field_sql("payload", f.name))
+            if by_topic:
+                t = f"CASE WHEN {topic_is(c)} THEN {t} END"
+            types.append(f"{t} AS `_t{ci}_{i}`")
     empty = "CAST(array() AS array<struct<path:string,expected:string,found:string>>)"
     if by_topic:
         branches = " ".join(f"WHEN {topic_is(c)} THEN {_violations_from_types('payload', c, f'_t{ci}_')}"
                             for ci, c in enumerate(contracts))
         violations = f"CASE {branches} ELSE {empty} END" if contracts else empty
-        known = F.col("topic").isin([c.topic for c in contracts]) if contracts else F.lit(False)
-        name = F.lit(None).cast("string")
-        for c in reversed(contracts):
-            name = F.when(F.col("topic") == c.topic, F.lit(c.name)).otherwise(name)
+        topics = ", ".join(J.sql_string(c.topic) for c in contracts)
+        known = f"coalesce(`topic` IN ({topics}), false)" if contracts else "false"
+        names = " ".join(f"WHEN {topic_is(c)} THEN {J.sql_string(c.name)}" for c in contracts)
+        name = f"CASE {names} END" if contracts else "CAST(NULL AS STRING)"
     else:
         violations = _violations_from_types("payload", contracts[0], "_t0_")
-        known, name = F.lit(True), None
-    checked = typed.select(*keep, *carry, "value_text", "_bad", "payload",
-                           F.expr(violations).cast(VIOLATION_TYPE).alias("violations"),
-                           known.alias("_known"))
-    status = (F.when(~F.col("_known"), F.lit(NO_CONTRACT))
-              .when(F.col("_bad"), F.lit(MALFORMED))
-              .when(F.col("payload").isNull(), F.lit(MISSING_PATH))
-              .when(F.size("violations") > 0, F.lit(INVALID))
-              .otherwise(F.lit(VALID)))
-    out = [F.col("value_text")] if keep_text else []
-    out += [status.alias("status"), "violations", "payload"]
+        known, name = "true", None
+
+    text = df.selectExpr(*cols, f"{src} AS value_text")
+    parsed = text.selectExpr(*cols, "value_text", "try_parse_json(value_text) AS _root")
+    located = parsed.selectExpr(*cols, "value_text", "_root IS NULL AS _bad",
+                                f"{payload} AS payload")
+    typed = located.selectExpr(*cols, "value_text", "_bad", "payload",
+                               "try_variant_get(payload, '$', 'struct<>') IS NOT NULL AS _obj",
+                               *types)
+    checked = typed.selectExpr(*cols, "value_text", "_bad", "payload",
+                               f"CAST({violations} AS array<struct<path:string,expected:string,"
+                               f"found:string>>) AS violations", f"{known} AS _known")
+    status = (f"CASE WHEN NOT _known THEN '{NO_CONTRACT}' WHEN _bad THEN '{MALFORMED}' "
+              f"WHEN payload IS NULL THEN '{MISSING_PATH}' "
+              f"WHEN size(violations) > 0 THEN '{INVALID}' ELSE '{VALID}' END")
+    fields = (["'value_text', value_text"] if keep_text else []) + \
+        [f"'status', {status}", "'violations', violations", "'payload', payload"]
     if name is not None:
-        out.append(name.alias("contract"))
-    return checked.select(*keep, F.inline(F.array(F.struct(*out))))
+        fields.append(f"'contract', {name}")
+    return checked.selectExpr(*[_q(c) for c in keep],
+                              f"inline(array(named_struct({', '.join(fields)})))")
 
 
 # ---------------------------------------------------------------- records

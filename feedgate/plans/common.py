@@ -7,12 +7,13 @@ documents, HTTP receipts and consumer commits.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.functions.contracts import Contract, load_contract, load_contracts
+from feedgate.functions.contracts import Contract, load_contracts
 from feedgate.sources.logs import read_log, read_table
 
 # Topic-log table of each contract's feed.
@@ -49,19 +50,22 @@ def checked_logs(spark: SparkSession, base_dir: str, keep: list[str],
 
     from feedgate.operators import validate as V
 
-    contracts = load_contracts(docs(spark, base_dir))
+    contracts = active_contracts(spark, base_dir)
     by_name = {c.name: c for c in contracts}
-    parts = []
+    parts, others = [], []
     for name, table in LOG_OF_CONTRACT.items():
         df = log(spark, base_dir, table)
         c = by_name.get(name)
         if c is None:
-            parts.append(V.check_by_topic(df, contracts, keep=keep, keep_text=keep_text))
+            others.append(df)
             continue
         mine = V.check(df.filter(F.col("topic") == c.topic), c, keep=keep, keep_text=keep_text)
         parts.append(mine.withColumn("contract", F.lit(c.name)))
-        other = df.filter((F.col("topic") != c.topic) | F.col("topic").isNull())
-        parts.append(V.check_by_topic(other, contracts, keep=keep, keep_text=keep_text))
+        others.append(df.filter((F.col("topic") != c.topic) | F.col("topic").isNull()))
+    rest = others[0]
+    for o in others[1:]:
+        rest = rest.unionByName(o)
+    parts.append(V.check_by_topic(rest, contracts, keep=keep, keep_text=keep_text))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -72,13 +76,46 @@ def docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "schema_docs")
 
 
+_COMPILED: dict[tuple, list[Contract]] = {}
+
+
+def _path_fingerprint(path: str) -> tuple | None:
+    """Files under a local path with their modification time and size, or
+    None for a path on another file system (then nothing is cached)."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or not os.path.exists(local):
+        return None
+    files = [local] if os.path.isfile(local) else sorted(
+        os.path.join(root, f) for root, _, names in os.walk(local) for f in names)
+    return tuple((f, os.stat(f).st_mtime_ns, os.stat(f).st_size) for f in files)
+
+
+def _compiled(spark: SparkSession, base_dir: str, name: str | None,
+              version: int | None) -> list[Contract]:
+    """Compiled contracts, reused within the process while the contract
+    table's files are unchanged."""
+    fp = _path_fingerprint(f"{base_dir.rstrip('/')}/schema_docs.parquet")
+    key = (fp, name, version)
+    if fp is not None and key in _COMPILED:
+        return _COMPILED[key]
+    found = load_contracts(docs(spark, base_dir), name, version)
+    if fp is not None:
+        _COMPILED[key] = found
+    return found
+
+
 def contract(spark: SparkSession, base_dir: str, name: str,
              version: int | None = None) -> Contract:
-    return load_contract(docs(spark, base_dir), name, version)
+    found = _compiled(spark, base_dir, name, version)
+    if len(found) != 1:
+        which = f"version {version}" if version is not None else "an active version"
+        raise ValueError(f"contract {name!r}: expected one document with {which}, "
+                         f"found {len(found)}")
+    return found[0]
 
 
 def active_contracts(spark: SparkSession, base_dir: str) -> list[Contract]:
-    return load_contracts(docs(spark, base_dir))
+    return _compiled(spark, base_dir, None, None)
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
