@@ -260,14 +260,34 @@ def record_map(payload: Column, contract: Contract, keep_extras: bool = True) ->
     return F.map_concat(declared, extras(payload, contract))
 
 
-def record_json(payload: Column, contract: Contract, keep_extras: bool = True) -> Column:
+def record_json_sql(node: str, contract: Contract, keep_extras: bool = True) -> str:
+    """SQL text of ``record_json`` for the variant column ``node``."""
+    names = contract.field_names
+    if names:
+        keys = ", ".join(J.sql_string(n) for n in names)
+        vals = ", ".join(J.field_sql(node, n) for n in names)
+        declared = (f"map_filter(map_from_arrays(array({keys}), array({vals})), "
+                    f"(k, v) -> v IS NOT NULL AND NOT is_variant_null(v))")
+        undeclared = (f"map_filter(try_variant_get({node}, '$', 'map<string,variant>'), "
+                      f"(k, v) -> NOT k IN ({keys}))")
+    else:
+        declared = "CAST(map() AS map<string,variant>)"
+        undeclared = f"try_variant_get({node}, '$', 'map<string,variant>')"
+    record = f"map_concat({declared}, {undeclared})" if keep_extras else declared
+    return f"to_json({record})"
+
+
+def record_json(payload: Column | str, contract: Contract, keep_extras: bool = True) -> Column:
     """Compact normalised JSON of a record.
 
     Declared fields present and not null come first, in contract order,
     as JSON strings of their exact values; undeclared keys follow with
     their values (Variant orders them by key).  An empty payload gives
-    ``{}``.
+    ``{}``.  ``payload`` names the variant column (a plain column name is
+    assembled as one SQL expression).
     """
+    if isinstance(payload, str):
+        return F.expr(record_json_sql(_q(payload), contract, keep_extras))
     return F.to_json(record_map(payload, contract, keep_extras))
 
 
@@ -280,7 +300,7 @@ def valid_records(checked: DataFrame, contract: Contract, keep: Sequence[str],
                   keep_extras: bool = True) -> DataFrame:
     """Valid messages of a checked frame with their ``record_json``."""
     return checked.filter(F.col("status") == VALID).select(
-        *keep, record_json(F.col("payload"), contract, keep_extras).alias("record_json"))
+        *keep, record_json("payload", contract, keep_extras).alias("record_json"))
 
 
 def fail_on_fatal(checked: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def validate_map(spark: SparkSession, base_dir: str, table: str = "related_log",
     checked = V.check(C.log(spark, base_dir, table), c, path, keep=IDENTITY)
     return distinct_messages(checked.select(
         *IDENTITY, "status",
-        F.when(F.col("status") == V.VALID, V.record_json(F.col("payload"), c)).alias("record_json")))
+        F.when(F.col("status") == V.VALID, V.record_json("payload", c)).alias("record_json")))
 
 
 def rejects(log: DataFrame, contract) -> DataFrame:
@@ -147,7 +147,7 @@ def fail_fast(log: DataFrame, contract) -> DataFrame:
     checked = V.check(log, contract, keep=IDENTITY)
     strict = V.fail_on_fatal(checked)
     return distinct_messages(strict.select(
-        *IDENTITY, V.record_json(F.col("payload"), contract).alias("record_json")))
+        *IDENTITY, V.record_json("payload", contract).alias("record_json")))
 
 
 def fail_fast_validate(spark: SparkSession, base_dir: str, table: str = "related_log",
