@@ -7,14 +7,13 @@ documents, HTTP receipts and consumer commits.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.functions.contracts import Contract, load_contracts
-from feedgate.sources.logs import read_log, read_table
+from feedgate.sources.logs import path_fingerprint, read_log, read_table
 
 # Topic-log table of each contract's feed.
 LOG_OF_CONTRACT = {
@@ -79,22 +78,11 @@ def docs(spark: SparkSession, base_dir: str) -> DataFrame:
 _COMPILED: dict[tuple, list[Contract]] = {}
 
 
-def _path_fingerprint(path: str) -> tuple | None:
-    """Files under a local path with their modification time and size, or
-    None for a path on another file system (then nothing is cached)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or not os.path.exists(local):
-        return None
-    files = [local] if os.path.isfile(local) else sorted(
-        os.path.join(root, f) for root, _, names in os.walk(local) for f in names)
-    return tuple((f, os.stat(f).st_mtime_ns, os.stat(f).st_size) for f in files)
-
-
 def _compiled(spark: SparkSession, base_dir: str, name: str | None,
               version: int | None) -> list[Contract]:
     """Compiled contracts, reused within the process while the contract
     table's files are unchanged."""
-    fp = _path_fingerprint(f"{base_dir.rstrip('/')}/schema_docs.parquet")
+    fp = path_fingerprint(f"{base_dir.rstrip('/')}/schema_docs.parquet")
     key = (fp, name, version)
     if fp is not None and key in _COMPILED:
         return _COMPILED[key]

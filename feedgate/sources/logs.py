@@ -10,6 +10,8 @@ columns instead of whole message bodies.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,11 +48,37 @@ def read_log(spark: SparkSession, path: str, min_partitions: int | None = None)
     """
     df = spark.read.schema(LOG_SCHEMA).parquet(path)
     want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if _scan_partitions(df, path) < want:
         df = df.repartition(want)
     return df
 
 
+_SPLITS: dict[tuple, int] = {}
+
+
+def path_fingerprint(path: str) -> tuple | None:
+    """Files under a local path with their modification time and size, or
+    None for a path on another file system."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or not os.path.exists(local):
+        return None
+    files = [local] if os.path.isfile(local) else sorted(
+        os.path.join(root, f) for root, _, names in os.walk(local) for f in names)
+    return tuple((f, os.stat(f).st_mtime_ns, os.stat(f).st_size) for f in files)
+
+
+def _scan_partitions(df: DataFrame, path: str) -> int:
+    """Number of input splits of a scan, remembered per unchanged local file set."""
+    fp = path_fingerprint(path)
+    key = (fp, df.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+    if fp is not None and key in _SPLITS:
+        return _SPLITS[key]
+    n = df.rdd.getNumPartitions()
+    if fp is not None:
+        _SPLITS[key] = n
+    return n
+
+
 def decode_text(col: Column | str) -> Column:
     """Bytes to text as UTF-8, each invalid byte sequence becoming U+FFFD.
 
