@@ -303,6 +303,16 @@ def valid_records(checked: DataFrame, contract: Contract, keep: Sequence[str],
         *keep, record_json("payload", contract, keep_extras).alias("record_json"))
 
 
+def reject_rows(checked: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Rejected messages of a frame checked with ``keep_text``: one row per
+    violation of an invalid message, and one row (path, expected and found
+    NULL) per malformed or missing-path message."""
+    bad = checked.filter(F.col("status") != VALID).select(
+        *keep, "value_text", "status", F.explode_outer("violations").alias("_v"))
+    return bad.select(*keep, "value_text", "status", F.col("_v.path").alias("path"),
+                      F.col("_v.expected").alias("expected"), F.col("_v.found").alias("found"))
+
+
 def fail_on_fatal(checked: DataFrame) -> DataFrame:
     """Strict mode: raise on the first malformed or missing-path message.
 

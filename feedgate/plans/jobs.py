@@ -51,10 +51,8 @@ class Outputs:
 
 
 def reject_rows(checked: DataFrame) -> DataFrame:
-    bad = checked.filter(F.col("status") != V.VALID).select(
-        *IDENTITY, "value_text", "status", F.explode_outer("violations").alias("_v"))
-    return bad.select(*IDENTITY, "value_text", "status", "_v.path", "_v.expected", "_v.found") \
-        .dropDuplicates([*IDENTITY, "path"])
+    """Rejects of a checked log, landing copies once."""
+    return V.reject_rows(checked, IDENTITY).distinct()
 
 
 def deliver(df: DataFrame, column: str, out: Outputs) -> None:

@@ -118,12 +118,7 @@ def validate_map(spark: SparkSession, base_dir: str, table: str = "related_log",
 def rejects(log: DataFrame, contract) -> DataFrame:
     """One row per violation of each invalid message, one per malformed or
     missing-path message (path, expected and found NULL), with the text."""
-    checked = V.check(log, contract, keep=IDENTITY, keep_text=True)
-    bad = checked.filter(F.col("status") != V.VALID).select(
-        *IDENTITY, "value_text", "status", F.explode_outer("violations").alias("_v"))
-    return bad.select(*IDENTITY, "value_text", "status",
-                      F.col("_v.path").alias("path"), F.col("_v.expected").alias("expected"),
-                      F.col("_v.found").alias("found"))
+    return V.reject_rows(V.check(log, contract, keep=IDENTITY, keep_text=True), IDENTITY)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -137,7 +132,7 @@ def reject_report(spark: SparkSession, base_dir: str, table: str = "related_log"
     """Every rejected message with its status and violations, written to a
     quarantine table (a fresh folder under the checkpoint root by default)."""
     c = C.contract(spark, base_dir, contract)
-    out = rejects(C.log(spark, base_dir, table), c).dropDuplicates([*IDENTITY, "path"])
+    out = rejects(C.log(spark, base_dir, table), c).distinct()
     return write_table(out, quarantine or C.work_dir(spark, "quarantine"))
 
 
