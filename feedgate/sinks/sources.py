@@ -100,7 +100,7 @@ def _post_rows(options, rows) -> DeliveryCount:
     http = TR.http_transport(url, key, options.get("record"), _statuses(options))
     if options.get("record"):
         http = _Locked(http)
-    receipts = _Locked(TR._JsonLines(options["receipts"], "receipts")) \
+    receipts = _Locked(TR.JsonLines(options["receipts"], "receipts")) \
         if options.get("receipts") else None
     in_flight = max(1, int(options.get("max_in_flight", "8")))
     attempts = int(options.get("attempts", "4"))
@@ -173,7 +173,7 @@ def _queue_rows(options, rows) -> DeliveryCount:
 
 
 def _print_rows(options, rows) -> DeliveryCount:
-    tee = TR._JsonLines(options["tee"], "lines") if options.get("tee") else None
+    tee = TR.JsonLines(options["tee"], "lines") if options.get("tee") else None
     n = 0
     try:
         for row in rows:

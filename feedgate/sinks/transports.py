@@ -45,7 +45,14 @@ def _task_file(folder: str, prefix: str) -> str:
     return os.path.join(folder, f"{prefix}-{tag}-{uuid.uuid4().hex[:8]}.jsonl")
 
 
-class _JsonLines:
+class JsonLines:
+    """One JSON object per line, in a fresh file per task attempt.
+
+    ``folder`` is a file-system path every executor can write (a shared
+    mount on a cluster); each attempt writes its own file, so a retried
+    task never appends to a file another attempt wrote.
+    """
+
     def __init__(self, folder: str, prefix: str):
         self._path = _task_file(folder, prefix)
         self._fh = open(self._path, "a", encoding="utf-8")
@@ -105,7 +112,7 @@ class RecordingHttpTransport(HttpTransport):
     def __init__(self, url: str, folder: str, api_key: str | None = None,
                  statuses: list[int | None] | None = None):
         super().__init__(url, api_key)
-        self._out = _JsonLines(folder, "requests")
+        self._out = JsonLines(folder, "requests")
         self._statuses = statuses or [200]
         self._n = 0
 
@@ -190,7 +197,7 @@ class RecordingQueueTransport:
 
     def __init__(self, folder: str, queue: str):
         self.queue = queue
-        self._out = _JsonLines(folder, "messages")
+        self._out = JsonLines(folder, "messages")
 
     def send(self, body: bytes) -> None:
         self._out.write({"queue": self.queue, "body_b64": base64.b64encode(body).decode("ascii")})
