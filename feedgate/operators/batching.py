@@ -77,22 +77,30 @@ def window_batches(records: DataFrame, ts: str, size_seconds: float, order: Sequ
 
 
 def capped_batches(records: DataFrame, ts: str, size_seconds: float, order: Sequence[str],
-                   cap: int, record: str = "record_json") -> DataFrame:
+                   cap: int, record: str = "record_json",
+                   collapse_copies: bool = False) -> DataFrame:
     """Window batches split into ordered chunks of at most ``cap`` records.
 
     The k-th record of a window (0-based, in ``order``) goes to chunk
     ``k // cap``; concatenating a window's chunks in order gives its whole
     array.  The rank is a window function partitioned by the window start;
     the chunk grouping reuses that partitioning, so there is one shuffle,
-    and every aggregated group holds at most ``cap`` records.
+    and every aggregated group holds at most ``cap`` records.  With
+    ``collapse_copies`` (``order`` identifies a message) copies share a
+    dense rank and are merged by the chunk's set, so they need no shuffle
+    of their own.
     """
     if cap < 1:
         raise ValueError("cap must be at least 1")
     keyed = records.withColumn("window_start", window_start(ts, size_seconds))
-    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(*order, record)) - 1
+    by_window = Window.partitionBy("window_start")
+    if collapse_copies:
+        rank = F.dense_rank().over(by_window.orderBy(*order)) - 1
+    else:
+        rank = F.row_number().over(by_window.orderBy(*order, record)) - 1
     chunked = keyed.withColumn("chunk", F.floor(rank / F.lit(cap)).cast("int"))
-    return json_array_batches(chunked, ["window_start", "chunk"], order, record).select(
-        "window_start", "chunk", "n_records", "body")
+    return json_array_batches(chunked, ["window_start", "chunk"], order, record,
+                              collapse_copies).select("window_start", "chunk", "n_records", "body")
 
 
 def window_counts(df: DataFrame, ts: str, size_seconds: float,

@@ -130,8 +130,8 @@ def capped_json_batches(spark: SparkSession, base_dir: str, cap: int = 100,
     c = C.contract(spark, base_dir, "related_item")
     keep = [*IDENTITY, "log_ts"]
     log = C.log(spark, base_dir, "related_log")
-    recs = distinct_messages(V.valid_records(V.check(log, c, keep=keep), c, keep))
-    return B.capped_batches(recs, "log_ts", size_seconds, ARRIVAL_ORDER, cap)
+    recs = V.valid_records(V.check(log, c, keep=keep), c, keep)
+    return B.capped_batches(recs, "log_ts", size_seconds, ARRIVAL_ORDER, cap, collapse_copies=True)
 
 
 def batch_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
