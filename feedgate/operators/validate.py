@@ -8,7 +8,8 @@
   invalid when that node is not an object or a declared field holds a
   type the contract does not allow; valid otherwise.
 * ``violations`` -- ``array<struct<path, expected, found>>``, one entry per
-  failure in contract field order, empty unless ``invalid``.
+  failure in contract field order, then one per absent ``required`` key
+  (expected ``required``, found ``absent``), empty unless ``invalid``.
 * ``payload`` -- the node at the envelope path as a variant (NULL when not
   found), from which records are built without parsing again.
 
@@ -84,6 +85,11 @@ def _violations_from_types(node: str, contract: Contract, prefix: str = "_t") ->
             f"CASE WHEN {t} IS NOT NULL AND NOT {ok} "
             f"THEN named_struct('path', {J.sql_string('$.' + f.name)}, "
             f"'expected', {J.sql_string(f.expected)}, 'found', {t}) END")
+    for key in contract.required:
+        per_field.append(
+            f"CASE WHEN {J.field_sql(node, key)} IS NULL "
+            f"THEN named_struct('path', {J.sql_string('$.' + key)}, "
+            f"'expected', 'required', 'found', 'absent') END")
     fields = f"array_compact(array({', '.join(per_field)}))" if per_field else empty
     not_object = (f"array(named_struct('path', '$', 'expected', 'object', "
                   f"'found', {J.json_type_sql(node)}))")
@@ -104,6 +110,11 @@ def violations_expr(node: str, contract: Contract) -> Column:
             f"CASE WHEN {v} IS NOT NULL AND NOT {_field_ok_sql(t, f.allowed_types, v)} "
             f"THEN named_struct('path', {J.sql_string('$.' + f.name)}, "
             f"'expected', {J.sql_string(f.expected)}, 'found', {t}) END")
+    for key in contract.required:
+        per_field.append(
+            f"CASE WHEN {J.field_sql(f'`{node}`', key)} IS NULL "
+            f"THEN named_struct('path', {J.sql_string('$.' + key)}, "
+            f"'expected', 'required', 'found', 'absent') END")
     fields = f"array_compact(array({', '.join(per_field)}))" if per_field else empty
     n = f"`{node}`"
     not_object = f"array(named_struct('path', '$', 'expected', 'object', 'found', {J.json_type_sql(n)}))"

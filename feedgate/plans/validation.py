@@ -170,30 +170,21 @@ def contract_change_impact(spark: SparkSession, base_dir: str, table: str = "rel
     ``old_version``; the new version's ``required`` list counts (a key
     present with JSON null is present).
 
-    One pass: the log is checked once and both versions' verdicts are
-    derived from the same unwrapped payload, so there is no join.
+    One pass: the log is checked once with the new version, and the old
+    version's verdict is derived from the same unwrapped payload, so there
+    is no join.
     """
     old = C.contract(spark, base_dir, contract, old_version)
     new = C.contract(spark, base_dir, contract, new_version)
     if old.envelope_path != new.envelope_path:
         raise ValueError("versions with different envelope paths cannot share one pass")
     checked = V.check(C.log(spark, base_dir, table), new, keep=IDENTITY)
-    payload = F.col("payload")
-    missing = V.missing_required(payload, new)
     unwrapped = ~F.col("status").isin(list(V.FATAL_STATUSES))
-
-    def verdict(violations, missing_keys):
-        return (F.when(~unwrapped, F.col("status"))
-                .when((F.size(violations) > 0) | (F.size(missing_keys) > 0), F.lit(V.INVALID))
-                .otherwise(F.lit(V.VALID)))
-
-    none = F.array().cast("array<string>")
-    out = checked.select(
-        *IDENTITY,
-        verdict(V.violations_expr("payload", old), V.missing_required(payload, old)
-                if old.required else none).alias("status_v1"),
-        verdict(F.col("violations"), missing).alias("status_v2"),
-        missing.alias("missing_required"))
+    status_v1 = (F.when(~unwrapped, F.col("status"))
+                 .when(F.size(V.violations_expr("payload", old)) > 0, F.lit(V.INVALID))
+                 .otherwise(F.lit(V.VALID)))
+    out = checked.select(*IDENTITY, status_v1.alias("status_v1"), F.col("status").alias("status_v2"),
+                         V.missing_required(F.col("payload"), new).alias("missing_required"))
     return distinct_messages(out.filter(F.col("status_v1") != F.col("status_v2")))
 
 

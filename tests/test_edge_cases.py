@@ -116,3 +116,16 @@ def test_parse_is_not_repeated_by_status_filters(spark):
     valid = V.check(df, RELATED, value="value", keep=["seq"]).filter(F.col("status") == V.VALID)
     plan = valid._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_required_keys_are_enforced(spark):
+    c = contract("related_item", ["GroupCode", "SKU"], required=("SKU", "GroupCode"))
+    got = _run(spark, c, ['{"payload":{"GroupCode":"a"}}', '{"payload":{"SKU":null,"GroupCode":"b"}}',
+                          '{"payload":{}}', '{"payload":{"SKU":1}}'])
+    assert got[0]["status"] == "invalid"
+    assert [tuple(v) for v in got[0]["violations"]] == [("$.SKU", "required", "absent")]
+    assert got[1]["status"] == "valid"
+    assert [tuple(v) for v in got[2]["violations"]] == [
+        ("$.SKU", "required", "absent"), ("$.GroupCode", "required", "absent")]
+    assert [tuple(v) for v in got[3]["violations"]] == [
+        ("$.SKU", "string|null", "number"), ("$.GroupCode", "required", "absent")]
