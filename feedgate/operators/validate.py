@@ -37,7 +37,7 @@ MISSING_PATH = "missing_path"
 MALFORMED = "malformed"
 NO_CONTRACT = "no_contract"
 STATUSES = (VALID, INVALID, MISSING_PATH, MALFORMED)
-# Statuses the original jobs treat as fatal: they cannot even be unwrapped.
+# Statuses that make strict mode fail the job: such messages cannot even be unwrapped.
 FATAL_STATUSES = (MALFORMED, MISSING_PATH)
 
 VIOLATION_TYPE = T.ArrayType(T.StructType([
