@@ -111,12 +111,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
     The root is ``spark.checkpoint.dir`` (the shared folder a cluster
     names).  Only a local-mode session without one gets its own temporary
-    root, set on the session so later calls share it.
+    root, set as the context's checkpoint folder so later calls share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
         root = tempfile.mkdtemp(prefix="feedgate-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

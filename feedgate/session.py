@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every feedgate job wants.  The last repeated JSON key must win, as
-# in the producers' JSON libraries; windows and reports are in UTC.
+# Settings every feedgate job needs: the last repeated JSON key must win, as
+# in the producers' JSON libraries.  (Windows are computed on microseconds
+# since the epoch, so no job depends on the session time zone.)
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 # Settings recommended for large runs: adaptive execution re-plans joins,
 # coalesces small shuffle partitions and splits skewed ones at run time.
 RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -43,20 +44,3 @@ def build_session(app_name: str = "feedgate", master: str | None = None,
     for key, value in {**RECOMMENDED_CONF, **REQUIRED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables.
-
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    There is no fallback: on a cluster a machine-local folder would lose
-    progress when an executor or the driver moves.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(HDFS, S3, ...) that every executor can reach")
-    return root.rstrip("/")
