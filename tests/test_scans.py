@@ -32,3 +32,26 @@ def test_decayed_sum_matches_the_recursion(spark):
         acc = (acc * d ** (s - prev) if prev is not None else 0.0) + w
         prev = s
         assert math.isclose(got[s], acc, rel_tol=1e-9), s
+
+
+def test_latest_histogram_threshold_matches_a_plain_top_k(spark):
+    import datetime as dt
+
+    from feedgate.operators.metrics import latest_histogram
+    from feedgate.sources.logs import LOG_SCHEMA
+
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 3, 2, 6)
+    rows = [("t", rng.randrange(4), i, t0 + dt.timedelta(seconds=rng.randrange(7200),
+                                                         microseconds=rng.randrange(10**6)),
+             0, None, None) for i in range(3000)]
+    rows += rows[:50]   # landing copies
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    for k in (1, 100, 2999, 5000):
+        got = latest_histogram(log, k, bucket_seconds=60).first()
+        distinct = {(r[1], r[2]): r[3] for r in rows}
+        top = sorted(distinct.items(), key=lambda kv: (kv[1], kv[0][0], kv[0][1]), reverse=True)[:k]
+        want = sorted(spark.createDataFrame([(v,) for _, v in top], "ts timestamp")
+                      .selectExpr("unix_millis(ts) AS ms").toPandas()["ms"])
+        assert got["n"] == len(want)
+        assert got["min_ms"] == want[0] and got["max_ms"] == want[-1]
