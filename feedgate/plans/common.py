@@ -71,6 +71,14 @@ def checked_logs(spark: SparkSession, base_dir: str, keep: list[str],
     return out
 
 
+def receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recorded HTTP responses, one row per request.
+
+    Rows logged twice are identical, so a hash ``distinct`` keeps one.
+    """
+    return read_table(spark, base_dir, "post_receipts").distinct()
+
+
 def docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "schema_docs")
 

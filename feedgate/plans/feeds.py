@@ -13,8 +13,6 @@ as checkpointed streams.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,11 +146,6 @@ def batch_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(F.octet_length("body")).cast("bigint").alias("max_body_bytes"))
 
 
-def receipts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recorded HTTP responses, one row per request (logged copies collapsed)."""
-    return C.read_table(spark, base_dir, "post_receipts").dropDuplicates(["request_id"])
-
-
 def unacknowledged(batches: DataFrame, receipt_rows: DataFrame) -> DataFrame:
     """Batches that no receipt acknowledged with status 200.
 
@@ -173,15 +166,7 @@ def unacknowledged(batches: DataFrame, receipt_rows: DataFrame) -> DataFrame:
 
 def unacknowledged_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-second related-item batches to re-post: none got status 200."""
-    return unacknowledged(related_item_batch_post(spark, base_dir), receipts(spark, base_dir))
-
-
-def batches_from_records(records: DataFrame, ts: str = "arrival_ts",
-                         size_seconds: float = RELATED_WINDOW_SECONDS,
-                         order: Sequence[str] = ("seq",)) -> DataFrame:
-    """Batch an already-validated record feed (``record_json`` plus an
-    arrival timestamp and order key) into one JSON array per window."""
-    return B.window_batches(records, ts, size_seconds, list(order))
+    return unacknowledged(related_item_batch_post(spark, base_dir), C.receipts(spark, base_dir))
 
 
 # ------------------------------------------------------ message frames

@@ -99,13 +99,9 @@ def arrival_percentiles_approx(spark: SparkSession, base_dir: str,
 
 # ------------------------------------------------------- HTTP receipts
 
-def _receipts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.read_table(spark, base_dir, "post_receipts").dropDuplicates(["request_id"])
-
-
 def delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Endpoint responses by status; only 200 counts as success."""
-    return _receipts(spark, base_dir).groupBy("http_status").agg(
+    return C.receipts(spark, base_dir).groupBy("http_status").agg(
         F.count(F.lit(1)).alias("n_requests")).select(
         "http_status", F.coalesce(F.col("http_status") == 200, F.lit(False)).alias("ok"),
         "n_requests")
@@ -113,7 +109,7 @@ def delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delivery_latency_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Endpoint response times per endpoint and status class."""
-    r = _receipts(spark, base_dir).withColumn("status_class", M.status_class(F.col("http_status")))
+    r = C.receipts(spark, base_dir).withColumn("status_class", M.status_class(F.col("http_status")))
     return r.groupBy("endpoint", "status_class").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.percentile("latency_ms", 0.5).alias("p50_ms"),
