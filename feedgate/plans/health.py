@@ -24,10 +24,13 @@ def _checked_all(spark: SparkSession, base_dir: str, keep=None) -> DataFrame:
 
 
 def _per_contract(spark: SparkSession, base_dir: str, build) -> DataFrame:
+    """Run ``build`` on the messages of each active contract's topic, wherever
+    they are stored; the topic filter reaches every scan, so tables of other
+    topics are skipped by row-group statistics."""
     frames = []
     for c in C.active_contracts(spark, base_dir):
-        log = C.log(spark, base_dir, C.LOG_OF_CONTRACT.get(c.name, c.name))
-        frames.append(build(V.check(log.filter(F.col("topic") == c.topic), c, keep=IDENTITY), c))
+        logs = C.all_logs(spark, base_dir).filter(F.col("topic") == c.topic)
+        frames.append(build(V.check(logs, c, keep=IDENTITY), c))
     return P.union_all(frames)
 
 
