@@ -71,8 +71,7 @@ def lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def producer_retry_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact repeats of earlier messages of the same partition, per topic."""
-    checked = _checked_all(spark, base_dir, [*IDENTITY, "log_ts", "msg_key", "msg_value"])
-    return P.producer_retries(checked)
+    return P.producer_retries(C.all_logs(spark, base_dir), C.active_contracts(spark, base_dir))
 
 
 # ----------------------------------------------------------- item metrics
