@@ -5,12 +5,14 @@ group contract (strings only, null rejected), the related-item contract
 (strings or null) and the item contract (strings or null, keyed by SAP#).
 """
 
+import datetime as dt
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedgate.operators import validate as V
+from feedgate.sources.logs import LOG_SCHEMA
 from tests.helpers import STRING, contract
 
 GROUP = contract("group", ["MaterialNumber", "GroupCode", "SAP#", "GroupTitle", "ProductTitle",
@@ -129,3 +131,23 @@ def test_required_keys_are_enforced(spark):
         ("$.SKU", "required", "absent"), ("$.GroupCode", "required", "absent")]
     assert [tuple(v) for v in got[3]["violations"]] == [
         ("$.SKU", "string|null", "number"), ("$.GroupCode", "required", "absent")]
+
+
+def test_one_frame_with_several_topics(spark):
+    # made-up messages of three topics in one frame, one topic without a contract
+    t = dt.datetime(2026, 1, 1)
+    rows = [("group.topic", 0, 0, t, 0, None, bytearray(b'{"payload":{"GroupCode":null}}')),
+            ("related_item.topic", 0, 0, t, 0, None, bytearray(b'{"payload":{"GroupCode":null}}')),
+            ("other.topic", 0, 0, t, 0, None, bytearray(b'{"payload":{}}')),
+            (None, 0, 1, t, 0, None, bytearray(b'{"payload":{}}')),
+            ("group.topic", 0, 1, t, 0, None, bytearray(b'{"payload":{"SAP#":"1"}}'))]
+    df = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = {(r["topic"], r["kafka_offset"]): (r["contract"], r["status"], len(r["violations"]))
+           for r in V.check_by_topic(df, [GROUP, RELATED], keep=["topic", "kafka_offset"]).collect()}
+    assert got == {
+        ("group.topic", 0): ("group", "invalid", 1),
+        ("related_item.topic", 0): ("related_item", "valid", 0),
+        ("other.topic", 0): (None, "no_contract", 0),
+        (None, 1): (None, "no_contract", 0),
+        ("group.topic", 1): ("group", "valid", 0),
+    }
