@@ -45,7 +45,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(words: list[str], counts: np.ndarray, epochs: int = 12, batch: int = 2048,
+def train(words: list[str], counts: np.ndarray, epochs: int = 6, batch: int = 2048,
           rate: float = 0.3, seed: int = 0) -> np.ndarray:
     """Fit ``counts[word, label]`` and return the label scores of every bucket.
 

@@ -14,9 +14,7 @@ not learned from.  Without both labels to learn from, every score is 0.
 
 from __future__ import annotations
 
-import heapq
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -52,13 +50,13 @@ class ToxicityModel:
 def _worst(texts: list[list[str]], known: WordScores) -> np.ndarray:
     """Log-odds of the most toxic words of each text; a repeated word counts again."""
     known.learn(texts)
-    odds = (known.scores[:, 1] - known.scores[:, 0]).tolist()
-    number, out = known.number, np.full((len(texts), WORST), FLOOR)
+    odds, find = known.scores[:, 1] - known.scores[:, 0], known.number.__getitem__
+    out = np.full((len(texts), WORST), FLOOR)
     for row, words in enumerate(texts):
-        counts = Counter(words)
-        top = heapq.nlargest(WORST, ((odds[number[w]], w) for w in counts))
-        values = [v for v, w in top for _ in range(min(WORST, counts[w]))][:WORST]
-        out[row, :len(values)] = np.maximum(values, FLOOR)
+        values = odds[np.fromiter(map(find, words), np.int64, len(words))]
+        if len(values) > WORST:
+            values = np.partition(values, -WORST)[-WORST:]
+        out[row, :len(values)] = np.maximum(np.sort(values)[::-1], FLOOR)
     return out
 
 
