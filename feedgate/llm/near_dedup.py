@@ -101,7 +101,8 @@ def clusters(classes: DataFrame) -> DataFrame:
     """Components of classes that share a table: ``node`` and ``component``."""
     keys = F.expr(f"""flatten(transform(sequence(0, {HALVES - 1}), i -> transform(
         sequence({HALVES}, {2 * HALVES - 1}), j -> xxhash64(i, j, halves[i], halves[j]))))""")
-    keyed = classes.select("doc_id", F.explode(keys).alias("key"))
+    # Dealt by key once: the sums and the join below read the same shuffle.
+    keyed = classes.select("doc_id", F.explode(keys).alias("key")).repartition("key")
     shared = (keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("key", "low"))
     return connected_components(keyed.join(shared, "key").where("doc_id <> low")
