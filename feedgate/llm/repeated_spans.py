@@ -124,40 +124,50 @@ class SuffixIndex:
     def add(self, suffixes: DataFrame) -> DataFrame:
         """Index a batch; returns its suffixes that occur twice, in the batch or
         together with an existing level."""
+        self._merge_equal_levels()
         new = stored(suffixes.groupBy("suffix").agg(F.count("*").alias("n")).sortWithinPartitions("suffix"), "suffixes")
         seen = new.where("n > 1").select("suffix")
         for _, level in self.levels:
             seen = seen.union(new.select("suffix").join(level.select("suffix"), "suffix"))
-        size = 1
-        while self.levels and self.levels[-1][0] == size:
-            _, level = self.levels.pop()
-            new, size = new.union(level).groupBy("suffix").agg(F.sum("n").alias("n")), 2 * size
-        if size > 1:
-            new = stored(new.sortWithinPartitions("suffix"), "suffixes")
-        self.levels.append((size, new))
+        self.levels.append((1, new))
         return seen
 
+    def _merge_equal_levels(self) -> None:
+        """Done before a batch arrives, so the last batches are not merged for nothing."""
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, new), (_, old) = self.levels.pop(), self.levels.pop()
+            both = new.union(old).groupBy("suffix").agg(F.sum("n").alias("n")).sortWithinPartitions("suffix")
+            self.levels.append((2 * size, stored(both, "suffixes")))
+
 
 def _compare(regions_with_text: DataFrame, length: int) -> DataFrame:
     """Runs of repeated strings (``row``, ``first``, ``last``) among regions whose
     surroundings differ."""
-    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["suffix", "part", "row", "first", "data", "at", "value"]
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for row, text, found in zip(batch["row"], batch["text"], batch["regions"]):
-                hasher = Hasher(text.encode("utf-8", "replace"))
+                data, hasher = text.encode("utf-8", "replace"), None
                 for region in found:
-                    at = np.arange(region["first"], region["last"] + 1)
+                    suffix, parts, first, last = (region[k] for k in ("suffix", "parts", "first", "last"))
+                    if parts == 1:          # the bytes are shorter than the hashes of all strings
+                        out.append((suffix, 0, row, first, data[first:last + length], None, None))
+                        continue
+                    hasher = hasher or Hasher(data)
+                    at = np.arange(first, last + 1)
                     value = hasher.of(at, at + length)
-                    part = (value % np.uint64(region["parts"])).astype(int)
-                    out += [(region["suffix"], k, row, at[part == k], value[part == k].view(np.int64))
-                            for k in (range(region["parts"]) if region["parts"] > 1 else [0])]
+                    part = (value % np.uint64(parts)).astype(int)
+                    out += [(suffix, k, row, first, None, at[part == k], value[part == k].view(np.int64))
+                            for k in np.unique(part)]
                 if len(out) > 5_000:
-                    yield pd.DataFrame(out, columns=["suffix", "part", "row", "at", "value"])
+                    yield pd.DataFrame(out, columns=names)
                     out = []
-            yield pd.DataFrame(out, columns=["suffix", "part", "row", "at", "value"])
+            yield pd.DataFrame(out, columns=names)
 
-    dealt = (regions_with_text.mapInPandas(hashes, "suffix long, part int, row binary, at array<int>, value array<long>")
+    dealt = (regions_with_text.mapInPandas(send, "suffix long, part int, row binary, first int, data binary, "
+                                                 "at array<int>, value array<long>")
              .repartition("suffix", "part").sortWithinPartitions("suffix", "part"))
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,11 +187,14 @@ def _compare(regions_with_text: DataFrame, length: int) -> DataFrame:
                 held.clear()
 
         for batch in batches:
-            for suffix, part, *rest in batch.itertuples(index=False, name=None):
+            for suffix, part, row, first, data, at, value in batch.itertuples(index=False, name=None):
                 if (suffix, part) != key:
                     finish()
                     key = (suffix, part)
-                held.append(rest)
+                if data is not None:
+                    starts = np.arange(len(data) - length + 1)
+                    at, value = starts + first, Hasher(data).of(starts, starts + length).view(np.int64)
+                held.append((row, at, value))
             yield pd.DataFrame(out, columns=["row", "first", "last"])
             out.clear()
         finish()
@@ -207,7 +220,8 @@ def repeated_strings(docs: DataFrame, length: int = MIN_BYTES, batches: int = BA
         "parts", F.ceil(F.col("kinds") / REGIONS_PER_TASK).cast("int"))
     open_regions = (same.drop("twice").join(mixed.select("suffix", "parts"), "suffix")
                     .groupBy("one.row").agg(F.collect_list(F.struct("suffix", "parts", "one.first", "one.last")).alias("regions")))
-    compared = _compare(docs.join(open_regions, "row").select("row", "text", "regions"), length)
+    # All columns of the documents, as in the last join, so that both read one shuffle.
+    compared = _compare(docs.join(open_regions, "row").select(*docs.columns, "regions"), length)
     whole = known.join(same.where("n > 1").select("suffix", "around"), ["suffix", "around"]).select("row", "first", "last")
     return whole.union(compared)
 
@@ -216,7 +230,8 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, batches: int = BATC
     """One row per row of ``docs``: sizes, removed runs and the bytes that remain."""
     # A row is known by its id and a hash of its text.
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("row", F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text")))))
+    row = F.unhex(F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text"))))
+    keyed = keyed.withColumn("row", F.coalesce(row, F.lit(b"")))
     runs = repeated_strings(keyed, length, batches).groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("first", "last"))).alias("runs"))
 
@@ -235,7 +250,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES, batches: int = BATC
             yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return keyed.join(runs, "row", "left").select("doc_id", "text", "runs").mapInPandas(
+    return keyed.join(runs, "row", "left").select(*keyed.columns, "runs").mapInPandas(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
