@@ -15,7 +15,7 @@ not learned from.  Without both labels to learn from, every score is 0.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feedgate.llm.labelled_words import sampled, word_counts
 from feedgate.llm.subwords import WordScores, train
-from feedgate.llm.tables import table
+from feedgate.llm.tables import stored, table
 
 TRAINING_DOCUMENTS = 16_000     # about so many labelled documents are learned from
 TRAINING_WORDS = 80_000         # the most frequent words of those
@@ -98,22 +98,28 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     return ToxicityModel(scores, _logistic(np.stack(held["odds"]), held["label"].to_numpy()))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``score`` of every row: the probability that its text is toxic."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def chance_of_toxic(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]:
+    """A column function: the probability that a text is toxic."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def chance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = shared.value
         known = None if model.scores is None else WordScores(model.scores)
-        for batch in batches:
-            chance = np.zeros(len(batch))
-            if known is not None and len(batch):
-                odds = _worst([words_of(t) for t in batch["text"]], known)
-                chance = 1 / (1 + np.exp(-np.clip(model.weights[0] + odds @ model.weights[1:], -30, 30)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": chance})
+        for texts in batches:
+            if known is None or not len(texts):
+                yield pd.Series(np.zeros(len(texts)))
+            else:
+                odds = _worst([words_of(t) for t in texts], known)
+                yield pd.Series(1 / (1 + np.exp(-np.clip(
+                    model.weights[0] + odds @ model.weights[1:], -30, 30))))
+
+    return chance
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+
+def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id`` and ``score`` of every row."""
+    return docs.select("doc_id", chance_of_toxic(docs.sparkSession, model)("text").alias("score"))
 
 
 def _held_out() -> Column:
@@ -121,9 +127,14 @@ def _held_out() -> Column:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a toxicity label, without those held out for tests."""
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return docs.where(~_held_out()).select("doc_id", "text").join(known, "doc_id")
+    """A sample of the documents with a toxicity label, large enough to learn from,
+    without those held out for tests.
+
+    Labels are sampled first: few enough to broadcast, so that no text is shuffled.
+    """
+    known = labels.where("toxic IS NOT NULL").where(~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    wanted = sampled(known, TRAINING_DOCUMENTS + CALIBRATION_DOCUMENTS)
+    return stored(docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id"), "labelled-documents")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,5 +146,5 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score below one half."""
-    toxic = score(docs, fit(labelled_documents(docs, labels))).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    chance = chance_of_toxic(docs.sparkSession, fit(labelled_documents(docs, labels)))
+    return docs.where(chance("text") < 0.5)
