@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedgate.llm.labelled_words import sampled, word_counts
 from feedgate.llm.subwords import WordScores, softmax, train
-from feedgate.llm.tables import table
+from feedgate.llm.tables import stored, table
 
 UNKNOWN = "und"
 TRAINING_DOCUMENTS = 6_000      # about so many labelled documents are learned from
@@ -56,7 +56,8 @@ def _averages(texts: list[list[str]], known: WordScores) -> np.ndarray:
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from rows with ``doc_id``, ``text`` and ``label``."""
     labelled = labelled.where("text IS NOT NULL AND label IS NOT NULL")
-    calibration = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5)) == 0
+    labelled = stored(sampled(labelled, TRAINING_DOCUMENTS + CALIBRATION_DOCUMENTS), "labelled-documents")
+    calibration = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(3)) == 0
     labels, words, counts = word_counts(sampled(labelled.where(~calibration), TRAINING_DOCUMENTS),
                                         words_of, TRAINING_WORDS)
     if not labels:
