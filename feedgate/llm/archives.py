@@ -97,7 +97,7 @@ def write_archive(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_BY
     # A text line that ends with a blank line is exactly a record.
     (rows.mapInPandas(build, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[dict]:
@@ -122,7 +122,8 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[dict]:
                "total": int(fields.get("warc-segment-total-length", -1))}
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, segmented: bool | None = None) -> DataFrame:
+    """All records, or only those that are (or are not) a segment of a longer one."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in RECORD.split(", ")]
         for batch in batches:
@@ -130,6 +131,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 some, size = [], 0
                 with gzip.open(io.BytesIO(content)) as stream:
                     for record in parse_records(io.BufferedReader(stream, 1 << 20)):
+                        if segmented is not None and segmented != (record["segment"] > 0):
+                            continue
                         some.append(record)
                         size += len(record["block"])
                         if size > 8 << 20:
@@ -159,27 +162,25 @@ def unchunk(block: bytes) -> bytes:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """One row per response or revisit: ``page_id``, ``type``, ``refers_to``, the
     ``payload`` of responses, and the ``digest`` and ``length`` that a record states."""
-    records = read_records(spark, folder)
-    first = records.where("type <> 'continuation'")
-    # Segments of one payload; a set, so that a repeated row does not double them.
-    rest = (records.where("type = 'continuation'").groupBy("origin")
-            .agg(F.array_sort(F.collect_set(F.struct("segment", "total", "block"))).alias("parts"))
-            .select(F.col("origin").alias("id"), "parts"))
-    split = first.where("segment = 1").drop("origin", "total").join(rest, "id", "left").select(
-        "type", "id", "refers_to", "digest", "segment", "block", "parts")
-    whole = first.where("segment <> 1").select(
-        "type", "id", "refers_to", "digest", "segment", "block",
-        F.lit(None).cast(rest.schema["parts"].dataType).alias("parts"))
+    whole = read_records(spark, folder, segmented=False).withColumn("parts", F.expr(
+        "cast(NULL AS array<struct<segment:int,total:bigint,block:binary>>)"))
+    # Segments are a set, so that a page listed twice does not double its payload.
+    first = F.when(F.col("segment") == 1, F.struct("type", "refers_to", "digest"))
+    split = (read_records(spark, folder, segmented=True)
+             .groupBy(F.coalesce("origin", "id").alias("id"))
+             .agg(F.max(first).alias("first"), F.count(first).alias("times"),
+                  F.array_sort(F.collect_set(F.struct("segment", "total", "block"))).alias("parts"))
+             .select("id", "first.*", F.lit(None).cast("binary").alias("block"), "parts",
+                     F.explode(F.expr("array_repeat(0, greatest(1, cast(times AS int)))"))).drop("col"))
+    columns = ["id", "type", "refers_to", "digest", "block", "parts"]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             payloads, lengths = [], []
-            for kind, record_id, segment, block, parts in zip(*(batch[c] for c in (
-                    "type", "id", "segment", "block", "parts"))):
-                if segment == 1:
-                    parts = [] if parts is None else list(parts)
-                    numbers, block = [p["segment"] for p in parts], block + b"".join(p["block"] for p in parts)
-                    if numbers != list(range(2, 2 + len(parts))) or not parts or parts[-1]["total"] != len(block):
+            for kind, record_id, block, parts in zip(*(batch[c] for c in ("type", "id", "block", "parts"))):
+                if parts is not None:
+                    numbers, block = [p["segment"] for p in parts], b"".join(p["block"] for p in parts)
+                    if numbers != list(range(1, 1 + len(parts))) or parts[-1]["total"] != len(block):
                         raise ValueError(f"segments of {record_id} are missing or do not add up")
                 stated = re.search(rb"(?i)content-length: *(\d+)", block.partition(b"\r\n\r\n")[0])
                 payloads.append(unchunk(block) if kind == "response" else None)
@@ -187,7 +188,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
             yield pd.DataFrame({"id": batch["id"], "type": batch["type"], "refers_to": batch["refers_to"],
                                 "digest": batch["digest"], "payload": payloads, "length": pd.array(lengths, "Int64")})
 
-    out = whole.unionByName(split).mapInPandas(
+    out = whole.select(columns).union(split.select(columns)).mapInPandas(
         decode, "id string, type string, refers_to string, digest string, "
                 "payload binary, length long")
     page = lambda c: F.nullif(F.substring_index(c, ":", -1), F.lit("")).alias(c)
