@@ -25,8 +25,9 @@ from feedgate.functions import json as J
 SUPPORTED_KEYWORDS = ("$schema", "title", "description", "type", "properties",
                       "required", "javaName")
 
-# Upper bound on compiled field rows brought to the driver.
-MAX_CONTRACT_FIELDS = 10_000
+# Those a single field may use.  Rules inside a field are not checked, so a
+# contract that has any is refused.
+FIELD_KEYWORDS = ("title", "description", "type", "javaName")
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,8 @@ class Contract:
         return [f.name for f in self.fields]
 
 
-def _unsupported(keys: F.Column) -> F.Column:
-    allowed = F.array(*[F.lit(k) for k in SUPPORTED_KEYWORDS])
+def _unsupported(keys: F.Column, supported: tuple[str, ...] = SUPPORTED_KEYWORDS) -> F.Column:
+    allowed = F.array(*[F.lit(k) for k in supported])
     return F.filter(keys, lambda k: ~F.array_contains(allowed, k))
 
 
@@ -72,6 +73,10 @@ def _checked_docs(schema_docs: DataFrame) -> DataFrame:
         F.col("_doc").isNull(),
         F.raise_error(F.concat(F.lit("contract document is not JSON: "), F.col("contract"),
                                F.lit(" v"), F.col("version").cast("string"))),
+    ).when(
+        F.coalesce(F.try_variant_get("_doc", "$.type", "string"), F.lit("object")) != "object",
+        F.raise_error(F.concat(F.lit("contract "), F.col("contract"),
+                               F.lit(" does not describe an object"))),
     ).when(
         bad != "",
         F.raise_error(F.concat(F.lit("contract "), F.col("contract"), F.lit(" v"),
@@ -104,7 +109,7 @@ def _field_rows(schema_docs: DataFrame, outer: bool = False) -> DataFrame:
         J.json_type(type_node) == "string",
         F.array(F.try_variant_get(type_node, "$", "string")),
     ).otherwise(F.try_variant_get(type_node, "$", "array<string>"))
-    bad = F.array_join(_unsupported(F.json_object_keys("_prop_text")), ",")
+    bad = F.array_join(_unsupported(F.json_object_keys("_prop_text"), FIELD_KEYWORDS), ",")
     refuse = F.when(
         bad != "",
         F.raise_error(F.concat(F.lit("contract "), F.col("contract"), F.lit(" field "),
@@ -140,9 +145,7 @@ def load_contracts(schema_docs: DataFrame, contract: str | None = None,
     """Compile contracts and bring them to the driver as ``Contract`` objects.
 
     With no version, the contract(s) in ``state`` are taken.  One small job
-    compiles them; its rows are bounded by ``MAX_CONTRACT_FIELDS``, since
-    contracts are configuration and a larger table means something is
-    wrong.
+    compiles them, one row per declared field.
     """
     docs = schema_docs
     if contract is not None:
@@ -151,9 +154,7 @@ def load_contracts(schema_docs: DataFrame, contract: str | None = None,
         docs = docs.filter(F.col("version") == version)
     elif state is not None:
         docs = docs.filter(F.col("state") == state)
-    rows = _field_rows(docs, outer=True).limit(MAX_CONTRACT_FIELDS + 1).collect()
-    if len(rows) > MAX_CONTRACT_FIELDS:
-        raise ValueError("schema_docs holds more contract rows than a contract table should")
+    rows = _field_rows(docs, outer=True).toLocalIterator()
     by_doc: dict[tuple[str, int], list] = {}
     for r in rows:
         by_doc.setdefault((r["contract"], r["version"]), []).append(r)

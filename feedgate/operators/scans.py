@@ -11,6 +11,7 @@ is scanned per partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,28 +56,28 @@ def decayed_sum(df: DataFrame, step: str, weight: Column, decay_per_step: float,
     """Add ``out`` = sum over rows with ``step' <= step`` of
     ``weight' * decay ** (step - step')``, for an integer ``step`` unique per row.
 
-    Rows are cut into blocks of ``block`` steps.  Each row also goes, as a
-    carry row, into the next block, so one window per block sees its own
-    rows and the previous block's: no join and no second pass.  Weights
-    are rebased to the block start, so no power overflows
-    (``decay ** -block`` stays finite).  Blocks further back contribute
-    less than ``decay ** block`` of their total, below double precision for
-    the decays used here, so they are left out.
+    Rows are cut into blocks of ``block`` steps.  One window per block sums its
+    own rows, with weights rebased to the block start so that no power overflows
+    (``decay ** -block`` stays finite).  The decayed total of all earlier blocks
+    comes from a summary of one row per block, joined back on the block.
     """
-    import math
-
     ln_d = math.log(decay_per_step)
     if not (decay_per_step < 1 and -ln_d * block < 700):
         raise ValueError("block too long for this decay")
     own = F.floor(F.col(step) / F.lit(block)).cast("bigint")
-    rows = df.withColumn("_w", weight).withColumn("_own", own).select(
-        "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_carry"))
-    rows = rows.withColumn("_blk", F.col("_own") + F.col("_carry"))
-    base = F.col("_blk") * F.lit(block)
-    # weight * d^(base - step'): at most d^-block for own rows, <= 1 for carry rows
-    rows = rows.withColumn("_scaled", F.col("_w") * F.exp(F.lit(-ln_d) * (F.col(step) - base)))
-    w = Window.partitionBy("_blk").orderBy(F.col("_carry").desc(), F.col(step)) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    summed = rows.withColumn("_s", F.sum("_scaled").over(w)).filter(F.col("_carry") == 0)
-    value = F.col("_s") * F.exp(F.lit(ln_d) * (F.col(step) - base))
-    return summed.withColumn(out, value).drop("_w", "_own", "_carry", "_blk", "_scaled", "_s")
+    rows = df.withColumn("_w", weight).withColumn("_blk", own)
+    since_start = F.col(step) - F.col("_blk") * F.lit(block)
+    scaled = F.col("_w") * F.exp(F.lit(-ln_d) * since_start)
+    upto = Window.partitionBy("_blk").orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.withColumn("_own", F.sum(scaled).over(upto) * F.exp(F.lit(ln_d) * since_start))
+    # Totals as of the end of each block, carried to the start of later ones.
+    totals = rows.groupBy("_blk").agg(
+        F.sum(F.col("_w") * F.exp(F.lit(ln_d) * (F.lit(block) - since_start))).alias("total"))
+    earlier = F.collect_list(F.struct("_blk", "total")).over(
+        Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
+    carry = totals.select("_blk", earlier.alias("_earlier")).select("_blk", F.aggregate(
+        "_earlier", F.lit(0.0), lambda acc, b: acc + b["total"] * F.exp(
+            F.lit(ln_d * block) * (F.col("_blk") - b["_blk"] - 1))).alias("_carry"))
+    value = F.col("_own") + F.coalesce("_carry", F.lit(0.0)) * F.exp(F.lit(ln_d) * since_start)
+    return (summed.join(carry, "_blk", "left").withColumn(out, value)
+            .select(*df.columns, out))

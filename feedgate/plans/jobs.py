@@ -14,6 +14,7 @@ the console received.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -69,6 +70,18 @@ def deliver(df: DataFrame, column: str, out: Outputs) -> None:
         D.fan_out(df, sinks)
 
 
+def _store_rejects(checked: DataFrame, out: Outputs) -> None:
+    """One new folder per run, so a run that is repeated adds no copies to another's."""
+    reject_rows(checked).write.parquet(f"{out.quarantine.rstrip('/')}/run={uuid.uuid4().hex[:12]}")
+
+
+def _written(records: DataFrame) -> DataFrame:
+    """The job's records, written once: what is delivered is what is returned."""
+    path = C.work_dir(records.sparkSession, "records")
+    records.write.parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path)
+
+
 def _checked(log: DataFrame, contract: Contract) -> DataFrame:
     return V.check(log, contract, keep=[*IDENTITY, "log_ts"], keep_text=True) \
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -79,8 +92,8 @@ def run_group_job(log: DataFrame, contract: Contract, out: Outputs) -> DataFrame
     checked = _checked(log, contract)
     try:
         if out.quarantine:
-            reject_rows(checked).write.mode("append").parquet(out.quarantine)
-        records = distinct_messages(V.valid_records(checked, contract, [*IDENTITY, "log_ts"]))
+            _store_rejects(checked, out)
+        records = _written(distinct_messages(V.valid_records(checked, contract, [*IDENTITY, "log_ts"])))
         deliver(records, "record_json", out)
         return records
     finally:
@@ -94,16 +107,16 @@ def run_item_job(log: DataFrame, contract: Contract, out: Outputs,
     checked = _checked(log, contract)
     try:
         if out.quarantine:
-            reject_rows(checked).write.mode("append").parquet(out.quarantine)
+            _store_rejects(checked, out)
         if out.metrics:
             msgs = checked.select(*IDENTITY, "log_ts")
             M.record_count(msgs).write.mode("overwrite").parquet(f"{out.metrics}/record_count")
             M.latest_histogram(msgs).write.mode("overwrite").parquet(f"{out.metrics}/histogram")
             M.throughput(msgs).write.mode("overwrite").parquet(f"{out.metrics}/meter")
         recs = V.valid_records(checked, contract, [*IDENTITY, "log_ts"])
-        records = distinct_messages(recs.select(
+        records = _written(distinct_messages(recs.select(
             B.window_start("log_ts", size_seconds).alias("window_start"), *IDENTITY,
-            "record_json"))
+            "record_json")))
         deliver(records, "record_json", out)
         return records
     finally:
@@ -115,16 +128,44 @@ def run_related_item_job(log: DataFrame, contract: Contract, out: Outputs) -> Da
     checked = _checked(log, contract)
     try:
         if out.quarantine:
-            reject_rows(checked).write.mode("append").parquet(out.quarantine)
+            _store_rejects(checked, out)
         recs = V.valid_records(checked, contract, [*IDENTITY, "log_ts"])
-        batches = B.window_batches(recs, "log_ts", feeds.RELATED_WINDOW_SECONDS,
-                                   feeds.ARRIVAL_ORDER, collapse_copies=True)
+        batches = _written(B.window_batches(recs, "log_ts", feeds.RELATED_WINDOW_SECONDS,
+                                            feeds.ARRIVAL_ORDER, collapse_copies=True))
         deliver(batches, "body", out)
         return batches
     finally:
         checked.unpersist()
 
 
+# ------------------------------------------------ whole jobs over stored logs
+
+def group_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group job with recorded outputs; returns the records it delivered."""
+    folder = C.work_dir(spark, "group-feed")
+    return run_group_job(C.log(spark, base_dir, "group_log"), C.contract(spark, base_dir, "group"), Outputs(
+        queue_url=f"{RECORD_SCHEME}{folder}/queue", queue=GROUP_QUEUE, console=True,
+        console_tee=f"{folder}/console", quarantine=f"{folder}/rejects"))
+
+
+def item_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The item job with recorded outputs; returns the records it delivered."""
+    folder = C.work_dir(spark, "item-feed")
+    return run_item_job(C.log(spark, base_dir, "item_log"), C.contract(spark, base_dir, "item"), Outputs(
+        queue_url=f"{RECORD_SCHEME}{folder}/queue", queue=ITEM_QUEUE, quarantine=f"{folder}/rejects",
+        metrics=f"{folder}/metrics"))
+
+
+def related_item_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The related-item job with recorded outputs; returns the batches it posted."""
+    folder = C.work_dir(spark, "related-feed")
+    return run_related_item_job(
+        C.log(spark, base_dir, "related_log"), C.contract(spark, base_dir, "related_item"), Outputs(
+            endpoint=RELATED_ENDPOINT, record_requests=f"{RECORD_SCHEME}{folder}/requests",
+            receipts=f"{folder}/receipts", console=True, console_tee=f"{folder}/console",
+            quarantine=f"{folder}/rejects"))
+
+
 # -------------------------------------------------------- delivery queries
 
 def queue_delivery(spark: SparkSession, base_dir: str, queue: str = GROUP_QUEUE) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import socket
 import time
 import urllib.error
@@ -32,7 +33,11 @@ def record_folder(address: str) -> str:
 
 
 def _task_file(folder: str, prefix: str) -> str:
-    """A fresh file name for this task attempt inside ``folder``."""
+    """A fresh file name for this task attempt inside ``folder``, a path or a
+    ``file:`` address."""
+    folder = re.sub(r"^file:(//)?", "", folder)
+    if re.match(r"[a-z0-9]+:", folder):
+        raise ValueError(f"recordings need a mounted folder, not {folder}")
     try:
         from pyspark import TaskContext
 
@@ -167,7 +172,9 @@ class StompQueueTransport:
                 .replace("\r", "\\r"))
 
     def _send_frame(self, command: str, headers: dict[str, str], body: bytes) -> None:
-        head = command + "\n" + "".join(f"{self._escape(k)}:{self._escape(v)}\n"
+        # STOMP 1.2 forbids escaping in CONNECT frames.
+        escape = str if command == "CONNECT" else self._escape
+        head = command + "\n" + "".join(f"{escape(k)}:{escape(v)}\n"
                                         for k, v in headers.items()) + "\n"
         self._sock.sendall(head.encode("utf-8") + body + b"\x00")
 
@@ -187,7 +194,9 @@ class StompQueueTransport:
     def close(self) -> None:
         try:
             self._send_frame("DISCONNECT", {"receipt": "bye"}, b"")
-            self._read_frame()
+            reply = self._read_frame()
+            if not (reply.startswith(b"RECEIPT\n") and b"\nreceipt-id:bye\n" in reply):
+                raise ConnectionError(f"STOMP broker did not take every message: {reply[:200]!r}")
         finally:
             self._sock.close()
 

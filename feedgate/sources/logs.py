@@ -36,24 +36,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_log(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read a landed topic log with its declared schema (no inference).
 
     Parquet splits by row group, so a small log written as one row group
-    scans in a single task however many cores there are.  When the scan
-    has fewer partitions than ``min_partitions`` (default: the cluster's
-    default parallelism) its rows are spread round-robin first.  A large
-    log already has at least that many splits and is read as it is, with
-    no extra shuffle.
+    scans in a single task however many cores there are.  ``partitions``, or
+    the session setting ``feedgate.log.partitions``, spreads the rows of such
+    logs; without either a log is read as it is, with no shuffle.
     """
     df = spark.read.schema(LOG_SCHEMA).parquet(path)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if _scan_partitions(df, path) < want:
-        df = df.repartition(want)
-    return df
-
-
-_SPLITS: dict[tuple, int] = {}
+    wanted = partitions or spark.conf.get("feedgate.log.partitions", None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def path_fingerprint(path: str) -> tuple | None:
@@ -67,18 +60,6 @@ def path_fingerprint(path: str) -> tuple | None:
     return tuple((f, os.stat(f).st_mtime_ns, os.stat(f).st_size) for f in files)
 
 
-def _scan_partitions(df: DataFrame, path: str) -> int:
-    """Number of input splits of a scan, remembered per unchanged local file set."""
-    fp = path_fingerprint(path)
-    key = (fp, df.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
-    if fp is not None and key in _SPLITS:
-        return _SPLITS[key]
-    n = df.rdd.getNumPartitions()
-    if fp is not None:
-        _SPLITS[key] = n
-    return n
-
-
 def decode_text(col: Column | str) -> Column:
     """Bytes to text as UTF-8, each invalid byte sequence becoming U+FFFD.
 

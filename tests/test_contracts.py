@@ -43,7 +43,14 @@ def test_load_active_and_versions(spark):
 
 
 @pytest.mark.parametrize("bad", [dict(DOC, additionalProperties=False),
-                                 dict(DOC, properties={"X": {"type": "string", "maxLength": 3}})])
+                                 dict(DOC, properties={"X": {"type": "string", "maxLength": 3}}),
+                                 dict(DOC, properties={"X": {"type": "object", "properties": {}}}),
+                                 dict(DOC, properties={"X": {"type": "object", "required": ["Y"]}})])
 def test_unsupported_keywords_fail_the_job(spark, bad):
     with pytest.raises(Exception, match="unsupported keywords"):
         compile_contracts(_docs(spark, [("c", 1, "active", bad)])).collect()
+
+
+def test_root_must_be_an_object(spark):
+    with pytest.raises(Exception, match="does not describe an object"):
+        compile_contracts(_docs(spark, [("c", 1, "active", dict(DOC, type="array"))])).collect()

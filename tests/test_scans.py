@@ -3,6 +3,9 @@
 import math
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from feedgate.operators.scans import decayed_sum, max_before
 
 
@@ -55,3 +58,18 @@ def test_latest_histogram_threshold_matches_a_plain_top_k(spark):
                       .selectExpr("unix_millis(ts) AS ms").toPandas()["ms"])
         assert got["n"] == len(want)
         assert got["min_ms"] == want[0] and got["max_ms"] == want[-1]
+
+
+@pytest.mark.parametrize("tick,window", [(1, 60), (5, 60), (1, 900), (1, 3600)])
+def test_decayed_sum_follows_the_plain_recursion(spark, tick, window):
+    rng = random.Random(window)
+    steps = sorted(rng.sample(range(30000), 900))
+    decay, block = math.exp(-tick / window), 2048
+    want, total, before = {}, 0.0, steps[0]
+    for step in steps:
+        total = total * decay ** (step - before) + 1.0
+        before = step
+        want[step] = total
+    df = spark.createDataFrame([(s,) for s in steps], "step long")
+    got = {r.step: r.decayed for r in decayed_sum(df, "step", F.lit(1.0), decay, block=block).collect()}
+    assert all(math.isclose(got[s], want[s], rel_tol=1e-9) for s in steps)
