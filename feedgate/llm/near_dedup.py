@@ -179,7 +179,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lowest = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("class_id"))
     classes = signed.join(lowest, "set_hash").where("doc_id = class_id")
     cluster = stored(clusters(classes), "clusters").withColumnRenamed("node", "doc_id")
-    members = docs.select("doc_id", "text").join(cluster, "doc_id")
+    # Clustered documents grow with the corpus, so they are never broadcast.
+    members = docs.select("doc_id", "text").join(cluster.hint("merge"), "doc_id")
     linked = connected_components(similar_within(members)).withColumnRenamed("node", "class_id")
     lowest = lowest.join(linked, "class_id", "left")
     return (signed.drop("halves").join(lowest, "set_hash", "left")
