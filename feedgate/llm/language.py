@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.llm.labelled_words import sampled, word_counts
-from feedgate.llm.subwords import WordScores, softmax, train
+from feedgate.llm.subwords import WordScores, portions, softmax, train
 from feedgate.llm.tables import stored, table
 
 UNKNOWN = "und"
@@ -46,11 +46,14 @@ class LanguageModel:
     threshold: float = 0.0      # predictions below are rejected
 
 
-def _averages(texts: list[list[str]], known: WordScores) -> np.ndarray:
-    known.learn(texts)
-    find = known.number.__getitem__
-    return np.stack([known.scores[np.fromiter(map(find, words), np.int64, len(words))].mean(axis=0)
-                     if words else np.zeros(known.scores.shape[1]) for words in texts])
+def _averages(texts: pd.Series, known: WordScores) -> np.ndarray:
+    rows = []
+    for part in portions(texts, words_of):
+        known.learn(part)
+        find = known.number.__getitem__
+        rows += [known.scores[np.fromiter(map(find, words), np.int64, len(words))].mean(axis=0)
+                 if words else np.zeros(known.scores.shape[1]) for words in part]
+    return np.stack(rows)
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
@@ -68,8 +71,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
         known = WordScores(model.scores)
         for batch in batches:
             if len(batch):
-                texts = [words_of(t) for t in batch["text"]]
-                yield pd.DataFrame({"label": batch["label"], "logits": list(_averages(texts, known))})
+                yield pd.DataFrame({"label": batch["label"], "logits": list(_averages(batch["text"], known))})
 
     held = (sampled(labelled.where(calibration), CALIBRATION_DOCUMENTS).where(F.col("label").isin(labels))
             .select("text", "label").mapInPandas(averages, "label string, logits array<double>").toPandas())
@@ -94,11 +96,10 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         known = WordScores(model.scores)
         for batch in batches:
-            texts = [words_of(t) for t in batch["text"]]
             out = pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": UNKNOWN, "score": 0.0})
             if model.labels and len(batch):
-                chances = softmax(_averages(texts, known) * model.sharpness)
-                some = np.array([bool(words) for words in texts])
+                chances = softmax(_averages(batch["text"], known) * model.sharpness)
+                some = np.array([bool(LETTERS.search(text or "")) for text in batch["text"]])
                 best = np.array(model.labels, dtype=object)[chances.argmax(axis=1)]
                 out["lang_pred"] = np.where(some, best, UNKNOWN)
                 out["score"] = np.where(some, chances.max(axis=1), 0.0)

@@ -9,6 +9,8 @@ ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 
 BUCKETS = 1 << 17
@@ -82,10 +84,25 @@ def train(words: list[str], counts: np.ndarray, epochs: int = 6, batch: int = 20
     return (vectors @ weights).astype(np.float32)
 
 
+def portions(texts: Iterable[str | None], words_of: Callable[[str | None], list[str]],
+             characters: int = 1 << 20) -> Iterator[list[list[str]]]:
+    """The words of all texts, in order, a few texts at a time: split words take many
+    times the memory of their text, so a whole batch is never split at once."""
+    part, size = [], 0
+    for text in texts:
+        part.append(words_of(text))
+        size += len(text or "")
+        if size >= characters:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 class WordScores:
     """Label scores of words, remembered per task up to ``keep`` words."""
 
-    def __init__(self, table: np.ndarray, keep: int = 300_000):
+    def __init__(self, table: np.ndarray, keep: int = 200_000):
         self.table, self.keep = table, keep
         self.number: dict[str, int] = {}
         self.scores = np.zeros((0, table.shape[1]), np.float32)
@@ -96,8 +113,8 @@ class WordScores:
             self.number, self.scores = {}, self.scores[:0]
         new = list({w for words in texts for w in words} - self.number.keys())
         parts = [self.scores]
-        for at in range(0, len(new), 50_000):
-            some = new[at:at + 50_000]
+        for at in range(0, len(new), 20_000):
+            some = new[at:at + 20_000]
             ids, owner = subwords(some)
             size = np.bincount(owner, minlength=len(some))
             parts.append(np.stack([np.bincount(owner, self.table[ids, k], len(some)) / size

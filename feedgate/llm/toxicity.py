@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.llm.labelled_words import sampled, word_counts
-from feedgate.llm.subwords import WordScores, train
+from feedgate.llm.subwords import WordScores, portions, train
 from feedgate.llm.tables import stored, table
 
 TRAINING_DOCUMENTS = 16_000     # about so many labelled documents are learned from
@@ -47,16 +47,18 @@ class ToxicityModel:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(WORST + 1))
 
 
-def _worst(texts: list[list[str]], known: WordScores) -> np.ndarray:
+def _worst(texts: pd.Series, known: WordScores) -> np.ndarray:
     """Log-odds of the most toxic words of each text; a repeated word counts again."""
-    known.learn(texts)
-    odds, find = known.scores[:, 1] - known.scores[:, 0], known.number.__getitem__
-    out = np.full((len(texts), WORST), FLOOR)
-    for row, words in enumerate(texts):
-        values = odds[np.fromiter(map(find, words), np.int64, len(words))]
-        if len(values) > WORST:
-            values = np.partition(values, -WORST)[-WORST:]
-        out[row, :len(values)] = np.maximum(np.sort(values)[::-1], FLOOR)
+    out, row = np.full((len(texts), WORST), FLOOR), 0
+    for part in portions(texts, words_of):
+        known.learn(part)
+        odds, find = known.scores[:, 1] - known.scores[:, 0], known.number.__getitem__
+        for words in part:
+            values = odds[np.fromiter(map(find, words), np.int64, len(words))]
+            if len(values) > WORST:
+                values = np.partition(values, -WORST)[-WORST:]
+            out[row, :len(values)] = np.maximum(np.sort(values)[::-1], FLOOR)
+            row += 1
     return out
 
 
@@ -87,8 +89,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
         known = WordScores(scores)
         for batch in batches:
             if len(batch):
-                texts = [words_of(t) for t in batch["text"]]
-                yield pd.DataFrame({"label": batch["label"], "odds": list(_worst(texts, known))})
+                yield pd.DataFrame({"label": batch["label"], "odds": list(_worst(batch["text"], known))})
 
     held = (sampled(labelled.where(calibration), CALIBRATION_DOCUMENTS)
             .select("text", F.col("label").cast("double").alias("label"))
@@ -110,7 +111,7 @@ def chance_of_toxic(spark: SparkSession, model: ToxicityModel) -> Callable[[str]
             if known is None or not len(texts):
                 yield pd.Series(np.zeros(len(texts)))
             else:
-                odds = _worst([words_of(t) for t in texts], known)
+                odds = _worst(texts, known)
                 yield pd.Series(1 / (1 + np.exp(-np.clip(
                     model.weights[0] + odds @ model.weights[1:], -30, 30))))
 
