@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgate.operators.scans import DEFAULT_BLOCK, same_values
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -78,27 +80,36 @@ def window_batches(records: DataFrame, ts: str, size_seconds: float, order: Sequ
 
 def capped_batches(records: DataFrame, ts: str, size_seconds: float, order: Sequence[str],
                    cap: int, record: str = "record_json",
-                   collapse_copies: bool = False) -> DataFrame:
+                   collapse_copies: bool = False, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Window batches split into ordered chunks of at most ``cap`` records.
 
     The k-th record of a window (0-based, in ``order``) goes to chunk
     ``k // cap``; concatenating a window's chunks in order gives its whole
-    array.  The rank is a window function partitioned by the window start;
-    the chunk grouping reuses that partitioning, so there is one shuffle,
-    and every aggregated group holds at most ``cap`` records.  With
-    ``collapse_copies`` (``order`` identifies a message) copies share a
-    dense rank and are merged by the chunk's set, so they need no shuffle
-    of their own.
+    array.  Records are ranked inside blocks: equal values of all ``order``
+    columns but the last, an integer, of which a block spans ``block``
+    values.  A summary of one row per block says how many records of the
+    window stand before it, so a window holding a third of the log is never
+    sorted in one task.  With ``collapse_copies`` (``order`` identifies a
+    message) copies share a dense rank and are merged by the chunk's set.
     """
     if cap < 1:
         raise ValueError("cap must be at least 1")
-    keyed = records.withColumn("window_start", window_start(ts, size_seconds))
-    by_window = Window.partitionBy("window_start")
+    *leading, last = order
+    keyed = records.withColumn("window_start", window_start(ts, size_seconds)) \
+        .withColumn("_blk", F.floor(F.col(last) / F.lit(block)))
+    blocks = ["window_start", *leading, "_blk"]
+    sizes = keyed.groupBy(*blocks).agg(
+        (F.count_distinct(last) if collapse_copies else F.count(F.lit(1))).alias("_n"))
+    earlier = Window.partitionBy("window_start").orderBy(*leading, "_blk") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*[F.col(c).alias(f"_of_{c}") for c in blocks],
+                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     if collapse_copies:
-        rank = F.dense_rank().over(by_window.orderBy(*order)) - 1
+        rank = F.dense_rank().over(Window.partitionBy(*blocks).orderBy(last))
     else:
-        rank = F.row_number().over(by_window.orderBy(*order, record)) - 1
-    chunked = keyed.withColumn("chunk", F.floor(rank / F.lit(cap)).cast("int"))
+        rank = F.row_number().over(Window.partitionBy(*blocks).orderBy(last, record))
+    chunked = keyed.withColumn("_rank", rank - 1).join(before, same_values(blocks)).withColumn(
+        "chunk", F.floor((F.col("_before") + F.col("_rank")) / F.lit(cap)).cast("int"))
     return json_array_batches(chunked, ["window_start", "chunk"], order, record,
                               collapse_copies).select("window_start", "chunk", "n_records", "body")
 

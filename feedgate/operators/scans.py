@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,17 +22,23 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 17
 
 
+def same_values(columns: Sequence[str]) -> Column:
+    """Join condition: every column equals its ``_of_`` namesake, nulls included."""
+    return reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in columns])
+
+
 def max_before(df: DataFrame, keys: Sequence[str], order: str, value: str,
                out: str = "max_before", block: int = DEFAULT_BLOCK) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows with the same ``keys``
     and a smaller ``order`` (NULL when there is none).
 
     ``order`` must be an integer column unique within ``keys``.  One
-    window pass per block gives both the running maximum inside the block
-    and the block's own maximum; the carry (maximum of all earlier blocks)
-    is a window over the one-row-per-block summary, joined back on
-    ``(keys, block)``.  Both branches read the same shuffled input, which
-    Spark reuses instead of reading the log twice.
+    window pass per block gives the running maximum inside the block, from
+    which the block's own maximum follows; the carry (maximum of all earlier
+    blocks) is a window over the one-row-per-block summary, joined back on
+    ``(keys, block)``.  Both branches need the same columns and the join
+    compares nulls as equal, so no filter is pushed into one branch alone:
+    Spark shuffles the rows once and reuses them.
     """
     keys = list(keys)
     blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
@@ -39,16 +46,14 @@ def max_before(df: DataFrame, keys: Sequence[str], order: str, value: str,
     scanned = blocked.select(
         "*",
         F.max(value).over(part.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_inner"),
-        F.max(value).over(part).alias("_bmax"))
-    per_block = scanned.groupBy(*keys, "_blk").agg(F.max("_bmax").alias("_bmax"))
+        .alias("_inner"))
+    per_block = scanned.groupBy(*keys, "_blk").agg(F.max(F.greatest("_inner", value)).alias("_bmax"))
     carry = per_block.select(
-        *keys, "_blk",
+        *[F.col(k).alias(f"_of_{k}") for k in [*keys, "_blk"]],
         F.max("_bmax").over(Window.partitionBy(*keys).orderBy("_blk")
                             .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    joined = scanned.join(carry, [*keys, "_blk"], "left")
-    return joined.withColumn(out, F.greatest("_carry", "_inner")) \
-        .drop("_blk", "_carry", "_inner", "_bmax")
+    joined = scanned.join(carry, same_values([*keys, "_blk"]), "left")
+    return joined.select(*df.columns, F.greatest("_carry", "_inner").alias(out))
 
 
 def decayed_sum(df: DataFrame, step: str, weight: Column, decay_per_step: float,

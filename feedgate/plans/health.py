@@ -74,6 +74,11 @@ def producer_retry_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.producer_retries(C.all_logs(spark, base_dir), C.active_contracts(spark, base_dir))
 
 
+def processing_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long messages wait until a stream processes them, per topic and minute."""
+    return P.processing_delay(C.all_logs(spark, base_dir), C.read_table(spark, base_dir, "stream_batches"))
+
+
 # ----------------------------------------------------------- item metrics
 
 def record_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,7 +108,11 @@ def arrival_percentiles_approx(spark: SparkSession, base_dir: str,
 
 def delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Endpoint responses by status; only 200 counts as success."""
-    return C.receipts(spark, base_dir).groupBy("http_status").agg(
+    return responses_by_status(C.receipts(spark, base_dir))
+
+
+def responses_by_status(receipts: DataFrame) -> DataFrame:
+    return receipts.groupBy("http_status").agg(
         F.count(F.lit(1)).alias("n_requests")).select(
         "http_status", F.coalesce(F.col("http_status") == 200, F.lit(False)).alias("ok"),
         "n_requests")

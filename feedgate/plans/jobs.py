@@ -26,7 +26,7 @@ from feedgate.operators import batching as B
 from feedgate.operators import metrics as M
 from feedgate.operators import validate as V
 from feedgate.plans import common as C
-from feedgate.plans import feeds
+from feedgate.plans import feeds, health
 from feedgate.sinks import delivery as D
 from feedgate.sinks.transports import RECORD_SCHEME
 from feedgate.sources.logs import IDENTITY, distinct_messages
@@ -70,6 +70,10 @@ def deliver(df: DataFrame, column: str, out: Outputs) -> None:
         D.fan_out(df, sinks)
 
 
+# What the item job measures of the messages it processed.
+ITEM_METRICS = {"record_count": M.record_count, "histogram": M.latest_histogram, "meter": M.throughput}
+
+
 def _store_rejects(checked: DataFrame, out: Outputs) -> None:
     """One new folder per run, so a run that is repeated adds no copies to another's."""
     reject_rows(checked).write.parquet(f"{out.quarantine.rstrip('/')}/run={uuid.uuid4().hex[:12]}")
@@ -110,9 +114,8 @@ def run_item_job(log: DataFrame, contract: Contract, out: Outputs,
             _store_rejects(checked, out)
         if out.metrics:
             msgs = checked.select(*IDENTITY, "log_ts")
-            M.record_count(msgs).write.mode("overwrite").parquet(f"{out.metrics}/record_count")
-            M.latest_histogram(msgs).write.mode("overwrite").parquet(f"{out.metrics}/histogram")
-            M.throughput(msgs).write.mode("overwrite").parquet(f"{out.metrics}/meter")
+            for name, measure in ITEM_METRICS.items():
+                measure(msgs).write.mode("overwrite").parquet(f"{out.metrics}/{name}")
         recs = V.valid_records(checked, contract, [*IDENTITY, "log_ts"])
         records = _written(distinct_messages(recs.select(
             B.window_start("log_ts", size_seconds).alias("window_start"), *IDENTITY,
@@ -186,6 +189,41 @@ def http_post_requests(spark: SparkSession, base_dir: str, url: str = RELATED_EN
     return D.read_requests(spark, folder)
 
 
+def delivery_receipts_from_sink(spark: SparkSession, base_dir: str, max_records: int = 10) -> DataFrame:
+    """Responses by status, from the receipts this run's own posts left.  The
+    recording endpoint refuses arrays of more than ``max_records`` records."""
+    folder = C.work_dir(spark, "audited-requests")
+    D.post_bodies(feeds.related_item_batch_post(spark, base_dir), RELATED_ENDPOINT,
+                  record=f"{RECORD_SCHEME}{folder}/requests", receipts=f"{folder}/receipts",
+                  max_records=max_records, fail_on_error=False)
+    return health.responses_by_status(D.read_receipts(spark, f"{folder}/receipts"))
+
+
+def repost(batches: DataFrame, receipts: DataFrame, new_receipts: str, url: str,
+           record: str | None = None) -> DataFrame:
+    """POST every batch that no receipt acknowledges with status 200.
+
+    Attempts are numbered on from the receipts.  The new receipts go to the
+    folder ``new_receipts``; a later run that is given them too posts only
+    what is still missing.  Returns one row per request.
+    """
+    tried = receipts.groupBy("window_start").agg(
+        F.max("attempt").alias("tried"), F.bool_or(F.col("http_status") == 200).alias("accepted"))
+    missing = _written(batches.join(tried, "window_start", "left")
+                       .filter(~F.coalesce("accepted", F.lit(False)))
+                       .select("window_start", (F.coalesce("tried", F.lit(0)) + 1).cast("int").alias("attempt"),
+                               "n_records", "body"))
+    D.post_bodies(missing, url, record=record, receipts=new_receipts, fail_on_error=False)
+    return missing
+
+
+def repost_unaccepted_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The related-item batches that no endpoint accepted, posted again."""
+    folder = C.work_dir(spark, "reposts")
+    return repost(feeds.related_item_batch_post(spark, base_dir), C.receipts(spark, base_dir),
+                  f"{folder}/receipts", RELATED_ENDPOINT, f"{RECORD_SCHEME}{folder}/requests")
+
+
 def console_echo(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every related-item batch body printed in full, read back."""
     folder = C.work_dir(spark, "console")

@@ -37,20 +37,24 @@ def post_bodies(df: DataFrame, url: str, *, api_key_env: str | None = None,
                 api_key: str | None = None, record: str | None = None,
                 receipts: str | None = None, statuses: str | None = None,
                 max_in_flight: int = 8, attempts: int = 4,
-                backoff_seconds: float = 0.5) -> None:
+                backoff_seconds: float = 0.5, max_records: int | None = None,
+                fail_on_error: bool = True) -> None:
     """POST each row's ``body`` (one request per row) to ``url``.
 
     The key comes from ``api_key`` or, preferably, from the environment
-    variable named by ``api_key_env``, read here on the driver.
+    variable named by ``api_key_env``, read here on the driver.  Without
+    ``fail_on_error`` refused requests only show in the receipts.
     """
     if api_key is None and api_key_env:
         api_key = os.environ.get(api_key_env)
     sources.register(df.sparkSession)
     w = df.write.format("feedgate_http").mode("append").option("url", url) \
         .option("max_in_flight", str(max_in_flight)).option("attempts", str(attempts)) \
-        .option("backoff_seconds", str(backoff_seconds))
+        .option("backoff_seconds", str(backoff_seconds)) \
+        .option("fail_on_error", str(fail_on_error).lower())
     for k, v in {"auth_token": api_key, "record": record,
-                 "receipts": receipts, "statuses": statuses}.items():
+                 "receipts": receipts, "statuses": statuses,
+                 "max_records": None if max_records is None else str(max_records)}.items():
         if v is not None:
             w = w.option(k, v)
     w.save()

@@ -14,11 +14,12 @@ Options (all strings):
 ``Authorization``; the option name matches Spark's default redaction
 pattern, so plans and logs do not show it); ``record`` (``record:<folder>`` to record instead of send);
 ``statuses`` (comma list the recorder answers with, ``none`` for no
-response); ``receipts`` (folder for one JSON line per request);
+response); ``max_records`` (the recorder answers 413 to longer arrays);
+``receipts`` (folder for one JSON line per request);
 ``max_in_flight`` (default 8); ``attempts`` (default 4);
 ``backoff_seconds`` (default 0.5); ``fail_on_error`` (default true).
 The row column ``body`` is posted; ``window_start``, when present, is
-copied to the receipt.
+copied to the receipt, and ``attempt`` is the number of the first attempt.
 
 ``feedgate_queue``: ``url`` (``stomp://host:port`` or ``record:<folder>``),
 ``queue``, ``login``, ``passcode_env``.  The row column ``body`` (string
@@ -97,7 +98,9 @@ def _iso(ts) -> str | None:
 def _post_rows(options, rows) -> DeliveryCount:
     url = options["url"]
     key = _api_key(options)
-    http = TR.http_transport(url, key, options.get("record"), _statuses(options))
+    longest = options.get("max_records")
+    http = TR.http_transport(url, key, options.get("record"), _statuses(options),
+                             int(longest) if longest else None)
     if options.get("record"):
         http = _Locked(http)
     receipts = _Locked(TR.JsonLines(options["receipts"], "receipts")) \
@@ -107,8 +110,8 @@ def _post_rows(options, rows) -> DeliveryCount:
     backoff = float(options.get("backoff_seconds", "0.5"))
     fail = options.get("fail_on_error", "true").lower() == "true"
 
-    def one(body: str, window_start) -> int | None:
-        n = 0
+    def one(body: str, window_start, first_attempt: int) -> int | None:
+        n = first_attempt - 1
 
         def send():
             nonlocal n
@@ -134,7 +137,7 @@ def _post_rows(options, rows) -> DeliveryCount:
             pending = []
             for row in rows:
                 d = row.asDict()
-                pending.append(pool.submit(one, d["body"], d.get("window_start")))
+                pending.append(pool.submit(one, d["body"], d.get("window_start"), d.get("attempt") or 1))
                 sent += 1
                 if len(pending) >= 4 * in_flight:
                     done, pending = pending[:in_flight], pending[in_flight:]

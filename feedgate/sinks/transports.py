@@ -111,12 +111,14 @@ class RecordingHttpTransport(HttpTransport):
     """Records each request (url, authorization, body) instead of sending it.
 
     ``statuses`` is the sequence of statuses it answers with, cycling
-    per request; the default answers 200 to everything.
+    per request; the default answers 200 to everything.  With ``max_records``
+    an array of more records than that gets 413, whatever its turn.
     """
 
     def __init__(self, url: str, folder: str, api_key: str | None = None,
-                 statuses: list[int | None] | None = None):
+                 statuses: list[int | None] | None = None, max_records: int | None = None):
         super().__init__(url, api_key)
+        self._max_records = max_records
         self._out = JsonLines(folder, "requests")
         self._statuses = statuses or [200]
         self._n = 0
@@ -124,6 +126,8 @@ class RecordingHttpTransport(HttpTransport):
     def post(self, body: str) -> Response:
         status = self._statuses[self._n % len(self._statuses)]
         self._n += 1
+        if self._max_records is not None and len(json.loads(body)) > self._max_records:
+            status = 413
         self._out.write({"url": self.url, "authorization": self.api_key,
                          "content_type": self.headers()["Content-Type"], "body": body,
                          "status": status})
@@ -136,10 +140,11 @@ class RecordingHttpTransport(HttpTransport):
 
 
 def http_transport(url: str, api_key: str | None = None, record: str | None = None,
-                   statuses: list[int | None] | None = None) -> HttpTransport:
+                   statuses: list[int | None] | None = None,
+                   max_records: int | None = None) -> HttpTransport:
     if record:
         return RecordingHttpTransport(url, record_folder(record) if is_recording(record) else record,
-                                      api_key, statuses)
+                                      api_key, statuses, max_records)
     return HttpTransport(url, api_key)
 
 

@@ -63,6 +63,16 @@ def test_capped_chunks_concatenate_to_the_whole(spark):
     assert set(joined) == set(whole)
 
 
+def test_chunks_of_a_window_that_spans_many_blocks(spark):
+    rows = [(T0, p, o, f'{{"i":"{p}-{o}"}}') for p in range(2) for o in range(40)]
+    order = ["log_ts", "kafka_partition", "kafka_offset"]
+    copies = _records(spark, rows + rows[5:9]).repartition(3)
+    got = B.capped_batches(copies, "log_ts", 1, order, cap=7, collapse_copies=True, block=6).collect()
+    joined = [r["i"] for c in sorted(got, key=lambda r: r["chunk"]) for r in json.loads(c["body"])]
+    assert joined == [f"{p}-{o}" for p in range(2) for o in range(40)]
+    assert sorted(r["n_records"] for r in got) == [3] + [7] * 11
+
+
 def test_window_counts_skip_empty_windows(spark):
     df = spark.createDataFrame([(T0, True), (T0 + dt.timedelta(seconds=25), False)],
                                "log_ts timestamp, ok boolean")
