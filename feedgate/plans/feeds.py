@@ -132,10 +132,27 @@ def capped_json_batches(spark: SparkSession, base_dir: str, cap: int = 100,
     return B.capped_batches(recs, "log_ts", size_seconds, ARRIVAL_ORDER, cap, collapse_copies=True)
 
 
+def batch_sizes(log: DataFrame, contract: Contract,
+                size_seconds: float = RELATED_WINDOW_SECONDS) -> DataFrame:
+    """Records and UTF-8 bytes of each window's JSON array, without building it."""
+    keep = [*IDENTITY, "log_ts"]
+    recs = V.valid_records(V.check(log, contract, keep=keep), contract, keep)
+    lengths = distinct_messages(recs.select(
+        *IDENTITY, B.window_start("log_ts", size_seconds).alias("window_start"),
+        F.octet_length("record_json").alias("n_bytes")))
+    # Brackets and commas take one byte more than there are records.
+    return lengths.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        (F.sum("n_bytes") + F.count(F.lit(1)) + 1).alias("body_bytes"))
+
+
+def _related_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return batch_sizes(C.log(spark, base_dir, "related_log"), C.contract(spark, base_dir, "related_item"))
+
+
 def batch_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sizes of the per-second batches in records and UTF-8 bytes."""
-    batches = related_item_batch_post(spark, base_dir)
-    return batches.agg(
+    return _related_sizes(spark, base_dir).agg(
         F.count(F.lit(1)).alias("n_batches"),
         F.min("n_records").alias("min_records"),
         F.max("n_records").alias("max_records"),
@@ -143,7 +160,7 @@ def batch_size_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.percentile("n_records", 0.5).alias("p50_records"),
         F.percentile("n_records", 0.95).alias("p95_records"),
         F.percentile("n_records", 0.99).alias("p99_records"),
-        F.max(F.octet_length("body")).cast("bigint").alias("max_body_bytes"))
+        F.max("body_bytes").alias("max_body_bytes"))
 
 
 def unacknowledged(batches: DataFrame, receipt_rows: DataFrame) -> DataFrame:
@@ -166,7 +183,7 @@ def unacknowledged(batches: DataFrame, receipt_rows: DataFrame) -> DataFrame:
 
 def unacknowledged_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-second related-item batches to re-post: none got status 200."""
-    return unacknowledged(related_item_batch_post(spark, base_dir), C.receipts(spark, base_dir))
+    return unacknowledged(_related_sizes(spark, base_dir), C.receipts(spark, base_dir))
 
 
 # ------------------------------------------------------ message frames
