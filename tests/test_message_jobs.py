@@ -157,6 +157,17 @@ def test_reject_rates(spark, sf0001, everything):
         [(*m, n, bad[m], bad[m] / n) for m, n in total.items()])
 
 
+def test_violation_counts(spark, sf0001, everything):
+    found, in_messages = Counter(), defaultdict(set)
+    for r, c in everything[1]:
+        for violation in py_check(r["msg_value"], c)[1]:
+            found[c.name, *violation] += 1
+            in_messages[c.name, *violation].add(tuple(r[k] for k in IDENTITY))
+    assert found
+    assert rows(health.violation_summary(spark, sf0001)) == rows(
+        [(*v, n, len(in_messages[v])) for v, n in found.items()])
+
+
 def test_payload_profiles(spark, sf0001, everything):
     undeclared, near, types = Counter(), defaultdict(lambda: [0, 0]), defaultdict(Counter)
     for r, c in everything[1]:
