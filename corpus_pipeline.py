@@ -23,7 +23,8 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return near_dedup.drop_near_duplicates(docs)
+    # Five words and 80 % also find copies with a passage added or cut out.
+    return near_dedup.drop_near_duplicates(docs, width=5, percent=80, halves=14)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

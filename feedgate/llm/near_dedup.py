@@ -1,10 +1,11 @@
 """Near-duplicate documents: MinHash with tensored banding, then exact links.
 
 Two documents are linked when their sets of word shingles overlap by at least
-``SIMILARITY_PERCENT``.  Candidates come from tables of MinHash keys.  Instead of
-computing fresh hashes for every table, two small collections of half-keys are
-combined: every pair of halves keys one table, so 60 hashes serve 100 tables.
-Two documents at the threshold share a table with a probability of 0.9998.
+``percent``.  Candidates come from tables of MinHash keys.  Instead of computing
+fresh hashes for every table, two small collections of half-keys are combined:
+every pair of halves keys one table, so 60 hashes serve 100 tables.  Two documents
+at the default threshold share a table with a probability of 0.9998; a lower
+threshold needs more ``halves`` for that (14 at 80 %).
 
 Documents with equal sets are one class and compared once.  Classes that meet in a
 table, directly or through others, form a cluster; every possible link lies within
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -39,10 +41,14 @@ HASHES = 3                   # MinHashes in a half-key
 BLOCK = 2_000                # classes of a cluster that are held at once, twice
 SKETCH_BITS = 1024
 
-_rng = np.random.default_rng(20)
-_BYTES = _rng.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+
+def _odd_numbers(first: int, count: int) -> np.ndarray:
+    drawn = np.random.default_rng(20).integers(1, 1 << 63, first + count, np.uint64)
+    return drawn[first:] * np.uint64(2) + np.uint64(1)
+
+
+_BYTES = _odd_numbers(0, 256)
 _BYTES[[ord(c) for c in string.ascii_uppercase]] = _BYTES[[ord(c) for c in string.ascii_lowercase]]
-_FACTORS = _rng.integers(1, 1 << 63, 2 * HALVES * HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -68,26 +74,32 @@ def shingles(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(_mixed(joined + np.uint64(width)))
 
 
-def half_keys(found: np.ndarray) -> np.ndarray:
-    """``2 * HALVES`` keys, each of ``HASHES`` MinHashes of a set."""
-    low = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+@cache
+def _factors(halves: int) -> np.ndarray:
+    return _odd_numbers(len(_BYTES), 2 * halves * HASHES)
+
+
+def half_keys(found: np.ndarray, halves: int = HALVES) -> np.ndarray:
+    """``2 * halves`` keys, each of ``HASHES`` MinHashes of a set."""
+    factors = _factors(halves)
+    low = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(found), 4096):
-        low = np.minimum(low, (found[at:at + 4096, None] * _FACTORS).min(axis=0))
-    keys = np.zeros(2 * HALVES, np.uint64)
-    for part in low.reshape(2 * HALVES, HASHES).T:
+        low = np.minimum(low, (found[at:at + 4096, None] * factors).min(axis=0))
+    keys = np.zeros(2 * halves, np.uint64)
+    for part in low.reshape(2 * halves, HASHES).T:
         keys = _mixed(keys * _BASE + part)
     return keys.view(np.int64)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, width: int = SHINGLE_WORDS, halves: int = HALVES) -> DataFrame:
     """Size, 128-bit hash and half-keys of every document's shingle set."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                found = shingles(text)
+                found = shingles(text, width)
                 total = np.array([found.sum(), _mixed(found * _MIX).sum()], np.uint64)
-                rows.append((len(found), total.tobytes(), half_keys(found) if len(found) else []))
+                rows.append((len(found), total.tobytes(), half_keys(found, halves) if len(found) else []))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_hash", "halves"])
             out.insert(0, "doc_id", batch["doc_id"])
             yield out
@@ -97,10 +109,10 @@ def signatures(docs: DataFrame) -> DataFrame:
               "set_hash binary, halves array<long>")
 
 
-def clusters(classes: DataFrame) -> DataFrame:
+def clusters(classes: DataFrame, halves: int = HALVES) -> DataFrame:
     """Components of classes that share a table: ``node`` and ``component``."""
-    keys = F.expr(f"""flatten(transform(sequence(0, {HALVES - 1}), i -> transform(
-        sequence({HALVES}, {2 * HALVES - 1}), j -> xxhash64(i, j, halves[i], halves[j]))))""")
+    keys = F.expr(f"""flatten(transform(sequence(0, {halves - 1}), i -> transform(
+        sequence({halves}, {2 * halves - 1}), j -> xxhash64(i, j, halves[i], halves[j]))))""")
     # Dealt by key once: the sums and the join below read the same shuffle.
     keyed = classes.select("doc_id", F.explode(keys).alias("key")).repartition("key")
     shared = (keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -109,7 +121,8 @@ def clusters(classes: DataFrame) -> DataFrame:
                                 .select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
 
 
-def _links(ids: list, sets: list[np.ndarray], block: np.ndarray, crossing: bool) -> list[tuple]:
+def _links(ids: list, sets: list[np.ndarray], block: np.ndarray, crossing: bool,
+           percent: int) -> list[tuple]:
     """Links that connect what is similar; with ``crossing``, links inside a block
     are left to the block's own task."""
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -118,23 +131,24 @@ def _links(ids: list, sets: list[np.ndarray], block: np.ndarray, crossing: bool)
     sketch = np.stack([np.packbits(np.bincount((s % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
                                    .astype(np.uint8) & 1).view(np.uint64) for s in sets])
     group, found = np.arange(len(sets)), []
-    upto = np.searchsorted(sizes * SIMILARITY_PERCENT, sizes * 100, side="right")
+    upto = np.searchsorted(sizes * percent, sizes * 100, side="right")
     for i in range(len(sets)):
         rest = np.arange(i + 1, upto[i])
         differ = np.bitwise_count(sketch[i + 1:upto[i]] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-        near = differ * (100 + SIMILARITY_PERCENT) <= (sizes[rest] + sizes[i]) * (100 - SIMILARITY_PERCENT)
+        near = differ * (100 + percent) <= (sizes[rest] + sizes[i]) * (100 - percent)
         if crossing:
             near &= block[rest] != block[i]
         for j in rest[near & (group[rest] != group[i])]:
             if group[i] != group[j]:
                 both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * both >= SIMILARITY_PERCENT * (sizes[i] + sizes[j] - both):
+                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
                     group[group == group[j]] = group[i]
                     found.append((ids[order[i]], ids[order[j]]))
     return found
 
 
-def similar_within(members: DataFrame, block_size: int = BLOCK) -> DataFrame:
+def similar_within(members: DataFrame, block_size: int = BLOCK, width: int = SHINGLE_WORDS,
+                   percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Links (``a``, ``b``) between rows of one cluster (``doc_id``, ``text``,
     ``component``) whose shingle sets are similar enough."""
     kind = members.schema["doc_id"].dataType.simpleString()
@@ -155,7 +169,7 @@ def similar_within(members: DataFrame, block_size: int = BLOCK) -> DataFrame:
         def finish() -> None:
             if len(held) > 1:
                 ids, sets, block = zip(*held)
-                links.extend(_links(list(ids), list(sets), np.array(block), key[1] != key[2]))
+                links.extend(_links(list(ids), list(sets), np.array(block), key[1] != key[2], percent))
             held.clear()
 
         for batch in batches:
@@ -163,7 +177,7 @@ def similar_within(members: DataFrame, block_size: int = BLOCK) -> DataFrame:
                 if now != key:
                     finish()
                     key = now
-                held.append((doc_id, shingles(text), block))
+                held.append((doc_id, shingles(text, width), block))
             yield pd.DataFrame(links, columns=["a", "b"])
             links.clear()
         finish()
@@ -172,25 +186,27 @@ def similar_within(members: DataFrame, block_size: int = BLOCK) -> DataFrame:
     return rows.mapInPandas(compare, f"a {kind}, b {kind}")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
+                    halves: int = HALVES) -> DataFrame:
     """One row per row of ``docs``: the size of its set, the smallest id that links
     lead to, and whether it is that document."""
-    signed = stored(signatures(docs), "signatures")
+    signed = stored(signatures(docs, width, halves), "signatures")
     lowest = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("class_id"))
     classes = signed.join(lowest, "set_hash").where("doc_id = class_id")
-    cluster = stored(clusters(classes), "clusters").withColumnRenamed("node", "doc_id")
+    cluster = stored(clusters(classes, halves), "clusters").withColumnRenamed("node", "doc_id")
     # Clustered documents grow with the corpus, so they are never broadcast.
     members = docs.select("doc_id", "text").join(cluster.hint("merge"), "doc_id")
-    linked = connected_components(similar_within(members)).withColumnRenamed("node", "class_id")
+    linked = connected_components(similar_within(members, width=width, percent=percent)).withColumnRenamed("node", "class_id")
     lowest = lowest.join(linked, "class_id", "left")
     return (signed.drop("halves").join(lowest, "set_hash", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
+                         halves: int = HALVES) -> DataFrame:
     """The rows of ``docs`` with one document left of every group."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    gone = near_duplicates(docs, width, percent, halves).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
