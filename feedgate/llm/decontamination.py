@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.llm.tables import NON_WORD, ascii_lower, sized_broadcast, stored, table
+from feedgate.llm.tables import NON_WORD, ascii_lower, sized_broadcast, stored, table, without_rows
 
 WINDOW = 10
 GRAM = 5
@@ -92,6 +92,11 @@ def _shared(step: str, most: str) -> str:
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document: its words, how many of them repeat a benchmark
     window, and the items found."""
+    return _judged(docs, items).drop("text_key")
+
+
+def _judged(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``contamination`` with the hash of the text that each row is about."""
     found, lengths = item_marks(items)
     # The first entry of every document only carries its number of words, so that
     # one pass gives both the hits and the documents without any.
@@ -123,18 +128,17 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     covered = """aggregate(runs, struct(0L AS n, 0L AS upto),
         (acc, r) -> struct(acc.n + greatest(r.last - greatest(r.first, acc.upto), 0L) AS n,
                            greatest(acc.upto, r.last) AS upto), acc -> acc.n)"""
-    return (per_doc.selectExpr("doc_id", "n_words", f"{covered} AS n_hit",
+    return (per_doc.selectExpr("doc_id", "text_key", "n_words", f"{covered} AS n_hit",
                                "cast(size(items) AS long) AS n_items",
                                "sha2(array_join(items, ','), 256) AS items_sha256", "items",
                                "explode(array_repeat(0, cast(copies AS int))) AS copy")
-            .selectExpr("doc_id", "n_words", "n_hit", "n_items", "items_sha256",
+            .selectExpr("doc_id", "text_key", "n_words", "n_hit", "n_items", "items_sha256",
                         "n_hit > 0 AS contaminated", "items"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that repeat no benchmark window."""
-    bad = contamination(docs, items).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return without_rows(docs, _judged(docs, items).where("contaminated"), F.xxhash64("text"))
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,11 +28,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.llm.components import connected_components
-from feedgate.llm.tables import stored, table
+from feedgate.llm.tables import ascii_lower, one_copy_without_id, stored, table, without_rows
 
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 85
@@ -91,22 +91,23 @@ def half_keys(found: np.ndarray, halves: int = HALVES) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def text_key() -> Column:
+    return F.xxhash64(ascii_lower(F.col("text")))
+
+
 def signatures(docs: DataFrame, width: int = SHINGLE_WORDS, halves: int = HALVES) -> DataFrame:
     """Size, 128-bit hash and half-keys of every document's shingle set."""
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                found = shingles(text, width)
-                total = np.array([found.sum(), _mixed(found * _MIX).sum()], np.uint64)
-                rows.append((len(found), total.tobytes(), half_keys(found, halves) if len(found) else []))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_hash", "halves"])
-            out.insert(0, "doc_id", batch["doc_id"])
-            yield out
+    @F.pandas_udf("n_shingles long, set_hash binary, halves array<long>")
+    def sign(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            found = shingles(text, width)
+            total = np.array([found.sum(), _mixed(found * _MIX).sum()], np.uint64)
+            rows.append((len(found), total.tobytes(), half_keys(found, halves) if len(found) else []))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_hash", "halves"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, "
-              "set_hash binary, halves array<long>")
+    return (docs.select("doc_id", text_key().alias("text_key"), sign("text").alias("signature"))
+            .select("doc_id", "text_key", "signature.*"))
 
 
 def clusters(classes: DataFrame, halves: int = HALVES) -> DataFrame:
@@ -148,13 +149,16 @@ def _links(ids: list, sets: list[np.ndarray], block: np.ndarray, crossing: bool,
 
 
 def similar_within(members: DataFrame, block_size: int = BLOCK, width: int = SHINGLE_WORDS,
-                   percent: int = SIMILARITY_PERCENT) -> DataFrame:
+                   percent: int = SIMILARITY_PERCENT, placed: DataFrame | None = None) -> DataFrame:
     """Links (``a``, ``b``) between rows of one cluster (``doc_id``, ``text``,
-    ``component``) whose shingle sets are similar enough."""
+    ``component``) whose shingle sets are similar enough.  ``placed`` has every
+    ``doc_id`` and ``component`` once, where that is known without the texts."""
+    if placed is None:
+        placed = members.select("doc_id", "component").distinct()
     kind = members.schema["doc_id"].dataType.simpleString()
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
+    sizes = placed.groupBy("component").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    dealt = (members.select("doc_id", "component").join(sizes, "component").withColumn("block", mine)
+    dealt = (placed.join(sizes, "component").withColumn("block", mine)
              .select("doc_id", "component", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
              .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
              .drop("other", "component"))
@@ -163,7 +167,7 @@ def similar_within(members: DataFrame, block_size: int = BLOCK, width: int = SHI
             .select("component", "first", "second", "block", "doc_id", "text"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, held = None, []
+        key, held, seen = None, [], set()
         links: list[tuple] = []
 
         def finish() -> None:
@@ -171,13 +175,16 @@ def similar_within(members: DataFrame, block_size: int = BLOCK, width: int = SHI
                 ids, sets, block = zip(*held)
                 links.extend(_links(list(ids), list(sets), np.array(block), key[1] != key[2], percent))
             held.clear()
+            seen.clear()
 
         for batch in batches:
             for *now, block, doc_id, text in batch.itertuples(index=False, name=None):
                 if now != key:
                     finish()
                     key = now
-                held.append((doc_id, shingles(text, width), block))
+                if doc_id not in seen:      # repeated rows are one document
+                    seen.add(doc_id)
+                    held.append((doc_id, shingles(text, width), block))
             yield pd.DataFrame(links, columns=["a", "b"])
             links.clear()
         finish()
@@ -190,24 +197,44 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
                     halves: int = HALVES) -> DataFrame:
     """One row per row of ``docs``: the size of its set, the smallest id that links
     lead to, and whether it is that document."""
-    signed = stored(signatures(docs, width, halves), "signatures")
-    lowest = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("class_id"))
-    classes = signed.join(lowest, "set_hash").where("doc_id = class_id")
-    cluster = stored(clusters(classes, halves), "clusters").withColumnRenamed("node", "doc_id")
+    return _judged(docs, width, percent, halves).drop("text_key")
+
+
+def _judged(docs: DataFrame, width: int, percent: int, halves: int) -> DataFrame:
+    """``near_duplicates`` with the hash of the text that each row is about."""
+    # Ids may repeat or be null, so classes go by a number that is stored with the row.
+    signed = stored(signatures(docs, width, halves).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    # The smallest id stays; a row without one only where no row has any.
+    document = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
+    lowest = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("row").alias("node"),
+                                                                  F.min(document).alias("first"))
+    classes = signed.join(lowest.select("set_hash", "node"), "set_hash").where("row = node")
+    cluster = stored(clusters(classes.select(F.col("row").alias("doc_id"), "halves"), halves), "clusters")
+    cluster = cluster.withColumnRenamed("node", "row")
+    named = cluster.join(signed.select("row", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), "row")
     # Clustered documents grow with the corpus, so they are never broadcast.
-    members = docs.select("doc_id", "text").join(cluster.hint("merge"), "doc_id")
-    linked = connected_components(similar_within(members, width=width, percent=percent)).withColumnRenamed("node", "class_id")
-    lowest = lowest.join(linked, "class_id", "left")
-    return (signed.drop("halves").join(lowest, "set_hash", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    members = (docs.select("doc_id", text_key().alias("text_key"), "text")
+               .join(named.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+               .select(F.col("row").alias("doc_id"), "text", "component"))
+    links = similar_within(members, width=width, percent=percent,
+                           placed=cluster.select(F.col("row").alias("doc_id"), "component"))
+    linked = lowest.join(connected_components(links), "node")
+    smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
+    linked = linked.join(smallest, "component").select("set_hash", "smallest")
+    stays = lowest.join(linked, "set_hash", "left").select("set_hash", F.coalesce("smallest", "first").alias("stays"))
+    alone = F.col("stays").isNull()
+    return (signed.drop("halves").join(stays, "set_hash", "left")
+            .select("doc_id", "text_key", "n_shingles",
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("stays.doc_id")).alias("component_id"),
+                    (alone | (F.col("doc_id").eqNullSafe(F.col("stays.doc_id"))
+                              & (F.col("text_key") == F.col("stays.text_key")))).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
                          halves: int = HALVES) -> DataFrame:
     """The rows of ``docs`` with one document left of every group."""
-    gone = near_duplicates(docs, width, percent, halves).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    docs = one_copy_without_id(docs, F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    return without_rows(docs, _judged(docs, width, percent, halves).where(~F.col("kept")), text_key())
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

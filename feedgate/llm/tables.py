@@ -38,6 +38,24 @@ def ascii_lower(text: Column) -> Column:
                        string.ascii_lowercase)
 
 
+def without_rows(docs: DataFrame, gone: DataFrame, text_key: Column) -> DataFrame:
+    """The rows of ``docs`` that ``gone`` (``doc_id``, ``text_key``) does not name.
+    An id may repeat with another text, and a null id equals a null id."""
+    gone = gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_gone_id")) & (text_key == F.col("_gone_key")),
+                     "left_anti").select(docs.columns)
+
+
+def one_copy_without_id(docs: DataFrame, of: Column) -> DataFrame:
+    """``docs`` with one row left of those ``of`` which have no id and equal texts:
+    nothing else tells such copies apart."""
+    copies = F.col("doc_id").isNull() & of
+    if docs.where(copies).isEmpty():
+        return docs
+    single = docs.where(copies).withColumn("_text", ascii_lower(F.col("text"))).dropDuplicates(["_text"])
+    return docs.where(~copies).unionByName(single.drop("_text"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once.  A plain column that a lambda
     function refers to may be inlined there and computed for every element."""

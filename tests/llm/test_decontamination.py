@@ -54,6 +54,14 @@ def test_small_documents(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(12) if not want[i][4]]
 
 
+def test_repeated_and_null_ids_are_dropped_by_their_text(spark):
+    items = spark.createDataFrame([(1, "short item here")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "a short item here"), (1, "clean"), (None, "short item here too"), (None, "fine"),
+                                  (None, None)], "doc_id long, text string")
+    left = decontamination.drop_contaminated(docs, items).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, ""), (0, "fine"), (1, "clean")]
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     docs = documents(spark, ["a b"])

@@ -78,6 +78,17 @@ def test_blocks_of_a_large_cluster_give_the_same_groups(spark):
     assert sorted(split.collect()) == sorted(whole.collect())
 
 
+def test_repeated_and_null_ids_are_dropped_by_their_text(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame(
+        [(1, text), (2, text + " more"), (2, "a text of its own"), (None, text + " end"), (None, "no id but unique"),
+         (3, "x " + text), (3, text + " y"), (None, "same words here"), (None, "Same words  here"), (None, "same words here"),
+         (None, None), (None, ""), (4, "p " * 9 + "q r s"), (4, "p " * 8 + "q r s")], "doc_id long, text string")
+    left = near_dedup.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, " ".join((r.text or "").lower().split())[:9]) for r in left) == [
+        (0, ""), (0, ""), (0, "no id but"), (0, "same word"), (1, text[:9]), (2, "a text of"), (4, "p p p p p")]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100)] + [(200, i) for i in range(201, 300)] + [(5, 5), (None, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
