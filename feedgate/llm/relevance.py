@@ -1,138 +1,152 @@
 """Language-model scoring by cross-entropy difference.
 
-Two n-gram models, one of a target corpus and one of the whole corpus, share one
-vocabulary of byte sequences.  A document's score is the mean over its bytes of
-the target model's loss minus the background model's: the lower, the more the
-document reads like the target.
-
-Counts cover every document and every byte.  Sequences of one to ``ORDER`` bytes
-are hashed into ``1 << BITS`` counters, so the model keeps its size however large
-the corpus is; each task adds up its own counters before anything is shuffled.
-Longer sequences back off to shorter ones in both models alike.
-
-Null and empty texts have no bytes: their losses and score are 0.  Without target
-documents both models agree on a uniform target.  Rows that repeat an id are
-scored one by one; an id labelled twice counts as target if any label says so.
+Two models of words and pairs of words, one of a target corpus and one of the whole
+corpus, share one vocabulary: every word that occurs.  A document's loss is what its
+words cost in bits, per byte of text.  Its score is the target model's loss minus the
+background model's: the lower, the more the document reads like the target.
+
+Counts cover every document and every word and are kept in a table that grows with
+the corpus; no task and not the driver ever holds all of it.  Documents are dealt
+into portions.  A portion lists its different sequences once and gets back how often
+each occurs in all portions; only what occurs once in the corpus is not sent back.
+Words and pairs go by 64-bit hashes.  A pair that is rare backs off to its second
+word, a rare word to one occurrence in the whole corpus, in both models alike.
+
+Words are runs of letters, digits and non-ASCII characters, or runs of other signs;
+A-Z is lower-cased.  Null and empty texts have no bytes: their losses and score are 0.
+Without target documents the target model gives every word the same loss.  Rows that
+repeat an id are scored one by one; an id labelled twice counts as target if any label
+says so.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgate.llm.tables import table
 
-ORDER = 5
-BITS = 22
 BACKOFF = 8.0                # weight of the next shorter sequence, in occurrences
-BLOCK_BYTES = 1 << 19        # bytes handled at once
-
-
-def _blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Bytes of consecutive texts, the text each belongs to (-1: only context) and
-    all hashed sequences ending there.  A long text continues in the next block
-    with its last bytes as context."""
-    pad = b"\0" * (ORDER - 1)
-    parts: list[bytes] = []
-    owner: list[tuple[int, int]] = []
-    size = 0
-
-    def flush():
-        data = np.frombuffer(b"".join(parts), np.uint8)
-        of = np.repeat(*np.array(owner, np.int64).T)
-        code, places = np.zeros(len(data), np.uint64), []
-        for n in range(ORDER):
-            code[n:] |= data[:len(data) - n].astype(np.uint64) << np.uint64(8 * n)
-            mixed = (code + np.uint64(n + 1)) * np.uint64(0x9E3779B97F4A7C15)
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            places.append((mixed >> np.uint64(64 - BITS)).astype(np.int32))
-        return data, of, np.stack(places)
-
-    for number, text in enumerate(texts):
-        data, before = (text or "").encode("utf-8", "replace"), pad
-        for at in range(0, len(data), BLOCK_BYTES):
-            part = data[at:at + BLOCK_BYTES]
-            parts += [before, part]
-            owner += [(-1, len(before)), (number, len(part))]
-            before, size = part[-(ORDER - 1):], size + len(part)
-            if size >= BLOCK_BYTES:
-                yield flush()
-                parts, owner, size = [], [], 0
-    if parts:
-        yield flush()
-
-
-def count_sequences(docs: DataFrame) -> np.ndarray:
-    """Counters of the target and of all rows, from ``text`` and ``target``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, 1 << BITS), np.int64)
-        for batch in batches:
-            for target, rows in batch.groupby("target"):
-                for _, of, places in _blocks(list(rows["text"])):
-                    found = np.bincount(places[:, of >= 0].ravel(), minlength=1 << BITS)
-                    counts[1] += found
-                    if target:
-                        counts[0] += found
-        some = np.flatnonzero(counts[1])
-        for at in range(0, len(some), 100_000):
-            place = some[at:at + 100_000]
-            yield pd.DataFrame({"place": place, "target": counts[0, place], "every": counts[1, place]})
-
-    total = (docs.select("text", F.coalesce("target", F.lit(False)).alias("target"))
-             .mapInPandas(count, "place long, target long, every long")
-             .groupBy("place").agg(F.sum("target").cast("float").alias("target"),
-                                   F.sum("every").cast("float").alias("every"))
-             .withColumn("place", F.col("place").cast("int")).toPandas())
-    counts = np.zeros((1 << BITS, 2), np.float32)
-    counts[total["place"]] = total[["target", "every"]]
-    return counts
-
-
-def losses(texts: list[str | None], counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Bytes, target loss and background loss (sums, in bits) of each text."""
-    out = np.zeros((3, len(texts)))
-    for _, of, places in _blocks(texts):
-        chance = np.full((places.shape[1], 2), 1 / 256, np.float32)
-        context = np.broadcast_to(totals, chance.shape)
-        for n in range(ORDER):
-            seen = counts[places[n]]
-            chance = (seen + np.float32(BACKOFF) * chance) / (np.maximum(context, seen) + np.float32(BACKOFF))
-            context = np.vstack([seen[:1], seen[:-1]])
-        mine = of >= 0
-        bits = -np.log2(chance[mine])
-        out[0] += np.bincount(of[mine], minlength=len(texts))
-        for k in (0, 1):
-            out[1 + k] += np.bincount(of[mine], bits[:, k], len(texts))
+PORTION_BYTES = 1 << 24      # text that is scored with one list of counts
+BLOCK_BYTES = 1 << 21        # text that is split into words at once
+TOTAL, START = np.uint64(0), np.uint64(1)       # stand for all words and for a text's start
+
+_BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_BYTES = np.random.default_rng(30).integers(1, 1 << 63, 256, np.uint64)
+_BYTES[[ord(c) for c in string.ascii_uppercase]] = _BYTES[[ord(c) for c in string.ascii_lowercase]]
+_KIND = np.array([0 if b == 32 or 9 <= b <= 13 else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)])
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * _MIX
+    return x ^ (x >> np.uint64(31))
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every word: the text it is in, the word before it and the word itself."""
+    data = np.frombuffer(b" ".join(texts), np.uint8)
+    kind = _KIND[data]
+    starts = np.flatnonzero((kind > 0) & (kind != np.concatenate([[0], kind[:-1]])))
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    powers = np.cumprod(np.full(int(place.max()) + 1, _BASE))
+    values = _BYTES[data[starts[0]:]] * powers[place] * (kind[starts[0]:] > 0)
+    words = _mixed(np.add.reduceat(values, starts - starts[0]))
+    of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+    before = np.concatenate([[START], words[:-1]])
+    before[np.flatnonzero(np.diff(of, prepend=-1))] = START
+    return of, before, words
+
+
+def _blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, word before, word and pair, for all words of a few texts at a time."""
+    held, first, size = [], 0, 0
+    for number, text in enumerate(texts, 1):
+        held.append((text or "").encode("utf-8", "replace"))
+        size += len(held[-1])
+        if size >= BLOCK_BYTES or number == len(texts):
+            of, before, words = _words(held)
+            yield of + first, before, words, _mixed(before * _BASE + words)
+            held, first, size = [], number, 0
+
+
+def count_sequences(texts: list[str | None], target: np.ndarray) -> pd.DataFrame:
+    """Each different ``gram`` of some texts, with its number in the target and in all."""
+    found = []
+    for of, _, words, pairs in _blocks(texts):
+        new = np.flatnonzero(np.diff(of, prepend=-1))
+        grams = np.concatenate([words, pairs, np.full(len(new), START), np.full(len(words), TOTAL)])
+        mine = target[np.concatenate([of, of, of[new], of])]
+        gram, at = np.unique(grams, return_inverse=True)
+        found.append(pd.DataFrame({"gram": gram.view(np.int64), "target": np.bincount(at[mine], minlength=len(gram)),
+                                   "every": np.bincount(at, minlength=len(gram))}))
+    return pd.concat(found).groupby("gram", as_index=False).sum()
+
+
+def losses(texts: list[str | None], target: np.ndarray, counts: pd.DataFrame) -> np.ndarray:
+    """Target loss and background loss (sums, in bits) of each text.  A sequence that
+    ``counts`` lacks occurs only here, once."""
+    out = np.zeros((2, len(texts)))
+    if not len(counts):
+        return out
+    counts = counts.sort_values("gram")
+    grams, seen = counts["gram"].to_numpy(), counts[["target", "every"]].to_numpy(float)
+
+    def times(found: np.ndarray, of: np.ndarray) -> np.ndarray:
+        found = found.view(np.int64)
+        at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+        once = np.column_stack([target[of], np.ones(len(of))])
+        return np.where((grams[at] == found)[:, None], seen[at], once)
+
+    total = seen[grams == TOTAL.astype(np.int64)]
+    for of, before, words, pairs in _blocks(texts):
+        if len(of):
+            chance = (times(words, of) + BACKOFF / total[0, 1]) / (total + BACKOFF)
+            chance = (times(pairs, of) + BACKOFF * chance) / (times(before, of) + BACKOFF)
+            for k in (0, 1):
+                out[k] += np.bincount(of, -np.log2(chance[:, k]), len(texts))
     return out
 
 
-def score_relevance(docs: DataFrame, counts: np.ndarray, totals: np.ndarray) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((counts, totals))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            n, target, background = losses(list(batch["text"]), *shared.value)
-            each = np.maximum(n, 1)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": n.astype(np.int64),
-                                "target_loss": target / each, "background_loss": background / each,
-                                "score": (target - background) / each})
-
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, "
-             "target_loss double, background_loss double, score double")
-
-
 def relevance(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Score ``docs`` by their likeness to those whose id is in ``target_ids``."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
     marked = target_ids.select("doc_id").distinct().withColumn("target", F.lit(True))
-    counts = count_sequences(docs.select("doc_id", "text").join(marked, "doc_id", "left"))
-    one_byte = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    target = docs.join(marked, "doc_id", "left_semi").agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return score_relevance(docs, counts, np.array([target, one_byte], np.float32))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    portion = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // PORTION_BYTES + 1))
+    # Counting and scoring read the same shuffle.
+    dealt = (docs.select("doc_id", "text").join(marked, "doc_id", "left")
+             .select(portion.alias("portion"), F.col("doc_id").cast("string").alias("doc_id"), "text",
+                     F.coalesce("target", F.lit(False)).alias("target")).repartition("portion"))
+
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        found = count_sequences(list(rows["text"]), rows["target"].to_numpy(bool))
+        found.insert(0, "portion", key[0])
+        return found
+
+    listed = dealt.groupBy("portion").applyInPandas(count, "portion long, gram long, target long, every long")
+    # A sequence has at most one row for each portion, so a window over it stays small.
+    same = Window.partitionBy("gram")
+    known = (listed.select("portion", "gram", F.sum("target").over(same).alias("target"),
+                           F.sum("every").over(same).alias("every"))
+             .where((F.col("every") > 1) | (F.col("gram") == int(TOTAL))))
+
+    def score(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        texts = list(rows["text"])
+        n = np.array([len((text or "").encode("utf-8", "replace")) for text in texts], np.int64)
+        target, background = losses(texts, rows["target"].to_numpy(bool), counts) / np.maximum(n, 1)
+        return pd.DataFrame({"doc_id": rows["doc_id"], "n_tokens": n, "target_loss": target,
+                             "background_loss": background, "score": target - background})
+
+    return (dealt.groupBy("portion").cogroup(known.groupBy("portion"))
+            .applyInPandas(score, "doc_id string, n_tokens long, target_loss double, background_loss double, score double")
+            .withColumn("doc_id", F.col("doc_id").cast(kind)))
 
 
 def document_relevance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,11 +22,26 @@ def test_prefers_the_target_and_handles_odd_rows(spark):
 
 
 def test_blocks_do_not_change_the_result(monkeypatch):
-    counts = np.random.default_rng(1).integers(0, 50, (1 << relevance.BITS, 2)).astype(np.float32)
-    texts = ["abc" * 50, None, "é" * 70, "hello world"]
-    whole = relevance.losses(texts, counts, np.array([9e3, 9e3], np.float32))
-    monkeypatch.setattr(relevance, "BLOCK_BYTES", 64)
-    assert np.allclose(whole, relevance.losses(texts, counts, np.array([9e3, 9e3], np.float32)), rtol=1e-4)
+    texts = ["abc " * 50, None, "é" * 70, " hello, world", "", "hello  World"]
+    target = np.array([True, False] * 3)
+    counts = relevance.count_sequences(texts, target)
+    whole = relevance.losses(texts, target, counts)
+    often = counts[(counts["every"] > 1) | (counts["gram"] == 0)]
+    assert len(often) < len(counts) and np.allclose(whole, relevance.losses(texts, target, often))
+    monkeypatch.setattr(relevance, "BLOCK_BYTES", 8)
+    assert counts.equals(relevance.count_sequences(texts, target))
+    assert np.allclose(whole, relevance.losses(texts, target, counts)) and (whole[:, [0, 2, 3, 5]] > 0).all()
+
+
+def test_long_words_are_learned_whole_and_portions_share_their_counts(spark, monkeypatch):
+    # The same five-byte sequences in both texts; only whole words tell them apart.
+    docs = documents(spark, ["abcdeabcdeabcde " * 30, "abcdeabcdeabcdeabcde " * 30, "abcdeabcdeabcde", "abcdeabcdeabcdeabcde"])
+    target = docs.where("doc_id = 0").select("doc_id")
+    whole = rows(relevance.relevance(docs, target))
+    assert whole[2].score < 0 < whole[3].score
+    monkeypatch.setattr(relevance, "PORTION_BYTES", 100)
+    split = rows(relevance.relevance(docs, target))
+    assert all(np.allclose(whole[i][1:], split[i][1:]) for i in range(4))
 
 
 def test_tells_quality_apart(spark, sf001):
