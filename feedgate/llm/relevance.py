@@ -1,155 +1,161 @@
 """Language-model scoring by cross-entropy difference.
 
-Two models of words and pairs of words, one of a target corpus and one of the whole
-corpus, share one vocabulary: every word that occurs.  A document's loss is what its
-words cost in bits, per byte of text.  Its score is the target model's loss minus the
-background model's: the lower, the more the document reads like the target.
-
-Counts cover every document and every word and are kept in a table that grows with
-the corpus; no task and not the driver ever holds all of it.  Documents are dealt
-into portions.  A portion lists its different sequences once and gets back how often
-each occurs in all portions; only what occurs once in the corpus is not sent back.
-Words and pairs go by 64-bit hashes.  A pair that is rare backs off to its second
-word, a rare word to one occurrence in the whole corpus, in both models alike.
-
-Words are runs of letters, digits and non-ASCII characters, or runs of other signs;
-A-Z is lower-cased.  Null and empty texts have no bytes: their losses and score are 0.
-Without target documents the target model gives every word the same loss.  Rows that
-repeat an id are scored one by one; an id labelled twice counts as target if any label
-says so.
+Two models of tokens and pairs of tokens, one of a target corpus and one of the whole corpus,
+share the vocabulary of a public tokenizer.  A document's loss is what a token costs in bits
+on average.  Its score is the target model's loss minus the background model's: the lower,
+the more the document reads like the target.
+
+A document never helps to predict itself: its own counts are taken out of both models before
+it is scored.  Target documents are thus scored like any other.
+
+Counts cover every document and are kept in a table that grows with the corpus; no task and
+not the driver ever holds all of it.  Documents are dealt into portions.  A portion lists its
+different pairs once and gets back how often each occurs in all portions.  Texts move once, as
+token ids, together with the list of target ids.  A pair that is rare backs off to its second
+token, a rare token to an even chance, in both models alike.
+
+Null and empty texts have no tokens: their losses and score are 0.  Without target documents
+the target model gives every token the same loss.  Rows that repeat an id are scored one by
+one; an id labelled twice counts as target if any label says so.
 """
 
 from __future__ import annotations
 
-import string
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedgate.llm.packing import Encoder
 from feedgate.llm.tables import table
 
 BACKOFF = 8.0                # weight of the next shorter sequence, in occurrences
+VOCABULARY = 50_257
 PORTION_BYTES = 1 << 24      # text that is scored with one list of counts
-BLOCK_BYTES = 1 << 21        # text that is split into words at once
-TOTAL, START = np.uint64(0), np.uint64(1)       # stand for all words and for a text's start
-
-_BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_BYTES = np.random.default_rng(30).integers(1, 1 << 63, 256, np.uint64)
-_BYTES[[ord(c) for c in string.ascii_uppercase]] = _BYTES[[ord(c) for c in string.ascii_lowercase]]
-_KIND = np.array([0 if b == 32 or 9 <= b <= 13 else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)])
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * _MIX
-    return x ^ (x >> np.uint64(31))
-
-
-def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every word: the text it is in, the word before it and the word itself."""
-    data = np.frombuffer(b" ".join(texts), np.uint8)
-    kind = _KIND[data]
-    starts = np.flatnonzero((kind > 0) & (kind != np.concatenate([[0], kind[:-1]])))
-    if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    powers = np.cumprod(np.full(int(place.max()) + 1, _BASE))
-    values = _BYTES[data[starts[0]:]] * powers[place] * (kind[starts[0]:] > 0)
-    words = _mixed(np.add.reduceat(values, starts - starts[0]))
-    of = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
-    before = np.concatenate([[START], words[:-1]])
-    before[np.flatnonzero(np.diff(of, prepend=-1))] = START
-    return of, before, words
-
-
-def _blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Text, word before, word and pair, for all words of a few texts at a time."""
-    held, first, size = [], 0, 0
-    for number, text in enumerate(texts, 1):
-        held.append((text or "").encode("utf-8", "replace"))
-        size += len(held[-1])
-        if size >= BLOCK_BYTES or number == len(texts):
-            of, before, words = _words(held)
-            yield of + first, before, words, _mixed(before * _BASE + words)
-            held, first, size = [], number, 0
-
-
-def count_sequences(texts: list[str | None], target: np.ndarray) -> pd.DataFrame:
-    """Each different ``gram`` of some texts, with its number in the target and in all."""
-    found = []
-    for of, _, words, pairs in _blocks(texts):
-        new = np.flatnonzero(np.diff(of, prepend=-1))
-        grams = np.concatenate([words, pairs, np.full(len(new), START), np.full(len(words), TOTAL)])
-        mine = target[np.concatenate([of, of, of[new], of])]
-        gram, at = np.unique(grams, return_inverse=True)
-        found.append(pd.DataFrame({"gram": gram.view(np.int64), "target": np.bincount(at[mine], minlength=len(gram)),
-                                   "every": np.bincount(at, minlength=len(gram))}))
-    return pd.concat(found).groupby("gram", as_index=False).sum()
-
-
-def losses(texts: list[str | None], target: np.ndarray, counts: pd.DataFrame) -> np.ndarray:
-    """Target loss and background loss (sums, in bits) of each text.  A sequence that
-    ``counts`` lacks occurs only here, once."""
+BLOCK_TOKENS = 1 << 20       # tokens that are sorted at once
+# Stand for a text's start before its first token, and for any token.
+START, ANY = 65_534, 65_535
+TOTAL = ANY << 16 | ANY
+
+
+def merged(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, each with the sum of its numbers."""
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, n, len(found)).astype(np.int64)
+
+
+def pairs_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, pair of tokens and number of times, for each different pair of each text.
+    A pair is ``token before << 16 | token``."""
+    tokens = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
+    ends = np.cumsum(np.array([len(text) // 2 for text in texts], np.int64))
+    before = np.concatenate([[START], tokens[:-1]])[:len(tokens)]
+    starts = np.concatenate([[0], ends])[:-1]
+    before[starts[starts < ends]] = START
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for at in range(0, len(tokens), BLOCK_TOKENS):
+        block = slice(at, at + BLOCK_TOKENS)
+        text = np.searchsorted(ends, np.arange(at, min(at + BLOCK_TOKENS, len(tokens))), side="right")
+        found.append(np.unique(text << 32 | before[block] << 16 | tokens[block], return_counts=True))
+    keys, n = merged(np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found]))
+    return keys >> 32, keys & 0xFFFFFFFF, n
+
+
+def count_pairs(texts: list[bytes], target: np.ndarray) -> pd.DataFrame:
+    """Every ``gram`` of some texts (pairs, single tokens, all tokens and starts), with its
+    number in the target and in all."""
+    text, pair, n = pairs_of(texts)
+    single = ANY << 16 | pair & 0xFFFF
+    first = pair >> 16 == START
+    grams = np.concatenate([pair, single, np.full(len(pair), TOTAL), np.full(first.sum(), ANY << 16 | START)])
+    every = np.concatenate([n, n, n, n[first]])
+    mine = every * target[np.concatenate([text, text, text, text[first]])]
+    gram, total = merged(grams, every)
+    return pd.DataFrame({"gram": gram, "target": merged(grams, mine)[1], "every": total})
+
+
+def losses(texts: list[bytes], target: np.ndarray, counts: pd.DataFrame) -> np.ndarray:
+    """Target loss and background loss (sums, in bits) of each text, its own tokens left out.
+    A gram that ``counts`` lacks occurs only here."""
+    text, pair, n = pairs_of(texts)
     out = np.zeros((2, len(texts)))
-    if not len(counts):
+    if not len(text):
         return out
     counts = counts.sort_values("gram")
-    grams, seen = counts["gram"].to_numpy(), counts[["target", "every"]].to_numpy(float)
-
-    def times(found: np.ndarray, of: np.ndarray) -> np.ndarray:
-        found = found.view(np.int64)
-        at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-        once = np.column_stack([target[of], np.ones(len(of))])
-        return np.where((grams[at] == found)[:, None], seen[at], once)
-
-    total = seen[grams == TOTAL.astype(np.int64)]
-    for of, before, words, pairs in _blocks(texts):
-        if len(of):
-            chance = (times(words, of) + BACKOFF / total[0, 1]) / (total + BACKOFF)
-            chance = (times(pairs, of) + BACKOFF * chance) / (times(before, of) + BACKOFF)
-            for k in (0, 1):
-                out[k] += np.bincount(of, -np.log2(chance[:, k]), len(texts))
+    grams, seen = counts["gram"].to_numpy(), counts[["target", "every"]].to_numpy(np.int64)
+
+    def elsewhere(gram: np.ndarray, own: np.ndarray, of: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
+        left = seen[at] - own[:, None] * np.column_stack([target[of], np.ones(len(of), bool)])
+        return np.where((grams[at] == gram)[:, None], left, 0)
+
+    # Own number of each single token of a text; every text starts once.
+    texts_with = np.unique(text)
+    keys, own = merged(np.concatenate([text << 16 | pair & 0xFFFF, texts_with << 16 | START]),
+                       np.concatenate([n, np.ones(len(texts_with), np.int64)]))
+    single = elsewhere(ANY << 16 | keys & 0xFFFF, own, keys >> 16)
+    length = np.bincount(text, n, len(texts)).astype(np.int64)
+    total = elsewhere(np.full(len(texts), TOTAL), length, np.arange(len(texts)))[text]
+    token = single[np.searchsorted(keys, text << 16 | pair & 0xFFFF)]
+    before = single[np.searchsorted(keys, text << 16 | pair >> 16)]
+    chance = (token + BACKOFF / VOCABULARY) / (total + BACKOFF)
+    chance = (elsewhere(pair, n, text) + BACKOFF * chance) / (before + BACKOFF)
+    for k in (0, 1):
+        out[k] = np.bincount(text, -np.log2(chance[:, k]) * n, len(texts))
     return out
 
 
-def relevance(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+def relevance(docs: DataFrame, target_ids: DataFrame, tokenizer_dir: str) -> DataFrame:
     """Score ``docs`` by their likeness to those whose id is in ``target_ids``."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    marked = target_ids.select("doc_id").distinct().withColumn("target", F.lit(True))
+    kind = docs.schema["doc_id"].dataType
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    portion = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // PORTION_BYTES + 1))
-    # Counting and scoring read the same shuffle.
-    dealt = (docs.select("doc_id", "text").join(marked, "doc_id", "left")
-             .select(portion.alias("portion"), F.col("doc_id").cast("string").alias("doc_id"), "text",
-                     F.coalesce("target", F.lit(False)).alias("target")).repartition("portion"))
-
-    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found = count_sequences(list(rows["text"]), rows["target"].to_numpy(bool))
-        found.insert(0, "portion", key[0])
-        return found
-
-    listed = dealt.groupBy("portion").applyInPandas(count, "portion long, gram long, target long, every long")
-    # A sequence has at most one row for each portion, so a window over it stays small.
+
+    def portion(of: Column) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(size // PORTION_BYTES + 1)).alias("portion")
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(tokenizer_dir)
+        for batch in batches:
+            yield batch.assign(text=[encoder.ids(text)[:-1].astype("<u2").tobytes() for text in batch["text"]])
+
+    key = F.col("doc_id").cast("string").alias("doc_id")
+    # Counting and scoring read the same shuffle.  No label names a row without an id.
+    dealt = (docs.select(portion(F.coalesce(key, "text")), key, "text")
+             .mapInPandas(encode, "portion long, doc_id string, text binary").repartition("portion"))
+    marked = (target_ids.where("doc_id IS NOT NULL").select(key).distinct()
+              .select(portion(F.col("doc_id")), "doc_id",
+                      *[F.lit(0).cast("long").alias(c) for c in ("gram", "target", "every")]))
+
+    def read(rows: pd.DataFrame, others: pd.DataFrame) -> tuple[list[bytes], np.ndarray]:
+        return list(rows["text"]), rows["doc_id"].isin(others["doc_id"].dropna()).to_numpy(bool)
+
+    def count(key: tuple, rows: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
+        return count_pairs(*read(rows, marks)).assign(portion=key[0])
+
+    listed = dealt.groupBy("portion").cogroup(marked.groupBy("portion")).applyInPandas(
+        count, "portion long, gram long, target long, every long")
+    # A gram has at most one row for each portion, so a window over it stays small.
     same = Window.partitionBy("gram")
-    known = (listed.select("portion", "gram", F.sum("target").over(same).alias("target"),
-                           F.sum("every").over(same).alias("every"))
-             .where((F.col("every") > 1) | (F.col("gram") == int(TOTAL))))
-
-    def score(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        texts = list(rows["text"])
-        n = np.array([len((text or "").encode("utf-8", "replace")) for text in texts], np.int64)
-        target, background = losses(texts, rows["target"].to_numpy(bool), counts) / np.maximum(n, 1)
-        return pd.DataFrame({"doc_id": rows["doc_id"], "n_tokens": n, "target_loss": target,
-                             "background_loss": background, "score": target - background})
-
-    return (dealt.groupBy("portion").cogroup(known.groupBy("portion"))
+    known = listed.select("portion", F.lit(None).cast("string").alias("doc_id"), "gram",
+                          F.sum("target").over(same).alias("target"), F.sum("every").over(same).alias("every"))
+
+    def score(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        texts, target = read(rows, others)
+        n = np.array([len(text) // 2 for text in texts], np.int64)
+        mine, background = losses(texts, target, others[others["doc_id"].isna()]) / np.maximum(n, 1)
+        return pd.DataFrame({"doc_id": rows["doc_id"], "n_tokens": n, "target_loss": mine,
+                             "background_loss": background, "score": mine - background})
+
+    elsewhere = known.where((F.col("every") > 1) | (F.col("gram") == TOTAL))
+    return (dealt.groupBy("portion").cogroup(elsewhere.unionByName(marked).groupBy("portion"))
             .applyInPandas(score, "doc_id string, n_tokens long, target_loss double, background_loss double, score double")
             .withColumn("doc_id", F.col("doc_id").cast(kind)))
 
 
-def document_relevance(spark: SparkSession, base_dir: str) -> DataFrame:
+def document_relevance(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Likeness of all documents to those labelled as good quality."""
     good = table(spark, base_dir, "labels").where("quality = 1")
-    return relevance(table(spark, base_dir, "documents"), good)
+    return relevance(table(spark, base_dir, "documents"), good, tokenizer_dir or os.environ["TOKENIZER_DIR"])

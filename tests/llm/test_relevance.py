@@ -1,10 +1,23 @@
+"""Relevance scores against the same models in plain Python."""
+
+import os
+from collections import Counter
+from math import log2
+
 import numpy as np
+import pytest
 
 from feedgate.llm import relevance
+from feedgate.llm.packing import Encoder
 from feedgate.llm.tables import table
 from tests.llm.helpers import documents, rows
 
 
+@pytest.fixture(scope="module")
+def folder():
+    return os.environ["TOKENIZER_DIR"]
+
+
 def area_under_curve(scores, positive):
     order = np.argsort(np.argsort(scores))
     positive = np.asarray(positive, bool)
@@ -12,41 +25,53 @@ def area_under_curve(scores, positive):
     return (order[positive].sum() - n * (n - 1) / 2) / (n * (~positive).sum())
 
 
-def test_prefers_the_target_and_handles_odd_rows(spark):
-    docs = documents(spark, ["the cat sat on the mat " * 20, "zq xv jk wq zx vv " * 20, None, "", "é", "the cat"])
-    target = docs.where("doc_id = 0").select("doc_id")
-    got = rows(relevance.relevance(docs, target))
-    assert got[5].score < 0 < got[1].score
-    assert got[2].n_tokens == got[3].n_tokens == 0 and got[3].score == 0 and got[4].n_tokens == 2
-    assert relevance.relevance(docs.limit(0), target).count() == 0
+def loss(text, others):
+    """Bits per token of one text under a model of all others."""
+    pairs, singles, starts = Counter(), Counter(), 0
+    for other in others:
+        pairs.update(zip(["start", *other], other))
+        singles.update(other)
+        starts += bool(other)
+    singles["start"], bits = starts, 0
+    for before, token in zip(["start", *text], text):
+        chance = (singles[token] + 8 / 50257) / (sum(singles.values()) - starts + 8)
+        bits -= log2((pairs[before, token] + 8 * chance) / (singles[before] + 8))
+    return bits / max(1, len(text))
 
 
-def test_blocks_do_not_change_the_result(monkeypatch):
-    texts = ["abc " * 50, None, "é" * 70, " hello, world", "", "hello  World"]
-    target = np.array([True, False] * 3)
-    counts = relevance.count_sequences(texts, target)
-    whole = relevance.losses(texts, target, counts)
-    often = counts[(counts["every"] > 1) | (counts["gram"] == 0)]
-    assert len(often) < len(counts) and np.allclose(whole, relevance.losses(texts, target, often))
-    monkeypatch.setattr(relevance, "BLOCK_BYTES", 8)
-    assert counts.equals(relevance.count_sequences(texts, target))
-    assert np.allclose(whole, relevance.losses(texts, target, counts)) and (whole[:, [0, 2, 3, 5]] > 0).all()
+def test_equals_models_that_leave_the_document_out(spark, folder, monkeypatch):
+    texts = ["the cat sat on the mat. " * 9, "the dog sat on the cat.", None, "", "ééé zq xv", "the cat sat", "the cat sat",
+             "a" * 40, "the mat"]
+    target = {0, 3, 5, 8}
+    ids = [Encoder(folder).ids(text).tolist()[:-1] for text in texts]
+    docs = documents(spark, texts).withColumnRenamed("lang", "target")
+    marked = docs.where(docs["doc_id"].isin(*target)).select("doc_id")
+    for portion, block in [(1 << 24, 1 << 20), (60, 7)]:
+        monkeypatch.setattr(relevance, "PORTION_BYTES", portion)
+        monkeypatch.setattr(relevance, "BLOCK_TOKENS", block)
+        got = rows(relevance.relevance(docs, marked.unionByName(marked), folder))
+        for i, text in enumerate(ids):
+            others = [(j, ids[j]) for j in range(len(ids)) if j != i]
+            want = loss(text, [o for j, o in others if j in target]), loss(text, [o for _, o in others])
+            assert got[i].n_tokens == len(text)
+            assert (got[i].target_loss, got[i].background_loss) == pytest.approx(want)
+            assert got[i].score == pytest.approx(want[0] - want[1])
 
 
-def test_long_words_are_learned_whole_and_portions_share_their_counts(spark, monkeypatch):
-    # The same five-byte sequences in both texts; only whole words tell them apart.
-    docs = documents(spark, ["abcdeabcdeabcde " * 30, "abcdeabcdeabcdeabcde " * 30, "abcdeabcdeabcde", "abcdeabcdeabcdeabcde"])
-    target = docs.where("doc_id = 0").select("doc_id")
-    whole = rows(relevance.relevance(docs, target))
-    assert whole[2].score < 0 < whole[3].score
-    monkeypatch.setattr(relevance, "PORTION_BYTES", 100)
-    split = rows(relevance.relevance(docs, target))
-    assert all(np.allclose(whole[i][1:], split[i][1:]) for i in range(4))
+def test_rows_without_id_and_empty_tables(spark, folder):
+    docs = documents(spark, ["one two", "one three"])
+    nameless = docs.selectExpr("CAST(NULL AS LONG) AS doc_id", "text")
+    none = docs.limit(0)
+    assert relevance.relevance(nameless, docs.select("doc_id"), folder).count() == 2
+    assert relevance.relevance(none, docs.select("doc_id"), folder).count() == 0
+    assert len(rows(relevance.relevance(docs, none.select("doc_id"), folder))) == 2
 
 
-def test_tells_quality_apart(spark, sf001):
+def test_tells_quality_apart_and_learned_documents_gain_nothing(spark, sf001, folder):
     docs, labels = table(spark, sf001, "documents"), table(spark, sf001, "labels")
-    known = labels.where("quality IS NOT NULL")
-    learned = known.where("quality = 1 AND doc_id % 2 = 0")
-    got = relevance.relevance(docs, learned).join(known.where("doc_id % 2 = 1"), "doc_id").toPandas()
-    assert area_under_curve(-got["score"], got["quality"] == 1) > 0.6
+    learned = labels.where("quality = 1 AND doc_id % 2 = 0")
+    got = relevance.relevance(docs, learned, folder).join(labels.where("quality IS NOT NULL"), "doc_id").toPandas()
+    held, good = got["doc_id"] % 2 == 1, got["quality"] == 1
+    assert area_under_curve(-got["score"][held], good[held]) > 0.6
+    print(got.groupby([held, good])["score"].mean())
+    assert abs(got["score"][held & good].mean() - got["score"][~held & good].mean()) < 0.2
