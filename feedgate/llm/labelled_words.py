@@ -9,19 +9,27 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.llm.tables import sized_broadcast
+
+
+MAX_BROADCAST_LABELS = 20_000
+
 
 def sampled(labelled: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
-    """About ``rows`` rows, chosen by a hash of the id; all when there are fewer."""
-    share = min(1.0, rows / max(1, labelled.count()))
-    return labelled.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < share * 1_000_000)
+    """About ``rows`` rows of each ``label``, chosen by a hash of the id; all of a label that
+    has fewer.  ``weight`` is the number of rows that a row stands for."""
+    share = labelled.groupBy("label").agg(F.least(F.lit(1.0), F.lit(float(rows)) / F.count("*")).alias("share"))
+    chance = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) / 1_000_000
+    return (labelled.join(sized_broadcast(share, MAX_BROADCAST_LABELS), "label").where(chance < F.col("share"))
+            .withColumn("weight", 1 / F.col("share")).drop("share"))
 
 
-def word_counts(labelled: DataFrame, words_of: Callable[[str], list[str]],
-                max_words: int) -> tuple[list[str], list[str], np.ndarray]:
+def word_counts(labelled: DataFrame, words_of: Callable[[str], list[str]]
+                ) -> tuple[list[str], list[str], np.ndarray]:
     """Labels, words and ``counts[word, label]`` of rows with ``text`` and ``label``.
 
     A word counts once for each different word before it, so a passage that is
-    copied into many documents counts once.  The most frequent words are kept.
+    copied into many documents counts once.
     """
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -34,11 +42,7 @@ def word_counts(labelled: DataFrame, words_of: Callable[[str], list[str]],
     seen = (labelled.select("text", F.col("label").cast("string").alias("label"))
             .where("text IS NOT NULL AND label IS NOT NULL")
             .mapInPandas(pairs, "before string, word string, label string").distinct())
-    by_label = F.map_from_entries(F.collect_list(F.struct("label", "n")))
-    rows = (seen.groupBy("word", "label").agg(F.count("*").alias("n"))
-            .groupBy("word").agg(F.sum("n").alias("total"), by_label.alias("by_label"))
-            .orderBy(F.desc("total"), "word").limit(max_words)
-            .select("word", F.explode("by_label").alias("label", "count")).toPandas())
+    rows = seen.groupBy("word", "label").agg(F.count("*").alias("count")).toPandas()
     labels = sorted(rows["label"].unique())
     words = sorted(rows["word"].unique())
     counts = np.zeros((len(words), len(labels)))

@@ -1,7 +1,7 @@
 """Language identification with averaged hashed subword embeddings.
 
 The subword vectors of all words of a text are averaged and go through a linear
-softmax.  Training reads a bounded sample of labelled documents.  A second sample
+softmax.  Training reads a bounded sample of each language's documents.  A part of it
 scales the softmax, so its probabilities match how often it is right, and sets
 the probability below which a prediction is rejected.
 
@@ -26,9 +26,7 @@ from feedgate.llm.subwords import WordScores, portions, softmax, train
 from feedgate.llm.tables import stored, table
 
 UNKNOWN = "und"
-TRAINING_DOCUMENTS = 6_000      # about so many labelled documents are learned from
-TRAINING_WORDS = 60_000         # the most frequent words of those
-CALIBRATION_DOCUMENTS = 3_000
+DOCUMENTS_PER_LANGUAGE = 2_500  # about so many are learned from; a third of them calibrates
 ACCEPTED_ACCURACY = 0.99        # of the predictions that are not rejected
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -38,6 +36,11 @@ def words_of(text: str | None) -> list[str]:
     return LETTERS.findall((text or "").lower())
 
 
+def has_letter(text: str | None) -> bool:
+    """Signs such as a fraction count as part of a word, but are no letters."""
+    return any(any(map(str.isalpha, word.group())) for word in LETTERS.finditer(text or ""))
+
+
 @dataclass
 class LanguageModel:
     labels: list[str]
@@ -59,10 +62,9 @@ def _averages(texts: pd.Series, known: WordScores) -> np.ndarray:
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from rows with ``doc_id``, ``text`` and ``label``."""
     labelled = labelled.where("text IS NOT NULL AND label IS NOT NULL")
-    labelled = stored(sampled(labelled, TRAINING_DOCUMENTS + CALIBRATION_DOCUMENTS), "labelled-documents")
+    labelled = stored(sampled(labelled, DOCUMENTS_PER_LANGUAGE), "labelled-documents")
     calibration = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(3)) == 0
-    labels, words, counts = word_counts(sampled(labelled.where(~calibration), TRAINING_DOCUMENTS),
-                                        words_of, TRAINING_WORDS)
+    labels, words, counts = word_counts(labelled.where(~calibration), words_of)
     if not labels:
         return LanguageModel([], np.zeros((1, 1), np.float32))
     model = LanguageModel(labels, train(words, counts))
@@ -73,7 +75,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
             if len(batch):
                 yield pd.DataFrame({"label": batch["label"], "logits": list(_averages(batch["text"], known))})
 
-    held = (sampled(labelled.where(calibration), CALIBRATION_DOCUMENTS).where(F.col("label").isin(labels))
+    held = (labelled.where(calibration).where(F.col("label").isin(labels))
             .select("text", "label").mapInPandas(averages, "label string, logits array<double>").toPandas())
     if len(held):
         logits = np.stack(held["logits"])
@@ -99,7 +101,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             out = pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": UNKNOWN, "score": 0.0})
             if model.labels and len(batch):
                 chances = softmax(_averages(batch["text"], known) * model.sharpness)
-                some = np.array([bool(LETTERS.search(text or "")) for text in batch["text"]])
+                some = np.array([has_letter(text) for text in batch["text"]])
                 best = np.array(model.labels, dtype=object)[chances.argmax(axis=1)]
                 out["lang_pred"] = np.where(some, best, UNKNOWN)
                 out["score"] = np.where(some, chances.max(axis=1), 0.0)

@@ -7,7 +7,7 @@ the known word.  A few insults among thousands of harmless words would vanish in
 an average over the document, so a document is scored by its three most toxic
 words; a logistic model turns those into a probability.
 
-Training reads a bounded sample of labelled documents.  Null and empty texts have
+Training reads a bounded sample of the documents of each label.  Null and empty texts have
 no words and get the lowest score.  Rows without an id or a label are scored but
 not learned from.  Without both labels to learn from, every score is 0.
 """
@@ -27,9 +27,7 @@ from feedgate.llm.labelled_words import sampled, word_counts
 from feedgate.llm.subwords import WordScores, portions, train
 from feedgate.llm.tables import stored, table
 
-TRAINING_DOCUMENTS = 16_000     # about so many labelled documents are learned from
-TRAINING_WORDS = 80_000         # the most frequent words of those
-CALIBRATION_DOCUMENTS = 8_000
+DOCUMENTS_PER_LABEL = 12_000    # about so many are learned from; a third of them calibrates
 WORST = 3                       # words that a document is scored by
 FLOOR = -10.0                   # log-odds that stand in for words a text lacks
 
@@ -62,25 +60,27 @@ def _worst(texts: pd.Series, known: WordScores) -> np.ndarray:
     return out
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 60) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 60) -> np.ndarray:
     """Logistic regression by Newton's method, with a small ridge."""
     x = np.column_stack([np.ones(len(x)), x])
     w = np.zeros(x.shape[1])
     ridge = np.diag([1e-6, *[0.1] * (x.shape[1] - 1)])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + ridge @ w
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge + 1e-6 * np.eye(len(w)), slope)
+        slope = x.T @ (weight * (p - y)) + ridge @ w
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge + 1e-6 * np.eye(len(w)), slope)
         w -= step * min(1.0, 5.0 / max(1e-9, np.abs(step).max()))
     return w
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
-    """Learn from rows with ``doc_id``, ``text`` and ``label`` (0 or 1)."""
+    """Learn from rows with ``doc_id``, ``text``, ``label`` (0 or 1) and perhaps ``weight``,
+    the number of documents that a row stands for."""
     labelled = labelled.where("text IS NOT NULL AND label IN (0, 1) AND doc_id IS NOT NULL")
+    if "weight" not in labelled.columns:
+        labelled = labelled.withColumn("weight", F.lit(1.0))
     calibration = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(3)) == 0
-    labels, words, counts = word_counts(sampled(labelled.where(~calibration), TRAINING_DOCUMENTS),
-                                        words_of, TRAINING_WORDS)
+    labels, words, counts = word_counts(labelled.where(~calibration), words_of)
     if labels != ["0", "1"]:
         return ToxicityModel()
     scores = train(words, counts)
@@ -89,14 +89,14 @@ def fit(labelled: DataFrame) -> ToxicityModel:
         known = WordScores(scores)
         for batch in batches:
             if len(batch):
-                yield pd.DataFrame({"label": batch["label"], "odds": list(_worst(batch["text"], known))})
+                yield batch[["label", "weight"]].assign(odds=list(_worst(batch["text"], known)))
 
-    held = (sampled(labelled.where(calibration), CALIBRATION_DOCUMENTS)
-            .select("text", F.col("label").cast("double").alias("label"))
-            .mapInPandas(worst, "label double, odds array<double>").toPandas())
+    held = (labelled.where(calibration).select("text", F.col("label").cast("double").alias("label"), "weight")
+            .mapInPandas(worst, "label double, weight double, odds array<double>").toPandas())
     if held["label"].nunique() < 2:
         return ToxicityModel(scores, np.array([0.0, 1.0, *[0.0] * (WORST - 1)]))
-    return ToxicityModel(scores, _logistic(np.stack(held["odds"]), held["label"].to_numpy()))
+    weight = held["weight"].to_numpy() / held["weight"].mean()
+    return ToxicityModel(scores, _logistic(np.stack(held["odds"]), held["label"].to_numpy(), weight))
 
 
 def chance_of_toxic(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]:
@@ -131,10 +131,11 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A sample of the documents with a toxicity label, large enough to learn from,
     without those held out for tests.
 
-    Labels are sampled first: few enough to broadcast, so that no text is shuffled.
+    Each label is sampled apart, however rare it is, and before the texts are joined: the
+    ids are few enough to broadcast, so no text is shuffled.
     """
     known = labels.where("toxic IS NOT NULL").where(~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    wanted = sampled(known, TRAINING_DOCUMENTS + CALIBRATION_DOCUMENTS)
+    wanted = sampled(known, DOCUMENTS_PER_LABEL)
     return stored(docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id"), "labelled-documents")
 
 

@@ -42,3 +42,13 @@ def test_misspelled_insults_and_odd_rows(spark):
     assert got[0].score > 0.5 > got[1].score
     assert max(got[2].score, got[3].score, got[4].score) < 0.5
     assert toxicity.score(docs, toxicity.fit(docs.where("label = 0"))).first().score == 0
+
+
+def test_a_rare_language_and_signs_that_are_no_letters(spark, monkeypatch):
+    monkeypatch.setattr(language, "DOCUMENTS_PER_LANGUAGE", 60)
+    texts = ["the house and the garden", "das haus und der garten"] * 1500 + ["wixu qolm zurp vaxo"] * 5
+    docs = documents(spark, texts).selectExpr(
+        "doc_id", "text", "CASE WHEN doc_id >= 3000 THEN 'xx' WHEN doc_id % 2 = 0 THEN 'en' ELSE 'de' END AS label")
+    model = language.fit(docs)
+    got = rows(language.predict(documents(spark, ["zurp wixu", "½ ² ①", "½ haus"]), model))
+    assert [got[i].lang_pred for i in range(3)] == ["xx", "und", "de"]
