@@ -6,9 +6,9 @@ share a hash still form two groups; partial aggregation reduces a large group
 to one row per task before anything is shuffled.  Of equal texts the row with
 the largest id stays.
 
-A null text counts as empty.  Rows that repeat both id and text are one
-document: they are kept or dropped together.  A group whose ids are all null
-has a null ``keep_id`` and keeps its rows; ``drop_exact_duplicates`` leaves one.
+A null text counts as empty.  Rows that repeat both id and text are judged
+alike, and a group whose ids are all null has a null ``keep_id`` and keeps its
+rows; ``drop_exact_duplicates`` leaves one row of either.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.llm.tables import ascii_lower, one_copy_without_id, table, without_rows
+from feedgate.llm.tables import ascii_lower, one_of_each, table, without_rows
 
 EXACT_DUPLICATES_SQL = """
 WITH t AS (
@@ -51,7 +51,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with their own columns."""
-    docs = one_copy_without_id(docs, F.lit(True))
+    docs = one_of_each(docs, F.lit(True))
     gone = exact_duplicates(docs).where(~F.col("kept")).withColumnRenamed("text_sha256", "text_key")
     return without_rows(docs, gone, F.sha2(ascii_lower(F.col("text")), 256))
 

@@ -8,7 +8,8 @@ coordination between tasks and gives the same corpus on every run.  Copies are
 then dealt and ordered by a hash, which shuffles the corpus globally.
 
 Rows with a null source form a source of their own.  A source that holds no
-characters keeps its rows once on average.  Rows that repeat an id draw alike.
+characters keeps its rows once on average.  Rows that repeat an id draw alike; rows
+without an id draw by their text.  A corpus that is mixed again gets a new ``copy_no``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.llm.tables import sized_broadcast, stored, table, uniform
+from feedgate.llm.tables import sized_broadcast, stored, table, uniform, unused
 
 # Without given weights, a source's target weight is its size to this power:
 # 1 keeps the corpus as it is, 0 gives every source the same share.
@@ -71,16 +72,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
     shuffled order."""
     rates = repetition_rates(docs, weights, epochs)
     steps = rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
-    drawn = uniform(F.lit(seed), F.col("doc_id"))
+    drawn = F.when(F.col("doc_id").isNull(), uniform(F.lit(seed), F.col("text"))).otherwise(
+        uniform(F.lit(seed), F.col("doc_id")))
     joined = docs.join(sized_broadcast(steps, MAX_BROADCAST_SOURCES),
                        docs["source"].eqNullSafe(F.col("_source")))
     copies = F.size(F.filter("_steps", lambda step: step < F.col("_drawn")))
     out = (joined.withColumn("_drawn", drawn).withColumn("_copies", copies).where("_copies > 0")
-           .select(*[docs[c] for c in docs.columns],
+           .select(*[docs[c] for c in docs.columns if c != "copy_no"],
                    F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy_no")))
-    order = F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("copy_no"))
-    return (out.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-            .drop("_order"))
+    order = unused(out, "_order")
+    return (out.withColumn(order, F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("copy_no")))
+            .repartition(order).sortWithinPartitions(order).drop(order))
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

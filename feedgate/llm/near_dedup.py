@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.llm.components import connected_components
-from feedgate.llm.tables import ascii_lower, one_copy_without_id, stored, table, without_rows
+from feedgate.llm.tables import ascii_lower, one_of_each, stored, table, without_rows
 
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 85
@@ -233,7 +233,7 @@ def _judged(docs: DataFrame, width: int, percent: int, halves: int) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
                          halves: int = HALVES) -> DataFrame:
     """The rows of ``docs`` with one document left of every group."""
-    docs = one_copy_without_id(docs, F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    docs = one_of_each(docs, F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
     return without_rows(docs, _judged(docs, width, percent, halves).where(~F.col("kept")), text_key())
 
 

@@ -46,14 +46,24 @@ def without_rows(docs: DataFrame, gone: DataFrame, text_key: Column) -> DataFram
                      "left_anti").select(docs.columns)
 
 
-def one_copy_without_id(docs: DataFrame, of: Column) -> DataFrame:
-    """``docs`` with one row left of those ``of`` which have no id and equal texts:
-    nothing else tells such copies apart."""
-    copies = F.col("doc_id").isNull() & of
-    if docs.where(copies).isEmpty():
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, longer by as many signs as it takes to clash with no column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def one_of_each(docs: DataFrame, of: Column) -> DataFrame:
+    """``docs`` with one row left of those ``of`` which repeat both the id and the text."""
+    text_key = F.sha2(ascii_lower(F.col("text")), 256)
+    repeated = stored(docs.where(of).groupBy("doc_id", text_key.alias("text_key")).agg(F.count("*").alias("n"))
+                      .where("n > 1").select(F.col("doc_id").alias("_gone_id"), "text_key"), "repeated-rows")
+    if repeated.isEmpty():
         return docs
-    single = docs.where(copies).withColumn("_text", ascii_lower(F.col("text"))).dropDuplicates(["_text"])
-    return docs.where(~copies).unionByName(single.drop("_text"))
+    same = docs["doc_id"].eqNullSafe(F.col("_gone_id")) & (text_key == repeated["text_key"])
+    key = unused(docs, "_text_key")
+    single = docs.join(repeated, same, "left_semi").withColumn(key, text_key).dropDuplicates(["doc_id", key])
+    return docs.join(repeated, same, "left_anti").unionByName(single.drop(key))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
