@@ -64,28 +64,46 @@ def pairs_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys >> 32, keys & 0xFFFFFFFF, n
 
 
+def blocks(texts: list[bytes]) -> Iterator[slice]:
+    """Texts that are worked on together: about ``BLOCK_TOKENS`` tokens, or one longer text."""
+    first, size = 0, 0
+    for number, text in enumerate(texts, 1):
+        size += len(text) // 2
+        if size >= BLOCK_TOKENS or number == len(texts):
+            yield slice(first, number)
+            first, size = number, 0
+
+
 def count_pairs(texts: list[bytes], target: np.ndarray) -> pd.DataFrame:
     """Every ``gram`` of some texts (pairs, single tokens, all tokens and starts), with its
     number in the target and in all."""
-    text, pair, n = pairs_of(texts)
-    single = ANY << 16 | pair & 0xFFFF
-    first = pair >> 16 == START
-    grams = np.concatenate([pair, single, np.full(len(pair), TOTAL), np.full(first.sum(), ANY << 16 | START)])
-    every = np.concatenate([n, n, n, n[first]])
-    mine = every * target[np.concatenate([text, text, text, text[first]])]
-    gram, total = merged(grams, every)
-    return pd.DataFrame({"gram": gram, "target": merged(grams, mine)[1], "every": total})
+    pairs, every, mine = (np.zeros(0, np.int64) for _ in range(3))
+    for block in blocks(texts):
+        text, pair, n = pairs_of(texts[block])
+        both = np.concatenate([pairs, pair])
+        mine = merged(both, np.concatenate([mine, n * target[block][text]]))[1]
+        pairs, every = merged(both, np.concatenate([every, n]))
+    first = pairs >> 16 == START
+    grams = np.concatenate([pairs, ANY << 16 | pairs & 0xFFFF, np.full(len(pairs), TOTAL),
+                            np.full(first.sum(), ANY << 16 | START)])
+    gram, every_gram = merged(grams, np.concatenate([every, every, every, every[first]]))
+    return pd.DataFrame({"gram": gram, "every": every_gram,
+                         "target": merged(grams, np.concatenate([mine, mine, mine, mine[first]]))[1]})
 
 
 def losses(texts: list[bytes], target: np.ndarray, counts: pd.DataFrame) -> np.ndarray:
     """Target loss and background loss (sums, in bits) of each text, its own tokens left out.
     A gram that ``counts`` lacks occurs only here."""
+    counts = counts.sort_values("gram")
+    grams, seen = counts["gram"].to_numpy(), counts[["target", "every"]].to_numpy(np.int64)
+    return np.hstack([np.zeros((2, 0)), *[_losses(texts[block], target[block], grams, seen) for block in blocks(texts)]])
+
+
+def _losses(texts: list[bytes], target: np.ndarray, grams: np.ndarray, seen: np.ndarray) -> np.ndarray:
     text, pair, n = pairs_of(texts)
     out = np.zeros((2, len(texts)))
     if not len(text):
         return out
-    counts = counts.sort_values("gram")
-    grams, seen = counts["gram"].to_numpy(), counts[["target", "every"]].to_numpy(np.int64)
 
     def elsewhere(gram: np.ndarray, own: np.ndarray, of: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
