@@ -62,8 +62,14 @@ def train(words: list[str], counts: np.ndarray, epochs: int = 6, batch: int = 20
     target = counts / np.maximum(counts.sum(axis=0), 1e-9)
     target *= len(words) / max(target.sum(), 1e-9)
     target = np.minimum(target, 50.0)      # a very frequent word is not worth more than 50
-    ids, owner = subwords(words) if words else (np.zeros(0, int), np.zeros(0, int))
-    ends = np.searchsorted(owner, np.arange(len(words) + 1))
+    # Subwords of some words at a time, since finding them takes far more memory than they do.
+    ids, sizes_of = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for at in range(0, len(words), 20_000):
+        some = words[at:at + 20_000]
+        found, owner = subwords(some)
+        ids.append(found.astype(np.int32))
+        sizes_of.append(np.bincount(owner, minlength=len(some)))
+    ids, ends = np.concatenate(ids), np.cumsum(np.concatenate(sizes_of))
     blocks = np.array_split(rng.permutation(len(words)), max(1, len(words) // batch)) if words else []
     for _ in range(epochs):
         for block in blocks:
