@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedgate.operators import metrics as M
 from feedgate.operators import profiles as P
 from feedgate.operators import validate as V
+from feedgate.operators.progress import batch_lag, processing_times, run_snapshots
 from feedgate.plans import common as C
 from feedgate.sources import offsets as O
 from feedgate.sources.logs import IDENTITY
@@ -79,8 +80,19 @@ def processing_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.processing_delay(C.all_logs(spark, base_dir), C.read_table(spark, base_dir, "stream_batches"))
 
 
+def stream_lag_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each micro-batch of the feed streams read, and how far it was behind the log's end."""
+    return batch_lag(C.read_table(spark, base_dir, "stream_batches"))
+
+
 # ----------------------------------------------------------- item metrics
 
+def item_metrics_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counter, histogram and meter of each run of the item stream, written as one table."""
+    times = processing_times(C.log(spark, base_dir, "item_log"), C.read_table(spark, base_dir, "stream_batches"))
+    return C.written(run_snapshots(times), "item-metrics")
+
+
 def record_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages the item job processed, valid or not."""
     return M.record_count(C.log(spark, base_dir, "item_log"))

@@ -15,6 +15,7 @@ the console received.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,6 +26,7 @@ from feedgate.functions.contracts import Contract
 from feedgate.operators import batching as B
 from feedgate.operators import metrics as M
 from feedgate.operators import validate as V
+from feedgate.operators.changes import changed_records
 from feedgate.plans import common as C
 from feedgate.plans import feeds, health
 from feedgate.sinks import delivery as D
@@ -49,6 +51,7 @@ class Outputs:
     console_tee: str | None = None
     quarantine: str | None = None         # Parquet folder for rejects
     metrics: str | None = None            # Parquet folder for processing metrics
+    on_written: Callable[[int], None] | None = None   # told each micro-batch whose outputs are written
 
 
 def reject_rows(checked: DataFrame) -> DataFrame:
@@ -58,8 +61,9 @@ def reject_rows(checked: DataFrame) -> DataFrame:
 
 def deliver(df: DataFrame, column: str, out: Outputs) -> None:
     sinks = {}
+    key = F.concat_ws("-", *IDENTITY) if set(IDENTITY) <= set(df.columns) else None
     if out.queue_url:
-        sinks["queue"] = lambda d: D.send_to_queue(d, out.queue_url, out.queue, column)
+        sinks["queue"] = lambda d: D.send_to_queue(d, out.queue_url, out.queue, column, key=key)
     if out.endpoint:
         sinks["http"] = lambda d: D.post_bodies(d, out.endpoint, api_key_env=out.api_key_env,
                                                record=out.record_requests,
@@ -79,13 +83,6 @@ def _store_rejects(checked: DataFrame, out: Outputs) -> None:
     reject_rows(checked).write.parquet(f"{out.quarantine.rstrip('/')}/run={uuid.uuid4().hex[:12]}")
 
 
-def _written(records: DataFrame) -> DataFrame:
-    """The job's records, written once: what is delivered is what is returned."""
-    path = C.work_dir(records.sparkSession, "records")
-    records.write.parquet(path)
-    return records.sparkSession.read.schema(records.schema).parquet(path)
-
-
 def _checked(log: DataFrame, contract: Contract) -> DataFrame:
     return V.check(log, contract, keep=[*IDENTITY, "log_ts"], keep_text=True) \
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -97,7 +94,8 @@ def run_group_job(log: DataFrame, contract: Contract, out: Outputs) -> DataFrame
     try:
         if out.quarantine:
             _store_rejects(checked, out)
-        records = _written(distinct_messages(V.valid_records(checked, contract, [*IDENTITY, "log_ts"])))
+        records = C.written(distinct_messages(V.valid_records(checked, contract, [*IDENTITY, "log_ts"])),
+                            "records")
         deliver(records, "record_json", out)
         return records
     finally:
@@ -117,9 +115,9 @@ def run_item_job(log: DataFrame, contract: Contract, out: Outputs,
             for name, measure in ITEM_METRICS.items():
                 measure(msgs).write.mode("overwrite").parquet(f"{out.metrics}/{name}")
         recs = V.valid_records(checked, contract, [*IDENTITY, "log_ts"])
-        records = _written(distinct_messages(recs.select(
+        records = C.written(distinct_messages(recs.select(
             B.window_start("log_ts", size_seconds).alias("window_start"), *IDENTITY,
-            "record_json")))
+            "record_json")), "records")
         deliver(records, "record_json", out)
         return records
     finally:
@@ -133,8 +131,8 @@ def run_related_item_job(log: DataFrame, contract: Contract, out: Outputs) -> Da
         if out.quarantine:
             _store_rejects(checked, out)
         recs = V.valid_records(checked, contract, [*IDENTITY, "log_ts"])
-        batches = _written(B.window_batches(recs, "log_ts", feeds.RELATED_WINDOW_SECONDS,
-                                            feeds.ARRIVAL_ORDER, collapse_copies=True))
+        batches = C.written(B.window_batches(recs, "log_ts", feeds.RELATED_WINDOW_SECONDS,
+                                             feeds.ARRIVAL_ORDER, collapse_copies=True), "batches")
         deliver(batches, "body", out)
         return batches
     finally:
@@ -209,10 +207,10 @@ def repost(batches: DataFrame, receipts: DataFrame, new_receipts: str, url: str,
     """
     tried = receipts.groupBy("window_start").agg(
         F.max("attempt").alias("tried"), F.bool_or(F.col("http_status") == 200).alias("accepted"))
-    missing = _written(batches.join(tried, "window_start", "left")
-                       .filter(~F.coalesce("accepted", F.lit(False)))
-                       .select("window_start", (F.coalesce("tried", F.lit(0)) + 1).cast("int").alias("attempt"),
-                               "n_records", "body"))
+    missing = C.written(
+        batches.join(tried, "window_start", "left").filter(~F.coalesce("accepted", F.lit(False)))
+        .select("window_start", (F.coalesce("tried", F.lit(0)) + 1).cast("int").alias("attempt"),
+                "n_records", "body"), "missing-batches")
     D.post_bodies(missing, url, record=record, receipts=new_receipts, fail_on_error=False)
     return missing
 
@@ -224,6 +222,15 @@ def repost_unaccepted_batches(spark: SparkSession, base_dir: str) -> DataFrame:
                   f"{folder}/receipts", RELATED_ENDPOINT, f"{RECORD_SCHEME}{folder}/requests")
 
 
+def item_change_delivery(spark: SparkSession, base_dir: str, queue: str = ITEM_QUEUE) -> DataFrame:
+    """Item records that differ from the item's previous record, sent to the item queue."""
+    folder, items = C.work_dir(spark, "item-changes"), C.contract(spark, base_dir, "item")
+    checked = V.check(C.log(spark, base_dir, "item_log"), items, keep=[*IDENTITY, "log_ts"])
+    changed = C.written(changed_records(checked, items, "SAP#", "sap_number"), "changed-items")
+    deliver(changed, "record_json", Outputs(queue_url=f"{RECORD_SCHEME}{folder}/queue", queue=queue))
+    return changed
+
+
 def console_echo(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every related-item batch body printed in full, read back."""
     folder = C.work_dir(spark, "console")

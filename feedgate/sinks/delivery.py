@@ -14,7 +14,7 @@ import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,10 +61,13 @@ def post_bodies(df: DataFrame, url: str, *, api_key_env: str | None = None,
 
 
 def send_to_queue(df: DataFrame, url: str, queue: str, column: str = "record_json",
-                  login: str | None = None, passcode_env: str | None = None) -> None:
-    """Send each row's ``column`` to ``queue`` as one UTF-8 bytes message."""
+                  login: str | None = None, passcode_env: str | None = None,
+                  key: Column | None = None) -> None:
+    """Send each row's ``column`` to ``queue`` as one UTF-8 bytes message.  ``key`` names the
+    message, so that one that is sent again can be told from a new one."""
     sources.register(df.sparkSession)
-    w = df.select(F.col(column).alias("body")).write.format("feedgate_queue").mode("append") \
+    keys = [] if key is None else [key.alias("key")]
+    w = df.select(F.col(column).alias("body"), *keys).write.format("feedgate_queue").mode("append") \
         .option("url", url).option("queue", queue)
     if login is not None:
         w = w.option("login", login)
@@ -112,6 +115,13 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     return _jsonl(spark, folder, schema).select("queue", F.unbase64("body_b64").alias("body"))
 
 
+def received(spark: SparkSession, folder: str) -> DataFrame:
+    """What a recording queue or endpoint received, by ``key``; repeated deliveries once."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("key", "body", "body_b64")])
+    body = F.coalesce("body", F.unbase64("body_b64").cast("string"))
+    return _jsonl(spark, folder, schema).select("key", body.alias("body")).distinct()
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the console sink printed (from its ``tee`` folder)."""
     return _jsonl(spark, folder, T.StructType([T.StructField("line", T.StringType())]))

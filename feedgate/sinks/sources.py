@@ -19,11 +19,12 @@ response); ``max_records`` (the recorder answers 413 to longer arrays);
 ``max_in_flight`` (default 8); ``attempts`` (default 4);
 ``backoff_seconds`` (default 0.5); ``fail_on_error`` (default true).
 The row column ``body`` is posted; ``window_start``, when present, is
-copied to the receipt, and ``attempt`` is the number of the first attempt.
+copied to the receipt and sent as ``Idempotency-Key``; ``attempt`` is the number of the
+first attempt.
 
 ``feedgate_queue``: ``url`` (``stomp://host:port`` or ``record:<folder>``),
 ``queue``, ``login``, ``passcode_env``.  The row column ``body`` (string
-or bytes) becomes one bytes message.
+or bytes) becomes one bytes message; the column ``key``, when present, its ``message-key``.
 
 ``feedgate_console``: prints the ``line`` column (else the first column)
 in full, one line per row, to the task's standard output; ``tee`` names a
@@ -118,7 +119,7 @@ def _post_rows(options, rows) -> DeliveryCount:
             n += 1
             sent = dt.datetime.now(dt.timezone.utc)
             t0 = time.perf_counter()
-            r = http.post(body)
+            r = http.post(body, _iso(window_start))
             if receipts is not None:
                 receipts.write({
                     "request_id": uuid.uuid4().hex, "endpoint": url,
@@ -168,7 +169,8 @@ def _queue_rows(options, rows) -> DeliveryCount:
     try:
         for row in rows:
             body = row["body"]
-            q.send(body.encode("utf-8") if isinstance(body, str) else bytes(body))
+            q.send(body.encode("utf-8") if isinstance(body, str) else bytes(body),
+                   row["key"] if "key" in row else None)
             n += 1
     finally:
         q.close()

@@ -86,15 +86,18 @@ class HttpTransport:
     def __init__(self, url: str, api_key: str | None = None, timeout: float = 30.0):
         self.url, self.api_key, self.timeout = url, api_key, timeout
 
-    def headers(self) -> dict[str, str]:
+    def headers(self, key: str | None = None) -> dict[str, str]:
         h = {"Content-Type": "application/json"}
+        if key is not None:
+            h["Idempotency-Key"] = key
         if self.api_key is not None:
             h["Authorization"] = self.api_key
         return h
 
-    def post(self, body: str) -> Response:
+    def post(self, body: str, key: str | None = None) -> Response:
+        """``key`` names the delivery, so that the endpoint can ignore a repetition."""
         req = urllib.request.Request(self.url, data=body.encode("utf-8"), method="POST",
-                                     headers=self.headers())
+                                     headers=self.headers(key))
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as r:
                 return Response(r.status, r.read().decode("utf-8", "replace"))
@@ -123,13 +126,13 @@ class RecordingHttpTransport(HttpTransport):
         self._statuses = statuses or [200]
         self._n = 0
 
-    def post(self, body: str) -> Response:
+    def post(self, body: str, key: str | None = None) -> Response:
         status = self._statuses[self._n % len(self._statuses)]
         self._n += 1
         if self._max_records is not None and len(json.loads(body)) > self._max_records:
             status = 413
         self._out.write({"url": self.url, "authorization": self.api_key,
-                         "content_type": self.headers()["Content-Type"], "body": body,
+                         "content_type": self.headers()["Content-Type"], "key": key, "body": body,
                          "status": status})
         if status is None:
             return Response(None, None)
@@ -192,9 +195,10 @@ class StompQueueTransport:
             buf += chunk
         return buf.lstrip(b"\r\n")
 
-    def send(self, body: bytes) -> None:
-        self._send_frame("SEND", {"destination": f"/queue/{self.queue}",
-                                  "content-length": str(len(body))}, body)
+    def send(self, body: bytes, key: str | None = None) -> None:
+        """``key`` names the message, so that consumers can ignore a repetition."""
+        headers = {"destination": f"/queue/{self.queue}", "content-length": str(len(body))}
+        self._send_frame("SEND", headers | ({} if key is None else {"message-key": key}), body)
 
     def close(self) -> None:
         try:
@@ -213,8 +217,8 @@ class RecordingQueueTransport:
         self.queue = queue
         self._out = JsonLines(folder, "messages")
 
-    def send(self, body: bytes) -> None:
-        self._out.write({"queue": self.queue, "body_b64": base64.b64encode(body).decode("ascii")})
+    def send(self, body: bytes, key: str | None = None) -> None:
+        self._out.write({"queue": self.queue, "key": key, "body_b64": base64.b64encode(body).decode("ascii")})
 
     def close(self) -> None:
         self._out.close()
