@@ -64,7 +64,8 @@ def decayed_sum(df: DataFrame, step: str, weight: Column, decay_per_step: float,
     Rows are cut into blocks of ``block`` steps.  One window per block sums its
     own rows, with weights rebased to the block start so that no power overflows
     (``decay ** -block`` stays finite).  The decayed total of all earlier blocks
-    comes from a summary of one row per block, joined back on the block.
+    comes from a summary of one row per block, joined back on the block.  It reaches back only
+    as far as a weight is more than zero in floating point, so no row gathers the whole log.
     """
     ln_d = math.log(decay_per_step)
     if not (decay_per_step < 1 and -ln_d * block < 700):
@@ -79,7 +80,7 @@ def decayed_sum(df: DataFrame, step: str, weight: Column, decay_per_step: float,
     totals = rows.groupBy("_blk").agg(
         F.sum(F.col("_w") * F.exp(F.lit(ln_d) * (F.lit(block) - since_start))).alias("total"))
     earlier = F.collect_list(F.struct("_blk", "total")).over(
-        Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
+        Window.orderBy("_blk").rangeBetween(-math.ceil(745 / (-ln_d * block)) - 1, -1))
     carry = totals.select("_blk", earlier.alias("_earlier")).select("_blk", F.aggregate(
         "_earlier", F.lit(0.0), lambda acc, b: acc + b["total"] * F.exp(
             F.lit(ln_d * block) * (F.col("_blk") - b["_blk"] - 1))).alias("_carry"))

@@ -128,7 +128,8 @@ def capped_json_batches(spark: SparkSession, base_dir: str, cap: int = 100,
     c = C.contract(spark, base_dir, "related_item")
     keep = [*IDENTITY, "log_ts"]
     log = C.log(spark, base_dir, "related_log")
-    recs = V.valid_records(V.check(log, c, keep=keep), c, keep)
+    # Ranking and joining read the records twice, so they are stored instead of checked twice.
+    recs = C.written(V.valid_records(V.check(log, c, keep=keep), c, keep), "valid-records")
     return B.capped_batches(recs, "log_ts", size_seconds, ARRIVAL_ORDER, cap, collapse_copies=True)
 
 

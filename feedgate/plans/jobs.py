@@ -149,14 +149,6 @@ def group_feed(spark: SparkSession, base_dir: str) -> DataFrame:
         console_tee=f"{folder}/console", quarantine=f"{folder}/rejects"))
 
 
-def item_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The item job with recorded outputs; returns the records it delivered."""
-    folder = C.work_dir(spark, "item-feed")
-    return run_item_job(C.log(spark, base_dir, "item_log"), C.contract(spark, base_dir, "item"), Outputs(
-        queue_url=f"{RECORD_SCHEME}{folder}/queue", queue=ITEM_QUEUE, quarantine=f"{folder}/rejects",
-        metrics=f"{folder}/metrics"))
-
-
 def related_item_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The related-item job with recorded outputs; returns the batches it posted."""
     folder = C.work_dir(spark, "related-feed")

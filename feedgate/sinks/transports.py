@@ -10,13 +10,13 @@ with a ``record:<folder>`` address.
 from __future__ import annotations
 
 import base64
+import http.client
 import json
 import os
 import re
 import socket
+import threading
 import time
-import urllib.error
-import urllib.request
 import uuid
 from dataclasses import dataclass
 from urllib.parse import urlparse
@@ -80,11 +80,13 @@ class Response:
 
 
 class HttpTransport:
-    """POSTs bodies with ``urllib``.  The key goes verbatim into
-    ``Authorization`` when set; the content type is JSON."""
+    """POSTs bodies over one kept-alive connection for each thread that sends.  The key goes
+    verbatim into ``Authorization`` when set; the content type is JSON."""
 
     def __init__(self, url: str, api_key: str | None = None, timeout: float = 30.0):
         self.url, self.api_key, self.timeout = url, api_key, timeout
+        self._own = threading.local()
+        self._connections: list[http.client.HTTPConnection] = []
 
     def headers(self, key: str | None = None) -> dict[str, str]:
         h = {"Content-Type": "application/json"}
@@ -96,18 +98,36 @@ class HttpTransport:
 
     def post(self, body: str, key: str | None = None) -> Response:
         """``key`` names the delivery, so that the endpoint can ignore a repetition."""
-        req = urllib.request.Request(self.url, data=body.encode("utf-8"), method="POST",
-                                     headers=self.headers(key))
-        try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as r:
+        connection = getattr(self._own, "connection", None)
+        if connection is None:
+            connection = self._own.connection = self._connect()
+        # The other side may have closed a connection that was idle; only then is a second
+        # request worth while at once.
+        for _ in range(2 if connection.sock is not None else 1):
+            try:
+                connection.request("POST", self._path, body.encode("utf-8"), self.headers(key))
+                r = connection.getresponse()
                 return Response(r.status, r.read().decode("utf-8", "replace"))
-        except urllib.error.HTTPError as e:
-            return Response(e.code, e.read().decode("utf-8", "replace"))
-        except (urllib.error.URLError, OSError):
-            return Response(None, None)
+            except (http.client.HTTPException, OSError) as failure:
+                connection.close()
+                if not isinstance(failure, (http.client.RemoteDisconnected, ConnectionResetError, BrokenPipeError)):
+                    break
+        return Response(None, None)
+
+    @property
+    def _path(self) -> str:
+        u = urlparse(self.url)
+        return (u.path or "/") + (f"?{u.query}" if u.query else "")
+
+    def _connect(self) -> http.client.HTTPConnection:
+        u = urlparse(self.url)
+        kind = http.client.HTTPSConnection if u.scheme == "https" else http.client.HTTPConnection
+        self._connections.append(kind(u.hostname, u.port, timeout=self.timeout))
+        return self._connections[-1]
 
     def close(self) -> None:
-        pass
+        for connection in self._connections:
+            connection.close()
 
 
 class RecordingHttpTransport(HttpTransport):

@@ -4,9 +4,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from feedgate.sinks import delivery as D
+from feedgate.sinks import sources, transports
 from feedgate.sinks.transports import RECORD_SCHEME
 from tests.helpers import rows
 
@@ -69,3 +71,37 @@ def test_fan_out_feeds_every_sink(spark, scratch):
     printed = rows(D.read_lines(spark, scratch + "/fc"))
     assert queued == printed == rows(df)
     assert os.listdir(scratch + "/fc")
+
+
+def test_requests_share_kept_alive_connections(monkeypatch):
+    """A stand-in for the connection answers every third request by hanging up once."""
+    opened, seen = [], []
+
+    class Connection:
+        def __init__(self, host, port, timeout):
+            opened.append((host, port))
+            self.sock, self.n = None, 0
+
+        def request(self, method, path, body, headers):
+            self.sock, self.n = object(), self.n + 1
+            if self.n % 3 == 0:
+                raise transports.http.client.RemoteDisconnected("idle for too long")
+            seen.append((method, path, body.decode(), headers["Idempotency-Key"]))
+
+        def getresponse(self):
+            return self
+
+        status = 200
+
+        def read(self):
+            return b"ok"
+
+        def close(self):
+            self.sock = None
+
+    monkeypatch.setattr(transports.http.client, "HTTPConnection", Connection)
+    rows = [Row(body=f"[{i}]", window_start=dt.datetime(2024, 1, 1, 0, i)) for i in range(40)]
+    count = sources._post_rows({"url": "http://endpoint.invalid:81/a?b=c", "max_in_flight": "3"}, iter(rows))
+    assert (count.sent, count.ok) == (40, 40)
+    assert 1 <= len(opened) <= 3 and set(opened) == {("endpoint.invalid", 81)}
+    assert sorted(seen) == sorted(("POST", "/a?b=c", f"[{i}]", f"2024-01-01T00:{i:02}:00+00:00") for i in range(40))
