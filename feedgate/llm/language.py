@@ -26,7 +26,7 @@ from feedgate.llm.subwords import WordScores, portions, softmax, train
 from feedgate.llm.tables import stored, table
 
 UNKNOWN = "und"
-DOCUMENTS_PER_LANGUAGE = 2_500  # about so many are learned from; a third of them calibrates
+DOCUMENTS_PER_LANGUAGE = 1_500  # about so many are learned from; a third of them calibrates
 ACCEPTED_ACCURACY = 0.99        # of the predictions that are not rejected
 
 LETTERS = re.compile(r"[^\W\d_]+")

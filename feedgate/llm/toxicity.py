@@ -27,7 +27,7 @@ from feedgate.llm.labelled_words import sampled, word_counts
 from feedgate.llm.subwords import WordScores, portions, train
 from feedgate.llm.tables import stored, table
 
-DOCUMENTS_PER_LABEL = 6_000     # about so many are learned from; a third of them calibrates
+DOCUMENTS_PER_LABEL = 4_000     # about so many are learned from; a third of them calibrates
 WORST = 3                       # words that a document is scored by
 FLOOR = -10.0                   # log-odds that stand in for words a text lacks
 
