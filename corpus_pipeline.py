@@ -4,6 +4,10 @@ Every stage takes a session, the documents that the stage before it kept and the
 folder of the other tables, and returns a DataFrame.  ``run`` writes each result
 to the shared work folder and reads it again, so a lost executor never repeats an
 earlier stage.
+
+Null texts count as empty and stay unless another row is equal.  Rows are dropped by id
+and text together, so a row without an id or with a repeated one is judged by its own
+text, and of rows that repeat whole one is left.  An empty table gives an empty corpus.
 """
 
 from __future__ import annotations
