@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from feedgate.operators import metrics as M
 from feedgate.operators import profiles as P
 from feedgate.operators import validate as V
-from feedgate.operators.progress import batch_lag, processing_times, run_snapshots
+from feedgate.operators.current import outcomes, outdated
+from feedgate.operators.progress import batch_lag, processing_times, read_gaps, run_snapshots
 from feedgate.plans import common as C
 from feedgate.sources import offsets as O
 from feedgate.sources.logs import IDENTITY
@@ -85,6 +86,18 @@ def stream_lag_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch_lag(C.read_table(spark, base_dir, "stream_batches"))
 
 
+def feed_read_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of the topic logs that the feed streams never read or read more than once."""
+    return read_gaps(C.all_logs(spark, base_dir), C.read_table(spark, base_dir, "stream_batches"))
+
+
+def outdated_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items whose latest messages were rejected: receivers hold an older record of them, or none."""
+    checked = V.check(C.log(spark, base_dir, "item_log"), C.contract(spark, base_dir, "item"),
+                      keep=[*IDENTITY, "log_ts", "msg_key"])
+    return outdated(C.written(outcomes(checked, "SAP#"), "item-outcomes")).withColumnRenamed("item", "sap_number")
+
+
 # ----------------------------------------------------------- item metrics
 
 def item_metrics_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,6 +297,28 @@ FROM related_log l JOIN b USING (topic, kafka_partition)
 WHERE b.o_from IS NOT NULL AND l.kafka_offset >= b.o_from AND l.kafka_offset < b.o_to
 """
 
+FEED_READ_AUDIT_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset FROM (
+    SELECT topic, kafka_partition, kafka_offset FROM related_log
+    UNION ALL SELECT topic, kafka_partition, kafka_offset FROM group_log
+    UNION ALL SELECT topic, kafka_partition, kafka_offset FROM item_log)),
+e AS (SELECT DISTINCT * FROM stream_batches),
+r AS (
+  SELECT m.topic, m.kafka_partition, m.kafka_offset, count(e.run_id) AS n_reads
+  FROM m LEFT JOIN e ON e.topic = m.topic AND e.kafka_partition = m.kafka_partition
+                    AND e.start_offset <= m.kafka_offset AND m.kafka_offset < e.end_offset
+  GROUP BY ALL),
+s AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset)
+          - row_number() OVER (PARTITION BY topic, kafka_partition, n_reads ORDER BY kafka_offset) AS stretch
+  FROM r)
+SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       count(*) AS n_messages, n_reads
+FROM s WHERE n_reads <> 1
+GROUP BY topic, kafka_partition, n_reads, stretch
+"""
+
 
 def landing_copy_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, messages and landing copies per topic and partition of all logs."""

@@ -27,6 +27,7 @@ from feedgate.operators import batching as B
 from feedgate.operators import metrics as M
 from feedgate.operators import validate as V
 from feedgate.operators.changes import changed_records
+from feedgate.operators.current import in_ranges, keyed_requests, latest_records
 from feedgate.plans import common as C
 from feedgate.plans import feeds, health
 from feedgate.sinks import delivery as D
@@ -223,6 +224,31 @@ def item_change_delivery(spark: SparkSession, base_dir: str, queue: str = ITEM_Q
     return changed
 
 
+def sync_related_items(log: DataFrame, contract: Contract, url: str, receipts: str, cap: int = 100,
+                       api_key_env: str | None = None, record: str | None = None) -> DataFrame:
+    """Send an endpoint the current related items of every group, at most ``cap`` a request.
+
+    Returns the requests.  Their ``request_key`` is new in each run, goes along as
+    ``Idempotency-Key`` and stands in the receipts, so an answer can be traced to its group.
+    """
+    checked = V.check(log, contract, keep=[*IDENTITY, "log_ts"])
+    latest = latest_records(checked, contract, {"GroupCode": "group_code", "SKU": "sku"})
+    ranges = C.written(in_ranges(latest, ["group_code", "sku"]), "current-items")
+    key = F.concat_ws("-", F.lit(uuid.uuid4().hex[:12]), F.md5("group_code"), "chunk")
+    requests = C.written(keyed_requests(ranges, "group_code", "sku", cap).withColumnRenamed("items", "skus")
+                         .withColumn("request_key", key), "sync-requests")
+    D.post_bodies(requests, url, api_key_env=api_key_env, record=record, receipts=receipts, fail_on_error=False)
+    return requests
+
+
+def related_item_full_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current related items of every group, as posted to a new or recovered endpoint."""
+    folder = C.work_dir(spark, "full-sync")
+    return sync_related_items(
+        C.log(spark, base_dir, "related_log"), C.contract(spark, base_dir, "related_item"), RELATED_ENDPOINT,
+        f"{folder}/receipts", record=f"{RECORD_SCHEME}{folder}/requests").drop("request_key")
+
+
 def console_echo(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every related-item batch body printed in full, read back."""
     folder = C.work_dir(spark, "console")

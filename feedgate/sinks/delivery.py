@@ -130,3 +130,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts the HTTP sink wrote, in the shape of the receipts table."""
     return _jsonl(spark, folder, RECEIPT_SCHEMA)
+
+
+def read_keyed_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts of rows that were posted with a ``request_key``, which tells them apart."""
+    return _jsonl(spark, folder, T.StructType([T.StructField("request_key", T.StringType()), *RECEIPT_SCHEMA]))

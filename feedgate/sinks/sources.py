@@ -111,7 +111,7 @@ def _post_rows(options, rows) -> DeliveryCount:
     backoff = float(options.get("backoff_seconds", "0.5"))
     fail = options.get("fail_on_error", "true").lower() == "true"
 
-    def one(body: str, window_start, first_attempt: int) -> int | None:
+    def one(body: str, window_start, first_attempt: int, request_key: str | None) -> int | None:
         n = first_attempt - 1
 
         def send():
@@ -119,10 +119,10 @@ def _post_rows(options, rows) -> DeliveryCount:
             n += 1
             sent = dt.datetime.now(dt.timezone.utc)
             t0 = time.perf_counter()
-            r = http.post(body, _iso(window_start))
+            r = http.post(body, request_key or _iso(window_start))
             if receipts is not None:
                 receipts.write({
-                    "request_id": uuid.uuid4().hex, "endpoint": url,
+                    "request_id": uuid.uuid4().hex, "endpoint": url, "request_key": request_key,
                     "window_start": _iso(window_start), "sent_ts": sent.isoformat(),
                     "attempt": n, "http_status": r.status, "response_body": r.body,
                     "latency_ms": None if r.status is None
@@ -138,7 +138,8 @@ def _post_rows(options, rows) -> DeliveryCount:
             pending = []
             for row in rows:
                 d = row.asDict()
-                pending.append(pool.submit(one, d["body"], d.get("window_start"), d.get("attempt") or 1))
+                pending.append(pool.submit(one, d["body"], d.get("window_start"), d.get("attempt") or 1,
+                                           d.get("request_key")))
                 sent += 1
                 if len(pending) >= 4 * in_flight:
                     done, pending = pending[:in_flight], pending[in_flight:]
