@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedgate.plans.common import written
 from feedgate.sinks import sources
+from feedgate.sinks.transports import is_recording, record_folder
 
 RECEIPT_SCHEMA = T.StructType([
     T.StructField("request_id", T.StringType()),
@@ -47,17 +49,34 @@ def post_bodies(df: DataFrame, url: str, *, api_key_env: str | None = None,
     """
     if api_key is None and api_key_env:
         api_key = os.environ.get(api_key_env)
+    options = {"url": url, "max_in_flight": max_in_flight, "attempts": attempts,
+               "backoff_seconds": backoff_seconds, "fail_on_error": str(fail_on_error).lower(),
+               "auth_token": api_key, "statuses": statuses, "max_records": max_records,
+               "record": "true" if record else None}
+    _deliver(df, "feedgate_http", sources._post_rows, options,
+             {"requests": record and record_folder(record), "receipts": receipts})
+
+
+def _deliver(df: DataFrame, sink: str, deliver: Callable, options: dict[str, object],
+             folders: dict[str, str | None]) -> None:
+    """Deliver each row of ``df`` once, keeping what ``folders`` has a place for.
+
+    Tasks return their receipts and recordings as rows, which Spark writes: any file system it
+    knows will do, and the output of a failed attempt is not kept.
+    """
+    options = {k: str(v) for k, v in options.items() if v is not None}
+    folders = {kind: folder for kind, folder in folders.items() if folder}
     sources.register(df.sparkSession)
-    w = df.write.format("feedgate_http").mode("append").option("url", url) \
-        .option("max_in_flight", str(max_in_flight)).option("attempts", str(attempts)) \
-        .option("backoff_seconds", str(backoff_seconds)) \
-        .option("fail_on_error", str(fail_on_error).lower())
-    for k, v in {"auth_token": api_key, "record": record,
-                 "receipts": receipts, "statuses": statuses,
-                 "max_records": None if max_records is None else str(max_records)}.items():
-        if v is not None:
-            w = w.option(k, v)
-    w.save()
+    if not folders:
+        df.write.format(sink).mode("append").options(**options).save()
+        return
+    told = written(df.mapInArrow(sources.traced(deliver, options), "kind string, line string"), "deliveries")
+    for kind, folder in folders.items():
+        told.filter(F.col("kind") == kind).select("line").write.mode("append").text(folder)
+    refused = told.filter("kind = 'refused'").select(F.from_json("line", "status int, n long").alias("r")) \
+        .groupBy("r.status").agg(F.sum("r.n").alias("n")).collect()
+    if refused:
+        raise RuntimeError(sources.refusal(sum(r["n"] for r in refused), options["url"], [r["status"] for r in refused]))
 
 
 def send_to_queue(df: DataFrame, url: str, queue: str, column: str = "record_json",
@@ -65,25 +84,17 @@ def send_to_queue(df: DataFrame, url: str, queue: str, column: str = "record_jso
                   key: Column | None = None) -> None:
     """Send each row's ``column`` to ``queue`` as one UTF-8 bytes message.  ``key`` names the
     message, so that one that is sent again can be told from a new one."""
-    sources.register(df.sparkSession)
     keys = [] if key is None else [key.alias("key")]
-    w = df.select(F.col(column).alias("body"), *keys).write.format("feedgate_queue").mode("append") \
-        .option("url", url).option("queue", queue)
-    if login is not None:
-        w = w.option("login", login)
-    if passcode_env is not None:
-        w = w.option("passcode_env", passcode_env)
-    w.save()
+    _deliver(df.select(F.col(column).alias("body"), *keys), "feedgate_queue", sources._queue_rows,
+             {"url": url, "queue": queue, "login": login, "passcode_env": passcode_env},
+             {"messages": record_folder(url) if is_recording(url) else None})
 
 
 def echo(df: DataFrame, column: str, tee: str | None = None) -> None:
     """Print each row's ``column`` in full, one line per row, on the
-    executors' standard output (nothing is collected to the driver)."""
-    sources.register(df.sparkSession)
-    w = df.select(F.col(column).alias("line")).write.format("feedgate_console").mode("append")
-    if tee is not None:
-        w = w.option("tee", tee)
-    w.save()
+    executors' standard output (nothing is collected to the driver).
+    ``tee`` names a folder that also receives the lines."""
+    _deliver(df.select(F.col(column).alias("line")), "feedgate_console", sources._print_rows, {}, {"lines": tee})
 
 
 def fan_out(df: DataFrame, sinks: dict[str, Callable[[DataFrame], None]]) -> None:
@@ -97,7 +108,7 @@ def fan_out(df: DataFrame, sinks: dict[str, Callable[[DataFrame], None]]) -> Non
 
 
 def _jsonl(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).json(f"{folder.rstrip('/')}/*.jsonl")
+    return spark.read.schema(schema).json(folder)
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,23 +12,21 @@ Options (all strings):
 
 ``feedgate_http``: ``url``; ``auth_token`` (the key, sent verbatim as
 ``Authorization``; the option name matches Spark's default redaction
-pattern, so plans and logs do not show it); ``record`` (``record:<folder>`` to record instead of send);
-``statuses`` (comma list the recorder answers with, ``none`` for no
-response); ``max_records`` (the recorder answers 413 to longer arrays);
-``receipts`` (folder for one JSON line per request);
+pattern, so plans and logs do not show it);
 ``max_in_flight`` (default 8); ``attempts`` (default 4);
 ``backoff_seconds`` (default 0.5); ``fail_on_error`` (default true).
-The row column ``body`` is posted; ``window_start``, when present, is
-copied to the receipt and sent as ``Idempotency-Key``; ``attempt`` is the number of the
-first attempt.
+The row column ``body`` is posted; ``request_key`` or else ``window_start``, when
+present, is sent as ``Idempotency-Key``; ``attempt`` is the number of the first attempt.
 
-``feedgate_queue``: ``url`` (``stomp://host:port`` or ``record:<folder>``),
+``feedgate_queue``: ``url`` (``stomp://host:port``),
 ``queue``, ``login``, ``passcode_env``.  The row column ``body`` (string
 or bytes) becomes one bytes message; the column ``key``, when present, its ``message-key``.
 
 ``feedgate_console``: prints the ``line`` column (else the first column)
-in full, one line per row, to the task's standard output; ``tee`` names a
-folder that also receives the printed lines.
+in full, one line per row, to the task's standard output.
+
+A data source returns only counts.  Where receipts or recordings are to be kept, the same
+functions run inside ``mapInArrow`` (``traced``) and Spark writes what they tell.
 """
 
 from __future__ import annotations
@@ -39,9 +37,12 @@ import sys
 import threading
 import time
 import uuid
+from collections import Counter, deque
+from collections.abc import Generator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceStreamWriter,
@@ -58,8 +59,12 @@ class DeliveryCount(WriterCommitMessage):
     ok: int
 
 
+# One step for each row; the count comes last.
+Deliveries = Generator[None, None, DeliveryCount]
+TRACE_ROWS = 500
+
 class _Locked:
-    """Serialises calls from the request pool into one recorder or file."""
+    """Serialises calls from the request pool into one recorder."""
 
     def __init__(self, target):
         self._target, self._lock = target, threading.Lock()
@@ -96,20 +101,20 @@ def _iso(ts) -> str | None:
     return str(ts)
 
 
-def _post_rows(options, rows) -> DeliveryCount:
+def _post_rows(options, rows, trace: TR.Trace | None = None) -> Deliveries:
     url = options["url"]
     key = _api_key(options)
+    recording = options.get("record") == "true"
+    if recording and trace is None:
+        raise ValueError("recordings are stored by feedgate.sinks.delivery, not by the data source")
     longest = options.get("max_records")
-    http = TR.http_transport(url, key, options.get("record"), _statuses(options),
+    http = TR.http_transport(url, key, trace if recording else None, _statuses(options),
                              int(longest) if longest else None)
-    if options.get("record"):
+    if recording:
         http = _Locked(http)
-    receipts = _Locked(TR.JsonLines(options["receipts"], "receipts")) \
-        if options.get("receipts") else None
     in_flight = max(1, int(options.get("max_in_flight", "8")))
     attempts = int(options.get("attempts", "4"))
     backoff = float(options.get("backoff_seconds", "0.5"))
-    fail = options.get("fail_on_error", "true").lower() == "true"
 
     def one(body: str, window_start, first_attempt: int, request_key: str | None) -> int | None:
         n = first_attempt - 1
@@ -120,8 +125,8 @@ def _post_rows(options, rows) -> DeliveryCount:
             sent = dt.datetime.now(dt.timezone.utc)
             t0 = time.perf_counter()
             r = http.post(body, request_key or _iso(window_start))
-            if receipts is not None:
-                receipts.write({
+            if trace is not None:
+                trace.write("receipts", {
                     "request_id": uuid.uuid4().hex, "endpoint": url, "request_key": request_key,
                     "window_start": _iso(window_start), "sent_ts": sent.isoformat(),
                     "attempt": n, "http_status": r.status, "response_body": r.body,
@@ -131,85 +136,103 @@ def _post_rows(options, rows) -> DeliveryCount:
             return r
         return TR.with_retries(send, attempts, backoff)[-1].status
 
-    sent = ok = 0
-    failed = []
+    statuses = Counter()
     try:
         with ThreadPoolExecutor(max_workers=in_flight) as pool:
-            pending = []
+            pending = deque()
             for row in rows:
-                d = row.asDict()
-                pending.append(pool.submit(one, d["body"], d.get("window_start"), d.get("attempt") or 1,
-                                           d.get("request_key")))
-                sent += 1
-                if len(pending) >= 4 * in_flight:
-                    done, pending = pending[:in_flight], pending[in_flight:]
-                    for f in done:
-                        s = f.result()
-                        ok += s == 200
-                        if s != 200:
-                            failed.append(s)
-            for f in pending:
-                s = f.result()
-                ok += s == 200
-                if s != 200:
-                    failed.append(s)
+                pending.append(pool.submit(one, row["body"], row.get("window_start"), row.get("attempt") or 1,
+                                           row.get("request_key")))
+                while len(pending) >= 4 * in_flight:
+                    statuses[pending.popleft().result()] += 1
+                yield
+            statuses.update(f.result() for f in pending)
     finally:
         http.close()
-        if receipts is not None:
-            receipts.close()
-    if fail and failed:
-        raise RuntimeError(f"{len(failed)} of {sent} requests to {url} were not accepted "
-                           f"(statuses {sorted(set(map(str, failed)))})")
+    sent, ok = statuses.total(), statuses.pop(200, 0)
+    if statuses and options.get("fail_on_error", "true").lower() == "true":
+        if trace is None:
+            raise RuntimeError(refusal(sent - ok, url, statuses))
+        # What was answered is stored first; then the whole delivery fails.
+        for status, n in statuses.items():
+            trace.write("refused", {"status": status, "n": n})
     return DeliveryCount(sent, ok)
 
 
-def _queue_rows(options, rows) -> DeliveryCount:
+def refusal(n: int, url: str, statuses) -> str:
+    return f"{n} requests to {url} were not accepted (statuses {sorted(set(map(str, statuses)))})"
+
+
+def _queue_rows(options, rows, trace: TR.Trace | None = None) -> Deliveries:
     passcode = os.environ.get(options["passcode_env"]) if options.get("passcode_env") else None
-    q = TR.queue_transport(options["url"], options["queue"], options.get("login"), passcode)
+    q = TR.queue_transport(options["url"], options["queue"], options.get("login"), passcode, trace)
     n = 0
     try:
         for row in rows:
             body = row["body"]
-            q.send(body.encode("utf-8") if isinstance(body, str) else bytes(body),
-                   row["key"] if "key" in row else None)
+            q.send(body.encode("utf-8") if isinstance(body, str) else bytes(body), row.get("key"))
             n += 1
+            yield
     finally:
         q.close()
     return DeliveryCount(n, n)
 
 
-def _print_rows(options, rows) -> DeliveryCount:
-    tee = TR.JsonLines(options["tee"], "lines") if options.get("tee") else None
+def _print_rows(options, rows, trace: TR.Trace | None = None) -> Deliveries:
     n = 0
-    try:
-        for row in rows:
-            d = row.asDict()
-            line = d["line"] if "line" in d else row[0]
-            sys.stdout.write(f"{line}\n")
-            if tee is not None:
-                tee.write({"line": line})
-            n += 1
-        sys.stdout.flush()
-    finally:
-        if tee is not None:
-            tee.close()
+    for row in rows:
+        line = row["line"] if "line" in row else next(iter(row.values()))
+        sys.stdout.write(f"{line}\n")
+        if trace is not None:
+            trace.write("lines", {"line": line})
+        n += 1
+        yield
+    sys.stdout.flush()
     return DeliveryCount(n, n)
 
 
+def delivered(deliver, options, rows) -> DeliveryCount:
+    """Deliver all ``rows`` of a task and return their count."""
+    steps = deliver(options, (row.asDict() for row in rows))
+    while True:
+        try:
+            next(steps)
+        except StopIteration as end:
+            return end.value
+
+
+def traced(deliver, options):
+    """A function for ``mapInArrow`` that delivers rows and returns what there is to tell about
+    them, as ``kind`` and ``line``."""
+    def run(batches):
+        trace = TR.Trace()
+
+        def told():
+            kinds, lines = zip(*trace.take())
+            return pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(lines)], ["kind", "line"])
+
+        for _ in deliver(options, (row for batch in batches for row in batch.to_pylist()), trace):
+            if len(trace) >= TRACE_ROWS:
+                yield told()
+        if len(trace):
+            yield told()
+    return run
+
+
 def _make_sink(class_name: str, sink_name: str, deliver):
     class _Writer(DataSourceWriter):
         def __init__(self, options):
             self.options = options
 
         def write(self, iterator):
-            return deliver(self.options, iterator)
+            return delivered(deliver, self.options, iterator)
 
     class _StreamWriter(DataSourceStreamWriter):
         def __init__(self, options):
             self.options = options
 
         def write(self, iterator):
-            return deliver(self.options, iterator)
+            return delivered(deliver, self.options, iterator)
 
         def commit(self, messages, batchId):
             pass

@@ -1,10 +1,9 @@
 """Transports behind the sinks: HTTP, STOMP message queues, and recorders.
 
 A transport runs inside a Spark task.  The sinks open one per writer task
-and close it when the task's rows are done.  Recording transports append
-what they would have sent to JSON-lines files in a folder, one file per
-task attempt, so a run can be checked without a server; they are selected
-with a ``record:<folder>`` address.
+and close it when the task's rows are done.  Recording transports add what
+they would have sent to the task's ``Trace``, so a run can be checked without
+a server; they are selected with a ``record:<folder>`` address.
 """
 
 from __future__ import annotations
@@ -12,12 +11,10 @@ from __future__ import annotations
 import base64
 import http.client
 import json
-import os
-import re
 import socket
 import threading
 import time
-import uuid
+from collections import deque
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
@@ -29,46 +26,27 @@ def is_recording(address: str) -> bool:
 
 
 def record_folder(address: str) -> str:
-    return address[len(RECORD_SCHEME):]
+    return address.removeprefix(RECORD_SCHEME)
 
 
-def _task_file(folder: str, prefix: str) -> str:
-    """A fresh file name for this task attempt inside ``folder``, a path or a
-    ``file:`` address."""
-    folder = re.sub(r"^file:(//)?", "", folder)
-    if re.match(r"[a-z0-9]+:", folder):
-        raise ValueError(f"recordings need a mounted folder, not {folder}")
-    try:
-        from pyspark import TaskContext
+class Trace:
+    """What a task has to tell about its deliveries: JSON texts, each of a kind.
 
-        ctx = TaskContext.get()
-    except ImportError:
-        ctx = None
-    tag = (f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx is not None
-           else "local")
-    os.makedirs(folder, exist_ok=True)
-    return os.path.join(folder, f"{prefix}-{tag}-{uuid.uuid4().hex[:8]}.jsonl")
-
-
-class JsonLines:
-    """One JSON object per line, in a fresh file per task attempt.
-
-    ``folder`` is a file-system path every executor can write (a shared
-    mount on a cluster); each attempt writes its own file, so a retried
-    task never appends to a file another attempt wrote.
+    Sending threads add to it, and the task takes out what there is as it goes
+    along and hands it to Spark, which stores it with the output of other tasks.
     """
 
-    def __init__(self, folder: str, prefix: str):
-        self._path = _task_file(folder, prefix)
-        self._fh = open(self._path, "a", encoding="utf-8")
+    def __init__(self):
+        self._lines = deque()
 
-    def write(self, obj: dict) -> None:
-        self._fh.write(json.dumps(obj, ensure_ascii=False) + "\n")
+    def write(self, kind: str, obj: dict) -> None:
+        self._lines.append((kind, json.dumps(obj, ensure_ascii=False)))
 
-    def close(self) -> None:
-        self._fh.flush()
-        os.fsync(self._fh.fileno())
-        self._fh.close()
+    def __len__(self) -> int:
+        return len(self._lines)
+
+    def take(self) -> list[tuple[str, str]]:
+        return [self._lines.popleft() for _ in range(len(self._lines))]
 
 
 # ------------------------------------------------------------------ HTTP
@@ -138,11 +116,11 @@ class RecordingHttpTransport(HttpTransport):
     an array of more records than that gets 413, whatever its turn.
     """
 
-    def __init__(self, url: str, folder: str, api_key: str | None = None,
+    def __init__(self, url: str, trace: Trace, api_key: str | None = None,
                  statuses: list[int | None] | None = None, max_records: int | None = None):
         super().__init__(url, api_key)
         self._max_records = max_records
-        self._out = JsonLines(folder, "requests")
+        self._trace = trace
         self._statuses = statuses or [200]
         self._n = 0
 
@@ -151,23 +129,19 @@ class RecordingHttpTransport(HttpTransport):
         self._n += 1
         if self._max_records is not None and len(json.loads(body)) > self._max_records:
             status = 413
-        self._out.write({"url": self.url, "authorization": self.api_key,
-                         "content_type": self.headers()["Content-Type"], "key": key, "body": body,
-                         "status": status})
+        self._trace.write("requests", {
+            "url": self.url, "authorization": self.api_key, "content_type": self.headers()["Content-Type"],
+            "key": key, "body": body, "status": status})
         if status is None:
             return Response(None, None)
         return Response(status, json.dumps({"accepted": status == 200}))
 
-    def close(self) -> None:
-        self._out.close()
-
 
-def http_transport(url: str, api_key: str | None = None, record: str | None = None,
+def http_transport(url: str, api_key: str | None = None, record: Trace | None = None,
                    statuses: list[int | None] | None = None,
                    max_records: int | None = None) -> HttpTransport:
-    if record:
-        return RecordingHttpTransport(url, record_folder(record) if is_recording(record) else record,
-                                      api_key, statuses, max_records)
+    if record is not None:
+        return RecordingHttpTransport(url, record, api_key, statuses, max_records)
     return HttpTransport(url, api_key)
 
 
@@ -233,21 +207,24 @@ class StompQueueTransport:
 class RecordingQueueTransport:
     """Records each message (queue, body bytes) instead of sending it."""
 
-    def __init__(self, folder: str, queue: str):
+    def __init__(self, trace: Trace, queue: str):
         self.queue = queue
-        self._out = JsonLines(folder, "messages")
+        self._trace = trace
 
     def send(self, body: bytes, key: str | None = None) -> None:
-        self._out.write({"queue": self.queue, "key": key, "body_b64": base64.b64encode(body).decode("ascii")})
+        self._trace.write("messages", {
+            "queue": self.queue, "key": key, "body_b64": base64.b64encode(body).decode("ascii")})
 
     def close(self) -> None:
-        self._out.close()
+        pass
 
 
 def queue_transport(url: str, queue: str, login: str | None = None,
-                    passcode: str | None = None):
+                    passcode: str | None = None, trace: Trace | None = None):
     if is_recording(url):
-        return RecordingQueueTransport(record_folder(url), queue)
+        if trace is None:
+            raise ValueError("recordings are stored by feedgate.sinks.delivery, not by the data source")
+        return RecordingQueueTransport(trace, queue)
     return StompQueueTransport(url, queue, login, passcode)
 
 

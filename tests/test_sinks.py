@@ -101,7 +101,8 @@ def test_requests_share_kept_alive_connections(monkeypatch):
 
     monkeypatch.setattr(transports.http.client, "HTTPConnection", Connection)
     rows = [Row(body=f"[{i}]", window_start=dt.datetime(2024, 1, 1, 0, i)) for i in range(40)]
-    count = sources._post_rows({"url": "http://endpoint.invalid:81/a?b=c", "max_in_flight": "3"}, iter(rows))
+    count = sources.delivered(
+        sources._post_rows, {"url": "http://endpoint.invalid:81/a?b=c", "max_in_flight": "3"}, iter(rows))
     assert (count.sent, count.ok) == (40, 40)
     assert 1 <= len(opened) <= 3 and set(opened) == {("endpoint.invalid", 81)}
     assert sorted(seen) == sorted(("POST", "/a?b=c", f"[{i}]", f"2024-01-01T00:{i:02}:00+00:00") for i in range(40))
