@@ -5,7 +5,8 @@ longer than ``SEGMENT_BYTES`` is split into a first record and continuation
 records.  Reading groups the continuations by the record they continue, orders
 them by segment number, checks the total length and removes the chunk framing.
 Of pages with equal payloads the one with the largest id is stored; the others
-become revisit records that refer to it.
+become revisit records that refer to it.  All records of an archive are dated with the
+time at which it was written, since pages don't say when they were fetched.
 
 Null pages count as empty.  Rows that repeat an id are archived one by one; if
 their payloads are equal as well, each is a response.  A null id is written as an
@@ -14,6 +15,7 @@ empty one and read back as null.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import io
 import re
@@ -28,9 +30,12 @@ from feedgate.plans.common import work_dir
 
 SEGMENT_BYTES = 64 << 10
 CHUNK_BYTES = 16 << 10
-RECORDS_PER_FILE = 50_000
+FILE_BYTES = 512 << 20       # before compression; no record is longer than a segment
 MIN_REVISIT_BYTES = 0        # shorter payloads are always stored
 
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_RESPONSE = "application/http;msgtype=response"
+
 RECORD = ("type string, id string, refers_to string, origin string, digest string, "
           "segment int, total long, block binary")
 
@@ -43,33 +48,34 @@ def base32_sha1(data: Column) -> Column:
                        "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _record(kind: str, record_id: str, block: bytes, **fields: object) -> bytes:
+def _record(kind: str, record_id: str, date: str, block: bytes, **fields: object) -> bytes:
     names = {"uri": "WARC-Target-URI", "refers_to": "WARC-Refers-To", "digest": "WARC-Payload-Digest",
              "origin": "WARC-Segment-Origin-ID", "segment": "WARC-Segment-Number",
-             "total": "WARC-Segment-Total-Length"}
-    head = [f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{record_id}>"]
+             "total": "WARC-Segment-Total-Length", "profile": "WARC-Profile", "content": "Content-Type"}
+    head = [f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{record_id}>\r\nWARC-Date: {date}"]
     head += [f"{names[k]}: {v}" for k, v in fields.items() if v is not None]
     head.append(f"Content-Length: {len(block)}\r\n\r\n")
     return "\r\n".join(head).encode() + block
 
 
 def page_records(page_id: object, url: str | None, payload: bytes, digest: str, keeper: object,
-                 size: int, segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
+                 size: int, date: str, segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
     """The records of one page, each without the blank line that ends it."""
     name, uri = f"urn:page:{page_id}", re.sub(r"\s", "%20", url or "urn:none")
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if keeper is not None:
         block = f"{http}Content-Length: {size}\r\n\r\n".encode()
-        yield _record("revisit", name, block, uri=uri, digest=f"sha1:{digest}", refers_to=f"<urn:page:{keeper}>")
+        yield _record("revisit", name, date, block, uri=uri, digest=f"sha1:{digest}", profile=SAME_PAYLOAD,
+                      refers_to=f"<urn:page:{keeper}>", content=HTTP_RESPONSE)
         return
     chunks = [payload[at:at + CHUNK_BYTES] for at in range(0, len(payload), CHUNK_BYTES)]
     block = f"{http}Transfer-Encoding: chunked\r\n\r\n".encode() + b"".join(
         b"%x\r\n%s\r\n" % (len(c), c) for c in [*chunks, b""])
     parts = [block[at:at + segment_bytes] for at in range(0, len(block), segment_bytes)]
-    yield _record("response", name, parts[0], uri=uri, digest=f"sha1:{digest}",
+    yield _record("response", name, date, parts[0], uri=uri, digest=f"sha1:{digest}", content=HTTP_RESPONSE,
                   segment=1 if len(parts) > 1 else None)
     for number, part in enumerate(parts[1:], 2):
-        yield _record("continuation", f"{name}:{number}", part, uri=uri, origin=f"<{name}>", segment=number,
+        yield _record("continuation", f"{name}:{number}", date, part, uri=uri, origin=f"<{name}>", segment=number,
                       total=len(block) if number == len(parts) else None)
 
 
@@ -85,19 +91,21 @@ def write_archive(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_BY
                        F.when(again, F.col("latest")).cast("string").alias("keeper"),
                        F.when(~again, F.col("html")).alias("html"))
 
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
                 page_id = "" if row.page_id is None else row.page_id
                 out += page_records(page_id, row.url, (row.html or "").encode("utf-8", "surrogatepass"),
-                                    row.digest, row.keeper, row.size, segment_bytes)
+                                    row.digest, row.keeper, row.size, date, segment_bytes)
             yield pd.DataFrame({"record": out})
 
     # A text line that ends with a blank line is exactly a record.
     (rows.mapInPandas(build, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", max(1, FILE_BYTES // segment_bytes)).text(folder))
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[dict]:
