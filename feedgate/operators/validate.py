@@ -60,20 +60,6 @@ def _field_ok_sql(found: str, allowed: Sequence[str] | None, v: str) -> str:
     return "(" + " OR ".join(tests or ["false"]) + ")"
 
 
-def _type_columns(node: str, contract: Contract, prefix: str = "_t",
-                  when: str | None = None) -> list[Column]:
-    """The JSON type of each declared field (NULL when absent), one column
-    per field, so each field is looked up and typed once per message.
-    ``when`` limits the work to rows of the contract's topic."""
-    cols = []
-    for i, f in enumerate(contract.fields):
-        t = J.json_type_sql(J.field_sql(node, f.name))
-        if when is not None:
-            t = f"CASE WHEN {when} THEN {t} END"
-        cols.append(F.expr(t).alias(f"{prefix}{i}"))
-    return cols
-
-
 def _violations_from_types(node: str, contract: Contract, prefix: str = "_t") -> str:
     """SQL text of the violations, given the ``<prefix><i>`` type columns."""
     empty = "CAST(array() AS array<struct<path:string,expected:string,found:string>>)"
