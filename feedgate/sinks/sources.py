@@ -62,6 +62,10 @@ class DeliveryCount(WriterCommitMessage):
 # One step for each row; the count comes last.
 Deliveries = Generator[None, None, DeliveryCount]
 TRACE_ROWS = 500
+# Bodies may be long, so what a task holds in Python is limited by length, not only by number.
+TRACE_CHARACTERS = 4_000_000
+ROW_BYTES = 1_000_000
+
 
 class _Locked:
     """Serialises calls from the request pool into one recorder."""
@@ -201,6 +205,13 @@ def delivered(deliver, options, rows) -> DeliveryCount:
             return end.value
 
 
+def rows_of(batch: pa.RecordBatch):
+    """The rows of an Arrow batch, of which only about ``ROW_BYTES`` are Python objects at a time."""
+    step = max(1, batch.num_rows * ROW_BYTES // max(1, batch.nbytes))
+    for at in range(0, batch.num_rows, step):
+        yield from batch.slice(at, step).to_pylist()
+
+
 def traced(deliver, options):
     """A function for ``mapInArrow`` that delivers rows and returns what there is to tell about
     them, as ``kind`` and ``line``."""
@@ -211,8 +222,8 @@ def traced(deliver, options):
             kinds, lines = zip(*trace.take())
             return pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(lines)], ["kind", "line"])
 
-        for _ in deliver(options, (row for batch in batches for row in batch.to_pylist()), trace):
-            if len(trace) >= TRACE_ROWS:
+        for _ in deliver(options, (row for batch in batches for row in rows_of(batch)), trace):
+            if len(trace) >= TRACE_ROWS or trace.characters >= TRACE_CHARACTERS:
                 yield told()
         if len(trace):
             yield told()

@@ -1,8 +1,10 @@
 """Sinks through recording transports: what arrives, headers, statuses, retries."""
 
 import datetime as dt
+import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -106,3 +108,14 @@ def test_requests_share_kept_alive_connections(monkeypatch):
     assert (count.sent, count.ok) == (40, 40)
     assert 1 <= len(opened) <= 3 and set(opened) == {("endpoint.invalid", 81)}
     assert sorted(seen) == sorted(("POST", "/a?b=c", f"[{i}]", f"2024-01-01T00:{i:02}:00+00:00") for i in range(40))
+
+
+def test_long_lines_are_handed_on_before_they_pile_up(capsys):
+    lines = [str(i) * 1_000_000 for i in range(10)] * 3
+    told = sources.traced(sources._print_rows, {})(iter([pa.RecordBatch.from_pydict({"line": lines})]))
+    sizes, got = [], []
+    for batch in told:
+        sizes.append(batch.nbytes)
+        got += [json.loads(line)["line"] for line in batch["line"].to_pylist()]
+    assert got == lines
+    assert max(sizes) < 6_000_000
