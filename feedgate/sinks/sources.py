@@ -65,6 +65,7 @@ TRACE_ROWS = 500
 # Bodies may be long, so what a task holds in Python is limited by length, not only by number.
 TRACE_CHARACTERS = 4_000_000
 ROW_BYTES = 1_000_000
+WAITING_CHARACTERS = 4_000_000
 
 
 class _Locked:
@@ -143,14 +144,18 @@ def _post_rows(options, rows, trace: TR.Trace | None = None) -> Deliveries:
     statuses = Counter()
     try:
         with ThreadPoolExecutor(max_workers=in_flight) as pool:
-            pending = deque()
+            pending, waiting = deque(), 0
             for row in rows:
-                pending.append(pool.submit(one, row["body"], row.get("window_start"), row.get("attempt") or 1,
-                                           row.get("request_key")))
-                while len(pending) >= 4 * in_flight:
-                    statuses[pending.popleft().result()] += 1
+                size = len(row["body"] or "")
+                pending.append((size, pool.submit(one, row["body"], row.get("window_start"), row.get("attempt") or 1,
+                                                  row.get("request_key"))))
+                waiting += size
+                while len(pending) >= 4 * in_flight or waiting > WAITING_CHARACTERS:
+                    size, answer = pending.popleft()
+                    statuses[answer.result()] += 1
+                    waiting -= size
                 yield
-            statuses.update(f.result() for f in pending)
+            statuses.update(answer.result() for _, answer in pending)
     finally:
         http.close()
     sent, ok = statuses.total(), statuses.pop(200, 0)

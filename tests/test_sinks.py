@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import time
 
 import pyarrow as pa
 import pytest
@@ -119,3 +120,24 @@ def test_long_lines_are_handed_on_before_they_pile_up(capsys):
         got += [json.loads(line)["line"] for line in batch["line"].to_pylist()]
     assert got == lines
     assert max(sizes) < 6_000_000
+
+
+def test_few_long_bodies_wait_to_be_posted(monkeypatch):
+    made, posted, most = [], [], [0]
+
+    class Slow(transports.HttpTransport):
+        def post(self, body, key=None):
+            time.sleep(0.02)
+            posted.append(len(body))
+            return transports.Response(200, "")
+
+    def bodies():
+        for _ in range(40):
+            most[0] = max(most[0], len(made) - len(posted))
+            made.append(1)
+            yield Row(body="x" * 1_000_000)
+
+    monkeypatch.setattr(transports, "http_transport", lambda url, *_: Slow(url))
+    assert sources.delivered(sources._post_rows, {"url": URL}, bodies()).ok == 40
+    assert sum(posted) == 40_000_000
+    assert most[0] <= 5
