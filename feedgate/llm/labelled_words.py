@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +43,11 @@ def word_counts(labelled: DataFrame, words_of: Callable[[str], list[str]]
     seen = (labelled.select("text", F.col("label").cast("string").alias("label"))
             .where("text IS NOT NULL AND label IS NOT NULL")
             .mapInPandas(pairs, "before string, word string, label string").distinct())
-    rows = seen.groupBy("word", "label").agg(F.count("*").alias("count")).toPandas()
-    labels = sorted(rows["label"].unique())
-    words = sorted(rows["word"].unique())
+    # As Arrow columns, since a Python object for every word and label takes many times the memory.
+    rows = seen.groupBy("word", "label").agg(F.count("*").alias("count")).toArrow()
+    labels, words = (pc.unique(rows[name]) for name in ("label", "word"))
+    labels, words = labels.take(pc.sort_indices(labels)), words.take(pc.sort_indices(words))
     counts = np.zeros((len(words), len(labels)))
-    row = dict(zip(words, range(len(words))))
-    column = dict(zip(labels, range(len(labels))))
-    counts[rows["word"].map(row).to_numpy(int), rows["label"].map(column).to_numpy(int)] = rows["count"]
-    return labels, words, counts
+    counts[pc.index_in(rows["word"], words).to_numpy(), pc.index_in(rows["label"], labels).to_numpy()] = \
+        rows["count"].to_numpy()
+    return labels.to_pylist(), words.to_pylist(), counts
