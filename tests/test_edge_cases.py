@@ -11,8 +11,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from feedgate.operators import profiles as P
 from feedgate.operators import validate as V
-from feedgate.sources.logs import LOG_SCHEMA
+from feedgate.sources.logs import IDENTITY, LOG_SCHEMA
 from tests.helpers import STRING, contract
 
 GROUP = contract("group", ["MaterialNumber", "GroupCode", "SAP#", "GroupTitle", "ProductTitle",
@@ -151,3 +152,17 @@ def test_one_frame_with_several_topics(spark):
         (None, 1): (None, "no_contract", 0),
         ("group.topic", 1): ("group", "valid", 0),
     }
+
+
+def test_field_types_of_odd_messages(spark):
+    # made-up messages: two copies of one, one without a value, one without an offset
+    values = [b'{"payload":{"SKU":" \\u2003"}}', b'{"payload":{"SKU":null,"GroupCode":[" "]}}', b'{"payload":{}}',
+              b'{"payload":[]}', None]
+    rows = [("t", 0, i, dt.datetime(2026, 1, 1), 0, None, v and bytearray(v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame([*rows, rows[0], (None, None, None, *rows[0][3:])], LOG_SCHEMA)
+    c = contract("related_item", ["GroupCode", "SKU"])
+    got = P.field_types(V.check(df, c, keep=IDENTITY), c)
+    kinds = {r["field_name"]: {k: n for k, n in r.asDict().items() if k.startswith("n_") and n} for r in got.collect()}
+    assert kinds == {"GroupCode": {"n_absent": 3, "n_array": 1},
+                     "SKU": {"n_absent": 1, "n_null": 1, "n_string": 2, "n_blank": 2}}
+    assert P.field_types(V.check(df.limit(0), c, keep=IDENTITY), c).count() == 0

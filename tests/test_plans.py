@@ -36,3 +36,9 @@ def test_lateness_scan_has_no_single_partition_window(spark, sf001):
     plan = _plan(health.lateness_profile(spark, sf001))
     assert "SinglePartition" not in plan
     assert "Window" in plan
+
+
+def test_field_types_are_worked_out_once(spark, sf001):
+    plan = health.field_type_profile(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if re.match(r"[\s:+-]*Filter ", line)]
+    assert filters and not any("schemaOfVariant" in f for f in filters)
